@@ -24,6 +24,9 @@ from tarn.sources.sinks import write_table
 from tarn.sources.text_files import read_lines
 
 REVIEW_KEY = ("record_id",)
+# Where the curated layer keeps the model for raw text.
+TEXT_MODEL = "models/text_model"
+
 _MODEL_KEY = ["feature_set", "classifier"]
 
 
@@ -94,20 +97,22 @@ def processed_to_curated(
     return train_and_publish(feature_tables, REVIEW_KEY, target, log)
 
 
-def csv_to_models(
-    spark: SparkSession, base: str, stop_words: Sequence[str], lines: DataFrame | None = None
+def lines_to_models(
+    lines: DataFrame, stop_words: Sequence[str], lake: Lake, log: RunLog
 ) -> DataFrame:
-    """The whole batch job for the lake at ``base``: CSV files to features, models and results.
+    """From the lines of review CSV files to stored features, models and results."""
+    feature_tables = csv_to_features(lines, stop_words, lake, log)
+    return train_and_publish(feature_tables, RECORD_KEY, lake.folder("curated"), log)
+
+
+def csv_to_models(spark: SparkSession, base: str, stop_words: Sequence[str]) -> DataFrame:
+    """The whole batch job, for the files in ``raw/review_csv`` of the lake at ``base``.
 
-    It reads the files in ``raw/review_csv`` unless their ``lines`` are given. If a stage fails,
-    the error is logged and raised, and no later stage runs.
+    If a stage fails, the error is logged and raised, and no later stage runs.
     """
     lake = Lake(base)
     with RunLog(spark, lake.run_log, "sentiment") as log:
-        if lines is None:
-            lines = read_lines(spark, lake.raw("review_csv"))
-        feature_tables = csv_to_features(lines, stop_words, lake, log)
-        return train_and_publish(feature_tables, RECORD_KEY, lake.folder("curated"), log)
+        return lines_to_models(read_lines(spark, lake.raw("review_csv")), stop_words, lake, log)
 
 
 def publish_text_model(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tarn.ml.training import LOGISTIC
 from tarn.operators.cleaning import clean_and_mask
 from tarn.operators.feeds import OK, REVIEW_MESSAGE
-from tarn.plans.models import publish_text_model
+from tarn.plans.models import TEXT_MODEL, publish_text_model
 from tarn.queries.inputs import review_texts, stop_words
 from tarn.queries.layers import PROCESSED_REVIEW
 from tarn.queries.privacy import MASKED_PERSON
@@ -116,7 +116,7 @@ def stream_score_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Predictions for arriving reviews, from a model that was saved before they came."""
     lake, run = _new_stream(spark)
     rows = review_texts(spark, folder)
-    saved, target = lake.curated("models/text_model"), lake.curated("live_predictions")
+    saved, target = lake.curated(TEXT_MODEL), lake.curated("live_predictions")
     older = landed(rows, until=TRAINING_CUT_OFF)
     publish_text_model(older, stop_words(spark, folder), saved, LOGISTIC)
     replay(

@@ -60,11 +60,16 @@ def write_json(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
     write_text(spark, path, json.dumps(record) + "\n")
 
 
-def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
-    """Read a file made by :func:`write_json`."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
     system, location = locate(spark, path)
     stream = system.open(location)
     try:
-        return json.loads(stream.readAllBytes())
+        return stream.readAllBytes().decode()
     finally:
         stream.close()
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The value in a small JSON file."""
+    return json.loads(read_text(spark, path))
