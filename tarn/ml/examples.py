@@ -20,7 +20,6 @@ ROWS_PER_TASK = 25_000
 MIN_TASKS = 4
 
 _DRAWS = 1_000_000
-_TARGET_METADATA = {"ml_attr": {"type": "nominal", "vals": list(SENTIMENTS)}}
 
 
 def with_split(rows: DataFrame, key: Sequence[str], seed: int = SEED) -> DataFrame:
@@ -47,7 +46,7 @@ def cached_examples(rows: DataFrame, key: Sequence[str]) -> Iterator[DataFrame]:
     ``target`` is 1 for positive. The examples stay cached inside the ``with`` block, for the many
     passes that fitting takes.
     """
-    target = is_positive().cast("double").alias("target", metadata=_TARGET_METADATA)
+    target = is_positive().cast("double").alias("target")
     labelled = rows.where(F.col("sentiment").isin(*SENTIMENTS))
     examples = with_split(labelled.select(*key, "sentiment", target, "features"), key).persist()
     try:
