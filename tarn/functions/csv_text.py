@@ -1,8 +1,8 @@
 """Checking and splitting CSV text in which a quote is escaped by a quote.
 
 Spark's own CSV reader repairs bad quoting silently and knows no line numbers, so it cannot say
-which line to quarantine or why. All quantifiers here are possessive: matching takes linear time
-and no stack, however long a field is.
+which line to quarantine or why. No pattern here backtracks: matching takes linear time and no
+stack, however long a field is.
 """
 
 import re
@@ -12,9 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
-_FIELD = rf'{_QUOTED}|(?!")[^,]*+'
-_STRICT_FIELD = rf'{_QUOTED}|[^,"]*+'
+_QUOTED = r'"(?>[^"]*)(?:""[^"]*)*+"'
+_FIELD = rf'{_QUOTED}|(?!")(?>[^,]*)'
+_STRICT_FIELD = rf'{_QUOTED}|(?>[^,"]*)'
 
 
 def is_well_formed(text: Column, width: int | None = None, strict: bool = False) -> Column:

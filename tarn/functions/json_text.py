@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from tarn.functions.clock import real_time
 
 _MARK = "s"
-_STRING_LITERAL = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_STRING_LITERAL = r'(?s)"([^"\\]*(?:\\.[^"\\]*)*+"?)'
 _ENVELOPE = "body ARRAY<MAP<STRING, STRING>>, damaged STRING"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damaged",
 }
-_UTC_TIME = r"\A(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d)Z\z"
+_UTC_TIME = rf"\A{_MARK}\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
 
 
 def object_fields(payload: Column) -> Column:
@@ -57,7 +57,7 @@ def as_bigint(value: Column) -> Column:
 
 def as_timestamp(value: Column) -> Column:
     """A JSON string YYYY-MM-DDTHH:MM:SSZ that names a real time; null for other values."""
-    return real_time(F.regexp_extract(as_string(value), _UTC_TIME, 1))
+    return F.when(value.rlike(_UTC_TIME), real_time(F.btrim(value, F.lit(f"{_MARK}Z"))))
 
 
 def value_type(value: Column) -> Column:

@@ -15,13 +15,14 @@ ACCURACY_MESSAGE = "Classifier: {classifier} / Accuracy: {accuracy}"
 LINE_FORMAT = "[%s] - %s"
 LOG_FILE_FORMAT = "%s-log_spark.txt"
 
-_STAMP = r"\A\[(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d)\] - "
-_STAMP_LENGTH = len(LINE_FORMAT % ("YYYY-MM-DD HH:MM:SS", ""))
+_STAMP = r"\A\[\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\] - "
+_TIME_LENGTH = len("YYYY-MM-DD HH:MM:SS")
+_STAMP_LENGTH = len(LINE_FORMAT % ("", "")) + _TIME_LENGTH
 
 
 def line_time(line: Column) -> Column:
     """The time of a stamped line; null for tracebacks, torn lines and impossible dates."""
-    return real_time(F.regexp_extract(line, _STAMP, 1))
+    return F.when(line.rlike(_STAMP), real_time(F.substring(line, 2, _TIME_LENGTH)))
 
 
 def line_message(line: Column) -> Column:
