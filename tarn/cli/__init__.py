@@ -5,11 +5,11 @@ import inspect
 import logging
 from collections.abc import Sequence
 
-from tarn.cli import batch, live
+from tarn.cli import batch, live, questions
 from tarn.session import start_session
 from tarn.sources.lake import Lake
 
-COMMANDS = (*batch.COMMANDS, *live.COMMANDS)
+COMMANDS = (*batch.COMMANDS, *live.COMMANDS, *questions.COMMANDS)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -2,12 +2,12 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarn.cli.command import MASK_OPTIONS, Command, Job, Option
+from tarn.cli.command import DATABASE, MASK_OPTIONS, Command, Job, Option, show
 from tarn.functions.reviews import review_date
 from tarn.operators.alarms import STANDING_ALARMS, Alarm
+from tarn.operators.csv_records import CsvMode
 from tarn.operators.storage import LAYER_RULES, RetentionRule
 from tarn.plans import crawls, incremental, models, monitoring
 from tarn.plans.features import csv_to_features
@@ -22,39 +22,33 @@ from tarn.sources.run_log import utc_now
 from tarn.sources.sinks import write_by_date
 from tarn.sources.tables import read_raw
 from tarn.sources.text_files import read_lines
+from tarn.streaming.views import store_batch_view
 
-SHOWN_ROWS = 50
-
-DATABASE = Option("--database", help="catalog database of the lake's tables")
 LOAD_OPTIONS = (
     Option("--source", required=True, help="Parquet files of this load"),
     Option("--load-no", type=int, required=True, help="a number is merged only once"),
 )
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(SHOWN_ROWS, truncate=False)
-
-
 def ingest(job: Job) -> None:
     """Land the files in raw/review_csv as Parquet and quarantine bad lines."""
     lake = job.lake
     target, quarantine = lake.processed("csv_reviews"), lake.quarantine("csv_lines")
     land_csv_folder(
-        job.spark, lake.raw("review_csv"), target, quarantine, job.log, job.arguments.multiline
+        job.spark, lake.raw("review_csv"), target, quarantine, job.log, job.arguments.csv_mode
     )
 
 
 def features(job: Job) -> None:
     """Turn the files in raw/review_csv into the three feature tables."""
     lines = read_lines(job.spark, job.lake.raw("review_csv"))
-    csv_to_features(lines, job.stop_words(), job.lake, job.log)
+    csv_to_features(lines, job.stop_words(), job.lake, job.log, job.arguments.csv_mode)
 
 
 def sentiment(job: Job) -> None:
     """Go from the files in raw/review_csv to feature tables, models and their accuracy."""
     lines = read_lines(job.spark, job.lake.raw("review_csv"))
-    _show(models.lines_to_models(lines, job.stop_words(), job.lake, job.log))
+    show(models.lines_to_models(lines, job.stop_words(), job.lake, job.log, job.arguments.csv_mode))
 
 
 def process(job: Job) -> None:
@@ -68,7 +62,7 @@ def curate(job: Job) -> None:
     """Train on processed/reviews and publish models, predictions and results to curated."""
     source = job.arguments.source or job.lake.processed("reviews")
     target = job.arguments.target or job.lake.folder("curated")
-    _show(models.processed_to_curated(job.spark, source, target, job.stop_words(), job.log))
+    show(models.processed_to_curated(job.spark, source, target, job.stop_words(), job.log))
 
 
 def workflow(job: Job) -> None:
@@ -164,27 +158,28 @@ def logs(job: Job) -> None:
     monitoring.write_daily_logs(job.raw("log_lines"), job.lake.logs("daily"))
 
 
-def sql(job: Job) -> None:
-    """Answer SQL over the tables of the three layers, which are named like processed_reviews."""
-    chain = Workflow(job.spark, job.lake, job.arguments.database)
-    chain.catalog.register_layers()
-    chain.publish(review_stages(job.spark, stop_words=()))
-    answer = chain.catalog.sql(job.arguments.question)
-    if job.arguments.output:
-        answer.write.parquet(job.arguments.output)
-    else:
-        _show(answer)
+def title_view(job: Job) -> None:
+    """Store sentiment counts per film up to a cut-off in curated/title_counts."""
+    view = KeyedTable(job.spark, job.lake.curated("title_counts"))
+    store_batch_view(job.raw("reviews"), view, job.arguments.until)
 
 
+_CSV_MODE = Option(
+    "--csv-mode",
+    type=CsvMode,
+    default=CsvMode.SINGLE_LINE,
+    help="single-line (default); multi-line if reviews may span lines; "
+    "tolerant to repair bad lines as Spark's own reader does",
+)
 _FOLDERS = (
     Option("--source", help="read this folder instead"),
     Option("--target", help="write this folder instead"),
 )
 
 COMMANDS = (
-    Command(sentiment),
-    Command(features),
-    Command(ingest, [Option("--multiline", action="store_true", help="reviews may span lines")]),
+    Command(sentiment, [_CSV_MODE]),
+    Command(features, [_CSV_MODE]),
+    Command(ingest, [_CSV_MODE]),
     Command(process, [*_FOLDERS, *MASK_OPTIONS]),
     Command(curate, _FOLDERS),
     Command(workflow, [Option("--run-no", type=int, required=True), DATABASE, *MASK_OPTIONS]),
@@ -208,11 +203,7 @@ COMMANDS = (
     Command(alarms, [Option("--alarms", help="JSON file that lists alarm definitions")]),
     Command(logs),
     Command(
-        sql,
-        [
-            Option("question", help="the SQL text"),
-            Option("--output", help="store the whole answer as Parquet in this new folder"),
-            DATABASE,
-        ],
+        title_view,
+        [Option("--until", type=datetime.fromisoformat, required=True, help="a full hour in UTC")],
     ),
 )

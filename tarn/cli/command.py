@@ -14,6 +14,8 @@ from tarn.sources.lake import Lake
 from tarn.sources.run_log import RunLog
 from tarn.sources.tables import read_raw, stop_list
 
+SHOWN_ROWS = 50
+
 
 class Option:
     """A command-line option, with the keyword arguments of ``add_argument``."""
@@ -27,6 +29,12 @@ MASK_OPTIONS = (
     Option("--policy", help="JSON file that maps column names to mask kinds"),
     Option("--salt-file", help="file that holds a secret salt; turns on strict masking"),
 )
+DATABASE = Option("--database", help="catalog database of the lake's tables")
+
+
+def show(rows: DataFrame) -> None:
+    """Print the first rows of a result."""
+    rows.show(SHOWN_ROWS, truncate=False)
 
 
 @dataclass(frozen=True)

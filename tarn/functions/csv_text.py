@@ -50,7 +50,9 @@ def without_byte_order_mark(line: Column) -> Column:
 
 def is_header(line: Column, columns: Sequence[str]) -> Column:
     """Whether a line names just these columns, ignoring ASCII case and a byte-order mark."""
-    return line.rlike(rf"(?i)\A\uFEFF?{re.escape(','.join(columns))}\z")
+    header = ",".join(columns)
+    is_short = F.octet_length(line) <= len(f"\ufeff{header}".encode())
+    return is_short & line.rlike(rf"(?i)\A\uFEFF?{re.escape(header)}\z")
 
 
 def lower_ascii(text: Column) -> Column:

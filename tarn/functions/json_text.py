@@ -34,7 +34,7 @@ def _unwrap(envelope: Column) -> Column:
     message, marker = (F.get(envelope["body"], place) for place in (0, 1))
     fields = F.transform(
         F.map_entries(message),
-        lambda entry: F.struct(as_string(entry["key"]).alias("name"), entry["value"].alias("value")),
+        lambda pair: F.struct(as_string(pair["key"]).alias("name"), pair["value"].alias("value")),
     )
     return F.when(envelope["damaged"].isNull() & F.map_contains_key(marker, "end"), fields)
 

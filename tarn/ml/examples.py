@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarn.functions.reviews import SENTIMENTS, is_positive
+from tarn.session import cached
 
 SEED = 11
 TRAIN_SHARE = 0.7
@@ -17,7 +18,6 @@ TEST = "test"
 
 # Every iteration of a fit is a Spark job, so its tasks should be worth their overhead.
 ROWS_PER_TASK = 25_000
-MIN_TASKS = 4
 
 _DRAWS = 1_000_000
 
@@ -48,11 +48,9 @@ def cached_examples(rows: DataFrame, key: Sequence[str]) -> Iterator[DataFrame]:
     """
     target = is_positive().cast("double").alias("target")
     labelled = rows.where(F.col("sentiment").isin(*SENTIMENTS))
-    examples = with_split(labelled.select(*key, "sentiment", target, "features"), key).persist()
-    try:
+    examples = with_split(labelled.select(*key, "sentiment", target, "features"), key)
+    with cached(examples):
         n_rows = examples.count()
         if n_rows == 0:
             raise ValueError("There are no positive or negative reviews to learn from")
-        yield examples.coalesce(max(MIN_TASKS, math.ceil(n_rows / ROWS_PER_TASK)))
-    finally:
-        examples.unpersist()
+        yield examples.coalesce(math.ceil(n_rows / ROWS_PER_TASK))

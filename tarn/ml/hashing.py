@@ -72,9 +72,6 @@ def bucket_contrast(examples: DataFrame) -> DataFrame:
     counts = (F.count_if(is_positive()).alias("up"), F.count_if(is_negative()).alias("down"))
     sizes = examples.agg(*counts).first()
     up, down = (share_or_zero(F.col(name), F.lit(sizes[name])) for name in ("up", "down"))
-    used = (
-        examples.select("sentiment", F.explode(sparse_indices(F.col("features"))).alias("bucket_no"))
-        .groupBy("bucket_no")
-        .agg(*counts)
-    )
+    bucket_no = F.explode(sparse_indices(F.col("features"))).alias("bucket_no")
+    used = examples.select("sentiment", bucket_no).groupBy("bucket_no").agg(*counts)
     return _every_bucket(used).select("bucket_no", (up - down).alias("share_gap"))

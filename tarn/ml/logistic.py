@@ -44,6 +44,7 @@ def check_fit(model: LogisticRegressionModel, examples: DataFrame) -> FitCheck:
         log_odds = F.lit(finite_intercept(model))
     z, target, value = F.col("log_odds"), F.col("target"), F.col("value")
     always = F.struct(F.lit(INTERCEPT_BUCKET).alias("bucket_no"), F.lit(1.0).alias("value"))
+    entries = F.array_append(sparse_entries(F.col("features")), always)
     buckets = (
         model.transform(examples)
         .withColumn("log_odds", log_odds)
@@ -52,7 +53,7 @@ def check_fit(model: LogisticRegressionModel, examples: DataFrame) -> FitCheck:
             (1 / (1 + F.exp(-z)) - target).alias("error"),
             (F.greatest(z, F.lit(0.0)) - z * target + F.log1p(F.exp(-F.abs(z)))).alias("loss"),
         )
-        .select("error", "loss", F.inline(F.array_append(sparse_entries(F.col("features")), always)))
+        .select("error", "loss", F.inline(entries))
         .groupBy("bucket_no")
         .agg(
             F.count("*").alias("n_rows"),

@@ -1,11 +1,11 @@
 """From the numbered lines of CSV files, as (file_id, line_no, line_text), to records.
 
 A file's lowest-numbered line is its header. The readers return every record, accepted or not, as
-(file_id, line_no, n_lines, raw_text, reason) and the declared columns. ``reason`` is null for an
-accepted record; the declared columns are null for a rejected one and where a field is empty.
+(file_id, line_no, n_lines, raw_text, reason). ``reason`` is null for an accepted record.
 """
 
 from collections.abc import Sequence
+from enum import Enum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from tarn.functions.lines import joined_lines, of_first_line
 from tarn.functions.reviews import SENTIMENTS
 from tarn.operators.lookup import join_lookup
 from tarn.operators.ordered import with_earlier
-from tarn.sources.schemas import REVIEW_CSV_COLUMNS
+from tarn.sources.schemas import REVIEW_CSV_COLUMNS, REVIEW_CSV_OPTIONS, REVIEW_CSV_SCHEMA
 from tarn.sources.scratch import stage
 
 BAD_HEADER = "bad_header"
@@ -24,6 +24,14 @@ AFTER_BAD_QUOTING = "after_bad_quoting"
 WRONG_FIELD_COUNT = "wrong_field_count"
 
 
+class CsvMode(Enum):
+    """How lines are read as records."""
+
+    SINGLE_LINE = "single-line"
+    MULTI_LINE = "multi-line"
+    TOLERANT = "tolerant"
+
+
 def _with_file_facts(lines: DataFrame, columns: Sequence[str], *more_facts: Column) -> DataFrame:
     """Add to each line where its file's header is and whether that header fits."""
     facts = lines.groupBy("file_id").agg(
@@ -35,17 +43,6 @@ def _with_file_facts(lines: DataFrame, columns: Sequence[str], *more_facts: Colu
     return join_lookup(lines, stage(facts, "csv-files"), "file_id", weight="file_lines")
 
 
-def _with_fields(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    fields = F.when(F.col("reason").isNull(), split_fields(F.col("raw_text")))
-    return records.withColumn("_fields", fields).select(
-        *records.columns,
-        *(
-            F.nullif(F.get("_fields", place), F.lit("")).alias(name)
-            for place, name in enumerate(columns)
-        ),
-    )
-
-
 def single_line_records(lines: DataFrame, columns: Sequence[str] = REVIEW_CSV_COLUMNS) -> DataFrame:
     """Read each non-empty line as one record, so that a bad line never harms another."""
     text = F.col("line_text")
@@ -56,7 +53,7 @@ def single_line_records(lines: DataFrame, columns: Sequence[str] = REVIEW_CSV_CO
         .otherwise(BAD_QUOTING)
     )
     is_record = (F.col("line_no") > F.col("header_no")) & (text != "")
-    records = (
+    return (
         _with_file_facts(lines, columns)
         .where(is_record | ~F.col("header_ok"))
         .select(
@@ -67,7 +64,6 @@ def single_line_records(lines: DataFrame, columns: Sequence[str] = REVIEW_CSV_CO
             reason.alias("reason"),
         )
     )
-    return _with_fields(records, columns)
 
 
 def _with_record_starts(lines: DataFrame) -> DataFrame:
@@ -133,7 +129,46 @@ def multi_line_records(lines: DataFrame, columns: Sequence[str] = REVIEW_CSV_COL
     )
     wrong_width = F.when(~is_well_formed(F.col("raw_text"), len(columns)), WRONG_FIELD_COUNT)
     records = whole.unionByName(pieced, allowMissingColumns=True)
-    return _with_fields(records.withColumn("reason", F.coalesce("reason", wrong_width)), columns)
+    return records.withColumn("reason", F.coalesce("reason", wrong_width))
+
+
+def accepted_fields(records: DataFrame, columns: Sequence[str] = REVIEW_CSV_COLUMNS) -> DataFrame:
+    """The accepted records with the declared columns for their text. An empty field is null."""
+    fields = {name: F.col("fields")[place] for place, name in enumerate(columns)}
+    return (
+        records.where(F.col("reason").isNull())
+        .withColumn("fields", split_fields(F.col("raw_text")))
+        .withColumns({name: F.when(field != "", field) for name, field in fields.items()})
+        .drop("raw_text", "reason", "fields")
+    )
+
+
+def _is_repairable() -> Column:
+    """Spark's own reader takes every line that isn't blank, if the file's header fits."""
+    return ~F.col("reason").eqNullSafe(BAD_HEADER) & F.col("raw_text").rlike(r"[^\x00- ]")
+
+
+def repaired_fields(records: DataFrame) -> DataFrame:
+    """Single-line review records as Spark's own CSV reader gives them, bad ones included.
+
+    That reader fills missing fields with null, drops extra ones and guesses at bad quoting.
+    ``repaired`` names the fault that it passed over, if any.
+    """
+    parsed = F.from_csv("raw_text", REVIEW_CSV_SCHEMA, REVIEW_CSV_OPTIONS)
+    return (
+        records.where(_is_repairable())
+        .withColumn("parsed", parsed)
+        .select("file_id", "line_no", "n_lines", "parsed.*", F.col("reason").alias("repaired"))
+    )
+
+
+def review_records(lines: DataFrame, mode: CsvMode) -> tuple[DataFrame, DataFrame]:
+    """The accepted records with their fields, and the rejected ones with raw text and reason."""
+    read = multi_line_records if mode is CsvMode.MULTI_LINE else single_line_records
+    records = read(lines)
+    if mode is CsvMode.TOLERANT:
+        return repaired_fields(records), records.where(~_is_repairable())
+    return accepted_fields(records), records.where(F.col("reason").isNotNull())
 
 
 def file_report(lines: DataFrame) -> DataFrame:

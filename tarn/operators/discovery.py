@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tarn.functions import csv_text, json_text, object_keys
 from tarn.functions.lines import of_first_line
 from tarn.operators.lookup import join_lookup
+from tarn.operators.storage import versions_by_key
 from tarn.sources.scratch import stage
 
 _INTEGER = r"\A-?\d{1,18}\z"
@@ -69,14 +70,18 @@ def csv_schemas(lines: DataFrame) -> DataFrame:
 def feed_schemas(records: DataFrame) -> DataFrame:
     """Each feed's top-level fields as (feed, column_name, data_type), from all valid payloads.
 
-    Integers mixed with other numbers are double; any other mix, or only nulls, is string.
+    Integers mixed with other numbers are double; any other mix, or only nulls, is string. Payloads
+    are first reduced, map-side, to their distinct shapes: the names of their fields with types.
     """
-    fields = F.col("fields")
+    shape = F.col("shape")
+    shape_of_payload = F.transform(
+        json_text.object_fields(F.col("payload")),
+        lambda field: field.withField("value", json_text.value_type(field["value"])),
+    )
     typed_fields = F.transform(
-        F.array_distinct(fields["name"]),
+        F.array_distinct(shape["name"]),
         lambda name: F.struct(
-            name.alias("column_name"),
-            json_text.value_type(json_text.field_value(fields, name)).alias("value_type"),
+            name.alias("column_name"), json_text.field_value(shape, name).alias("value_type")
         ),
     )
     types = F.col("types")
@@ -86,9 +91,9 @@ def feed_schemas(records: DataFrame) -> DataFrame:
         .otherwise("string")
     )
     return (
-        records.select("feed", json_text.object_fields(F.col("payload")).alias("fields"))
-        .select("feed", F.inline(typed_fields))
+        records.select("feed", shape_of_payload.alias("shape"))
         .distinct()
+        .select("feed", F.inline(typed_fields))
         .groupBy("feed", "column_name")
         .agg(F.sort_array(F.collect_set("value_type")).alias("types"))
         .select("feed", "column_name", data_type.alias("data_type"))
@@ -115,13 +120,9 @@ def schema_changes(known: DataFrame, discovered: DataFrame) -> DataFrame:
 def date_partitions(objects: DataFrame) -> DataFrame:
     """The date partitions in a storage listing, with the files and bytes of current versions."""
     key = F.col("object_key")
-    current = (
-        objects.where(object_keys.is_partition_file(key))
-        .groupBy("bucket_name", "object_key")
-        .agg(F.max(F.struct("created_at", "object_id", "size_bytes")).alias("version"))
-    )
     return (
-        current.groupBy(
+        versions_by_key(objects.where(object_keys.is_partition_file(key)))
+        .groupBy(
             "bucket_name",
             object_keys.layer_of(key).alias("layer"),
             object_keys.dataset_of(key).alias("dataset"),
@@ -129,8 +130,8 @@ def date_partitions(objects: DataFrame) -> DataFrame:
         )
         .agg(
             F.count("*").alias("n_files"),
-            F.sum(F.zeroifnull("version.size_bytes")).alias("total_bytes"),
-            F.max("version.created_at").alias("last_created_at"),
+            F.sum(F.zeroifnull("current.size_bytes")).alias("total_bytes"),
+            F.max("current.created_at").alias("last_created_at"),
         )
         .where(F.col("partition_date").isNotNull())
     )

@@ -1,4 +1,4 @@
-"""Typed rows from the JSON messages of the continuous feeds."""
+"""Typed rows from the JSON messages of the continuous feeds, and the health of their delivery."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -58,3 +58,18 @@ def parse_messages(messages: DataFrame, schema: Sequence[FeedField] = REVIEW_MES
             *(F.when(F.col("verdict") == OK, F.col(name)).alias(name) for name in typed),
         )
     )
+
+
+def daily_deliveries(records: DataFrame) -> DataFrame:
+    """Per feed and day of first arrival: messages, their redeliveries, and those with bad JSON."""
+    is_bad = json_text.object_fields(F.col("payload")).isNull()
+    messages = records.groupBy("feed", "sequence_no").agg(
+        F.min("arrived_at").cast("date").alias("arrived_on"),
+        F.count("*").alias("n_deliveries"),
+        F.bool_and(is_bad).alias("is_bad"),
+    )
+    return messages.groupBy("feed", "arrived_on").agg(
+        F.count("*").alias("n_messages"),
+        F.sum(F.col("n_deliveries") - 1).alias("n_redeliveries"),
+        F.count_if("is_bad").alias("n_bad_json"),
+    )

@@ -15,9 +15,9 @@ from tarn.sources.scratch import stage
 
 _FILE = ("cluster_id", "log_day")
 _PLACE = ("log_day", "line_no")
-_ACCURACY_LINE = (
-    r"(?s)\A" + log_text.ACCURACY_MESSAGE.format(classifier="([A-Za-z]++)", accuracy="(.*)") + r"\z"
-)
+_ACCURACY = log_text.ACCURACY_MESSAGE.format(classifier="([A-Za-z]++)", accuracy="(.*)")
+_ACCURACY_LINE = rf"(?s)\A{_ACCURACY}\z"
+_NUMBER = r"(?<![A-Za-z0-9])[0-9][0-9.]*"
 
 
 def _with_entry_starts(lines: DataFrame) -> DataFrame:
@@ -114,6 +114,31 @@ def runs(lines: DataFrame) -> DataFrame:
     )
 
 
+def step_durations(lines: DataFrame) -> DataFrame:
+    """Per day and step, how long the step lasted until its cluster's next stamped line.
+
+    A step is a message with '#' for its numbers. The wait between two runs belongs to no step.
+    """
+    scanned = with_earlier(
+        _stamped_messages(lines),
+        ["cluster_id"],
+        _PLACE,
+        step=(F.max, _placed("logged_at", "message")),
+    )
+    after_end = F.col("step.message").isin(log_text.RUN_FINISHED, log_text.RUN_FAILED)
+    duration = seconds_between(F.col("step.logged_at"), F.col("logged_at"))
+    return (
+        scanned.where(~after_end & (F.col("message") != log_text.RUN_STARTED))
+        .groupBy("step.log_day", F.regexp_replace("step.message", _NUMBER, "#").alias("step"))
+        .agg(
+            F.count("*").alias("n_times"),
+            F.sum(duration).alias("total_seconds"),
+            F.avg(duration).alias("mean_seconds"),
+            F.max(duration).alias("max_seconds"),
+        )
+    )
+
+
 def accuracy_history(lines: DataFrame) -> DataFrame:
     """Every logged accuracy with its feature set and the cluster's previous comparable one."""
     message = F.col("message")
@@ -121,7 +146,8 @@ def accuracy_history(lines: DataFrame) -> DataFrame:
     names_features = message.startswith(log_text.FEATURES_PREFIX)
     # A run's start also begins a section, one without a feature set.
     is_heading = names_features | (message == log_text.RUN_STARTED)
-    feature_set = F.when(names_features, F.substr(message, F.lit(len(log_text.FEATURES_PREFIX) + 1)))
+    after_prefix = F.substr(message, F.lit(len(log_text.FEATURES_PREFIX) + 1))
+    feature_set = F.when(names_features, after_prefix)
     sections = with_earlier(
         _stamped_messages(lines).where(is_heading | is_result),
         ["cluster_id"],

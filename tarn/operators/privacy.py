@@ -1,5 +1,8 @@
 """Audits of the masks, and analyses that need masked data only."""
 
+from collections.abc import Sequence
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,8 +30,9 @@ def mask_outcomes(
     kinds = mask_kinds(rows.sparkSession, options)
     texts = rows.select(*(column(name).cast("string").alias(name) for name in policy))
     before, after = F.col("before"), F.col("after")
+    source = F.col("column_name")
     result = F.coalesce(
-        *(F.when(F.col("column_name") == name, kinds[kind](before)) for name, kind in policy.items())
+        *(F.when(source == name, kinds[kind](before)) for name, kind in policy.items())
     )
     values = (
         texts.unpivot([], None, "column_name", "before")
@@ -82,6 +86,35 @@ def shared_pseudonyms(people: DataFrame, length: int = masks.PSEUDONYM_LENGTH) -
     )
 
 
+def singled_out(masked_people: DataFrame, visible: Sequence[str], min_crowd: int) -> DataFrame:
+    """For each combination of the ``visible`` columns, how many persons their masked values expose.
+
+    Persons whose current revisions agree in those columns, nulls included, form a crowd.
+    ``n_alone`` are in a crowd of one, and ``n_exposed`` in one smaller than ``min_crowd``.
+    """
+    views = (
+        F.struct(F.lit("+".join(names)).alias("known_columns"), F.array(*names).alias("seen"))
+        for size in range(1, len(visible) + 1)
+        for names in combinations(visible, size)
+    )
+    crowd = F.col("count")
+    return (
+        masked_people.groupBy("person_id")
+        .agg(F.max_by(F.struct(*visible), "revision").alias("current"))
+        .select("current.*")
+        .select(F.inline(F.array(*views)))
+        .groupBy("known_columns", "seen")
+        .count()
+        .groupBy("known_columns")
+        .agg(
+            F.sum(crowd).alias("n_people"),
+            F.count("*").alias("n_crowds"),
+            F.count_if(crowd == 1).alias("n_alone"),
+            F.sum(F.when(crowd < min_crowd, crowd).otherwise(0)).alias("n_exposed"),
+        )
+    )
+
+
 def link_by_email(masked_reviews: DataFrame, masked_people: DataFrame) -> DataFrame:
     """Per hashed address of the reviews, its reviews and the persons who ever had it.
 

@@ -1,6 +1,8 @@
 """Profiles that show what a raw table holds before anything is dropped."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +32,11 @@ def null_profile(rows: DataFrame) -> DataFrame:
     )
 
 
+def has_null(names: Sequence[str]) -> Column:
+    """Whether any of the named columns is null. Unlike for ``dropna``, NaN is a value."""
+    return reduce(or_, (column(name).isNull() for name in names))
+
+
 def null_columns(names: Sequence[str]) -> Column:
     """Which of the named columns are null in a row, in the order given."""
     return F.array_compact(F.array(*(F.when(column(name).isNull(), name) for name in names)))

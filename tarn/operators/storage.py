@@ -7,6 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarn.functions.numbers import share
 from tarn.functions.object_keys import layer_of
 from tarn.operators.gaps import fill_gaps, zero_in_gaps
 
@@ -46,8 +47,9 @@ LAYER_RULES = (
 def verdict(as_of: date, rules: Sequence[RetentionRule]) -> Column:
     """The action due for an object on a day; KEEP if none is, or if its age is unknown."""
     age = F.datediff(F.lit(as_of), F.col("created_at").cast("date"))
+    key = F.col("object_key")
     due = (
-        F.when(F.col("object_key").startswith(rule.prefix) & (age >= rule.min_age_days), rule.action)
+        F.when(key.startswith(rule.prefix) & (age >= rule.min_age_days), rule.action)
         for rule in sorted(rules, key=lambda rule: rule.severity, reverse=True)
     )
     return F.coalesce(*due, F.lit(KEEP))
@@ -105,3 +107,29 @@ def daily_volume(objects: DataFrame) -> DataFrame:
         "total_objects",
         "total_bytes",
     )
+
+
+def versions_by_key(objects: DataFrame) -> DataFrame:
+    """Each key's versions and their bytes, and the ``current`` one: latest, then highest id."""
+    return objects.groupBy("bucket_name", "object_key").agg(
+        F.count("*").alias("n_versions"),
+        F.sum(F.zeroifnull("size_bytes")).alias("all_bytes"),
+        F.max(F.struct("created_at", "object_id", "size_bytes")).alias("current"),
+    )
+
+
+def superseded_volume(objects: DataFrame) -> DataFrame:
+    """Per bucket and layer, the overwritten versions that are still stored, and their bytes."""
+    current_bytes = F.zeroifnull("current.size_bytes")
+    superseded_bytes = F.sum(F.col("all_bytes") - current_bytes)
+    return (
+        versions_by_key(objects)
+        .groupBy("bucket_name", layer_of(F.col("object_key")).alias("layer"))
+        .agg(
+            F.count("*").alias("n_keys"),
+            F.sum(F.col("n_versions") - 1).alias("n_superseded"),
+            F.sum(current_bytes).alias("current_bytes"),
+            superseded_bytes.alias("superseded_bytes"),
+            share(superseded_bytes, F.sum("all_bytes")).alias("superseded_share"),
+        )
+    )

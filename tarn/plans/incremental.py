@@ -16,8 +16,9 @@ from tarn.operators.masking import (
     Policy,
     mask_columns,
 )
-from tarn.operators.quality import null_columns
+from tarn.operators.quality import has_null, null_columns
 from tarn.operators.terms import inverse_document_frequency, vocabulary, with_terms
+from tarn.session import cached
 from tarn.sources.keyed_table import KeyedTable
 from tarn.sources.run_log import RunLog
 from tarn.sources.sinks import write_table
@@ -58,18 +59,17 @@ def merge_review_deliveries(
 
     run_no = table.n_loads() + 1
     new = reviews.where(within(F.col("landed_at"), since, until))
-    lacking = null_columns(_REQUIRED_OF_DELIVERY)
-    refused = mask_columns(new.where(F.size(lacking) > 0)).withColumn(
-        "reason", F.concat(F.lit("null "), F.array_join(lacking, ", "))
+    lacking = F.array_join(null_columns(_REQUIRED_OF_DELIVERY), ", ")
+    refused = mask_columns(new.where(has_null(_REQUIRED_OF_DELIVERY))).withColumn(
+        "reason", F.concat(F.lit("null "), lacking)
     )
     # Written before the merge and by run number, so that a restarted run replaces it.
     write_table(refused, f"{quarantine}/run_no={run_no}")
 
-    deliveries = new.dropna(subset=_REQUIRED_OF_DELIVERY).withColumns(
-        {"review": clean_text(F.col("review")), "deliveries": F.lit(1)}
-    )
+    deliveries = new.dropna(subset=_REQUIRED_OF_DELIVERY).withColumn("deliveries", F.lit(1))
+    winners = _latest_deliveries(deliveries).withColumn("review", clean_text(F.col("review")))
     progress = {"landed_before": until.isoformat()}
-    table.merge(run_no, deliveries, ["review_id"], _latest_deliveries, progress)
+    table.merge(run_no, winners, ["review_id"], _latest_deliveries, progress)
     log.note(f"Merged the reviews that landed before {until}")
 
 
@@ -96,14 +96,13 @@ def merge_people(
         .select("row.*", "n_rows")
     )
     if table.n_loads():
-        stored = table.read().select("person_id", F.col("revision").alias("stored"), "inserted_load")
-        compared = newest.join(stored, "person_id", "left")
+        stored = table.read().select("person_id", "revision", "inserted_load")
+        compared = newest.join(stored.withColumnRenamed("revision", "stored"), "person_id", "left")
     else:
         compared = newest.withColumns({"stored": F.lit(None), "inserted_load": F.lit(None)})
     is_insert, is_update = F.col("stored").isNull(), F.col("revision") > F.col("stored")
 
-    compared = compared.persist()
-    try:
+    with cached(compared):
         n_rows, n_inserted, n_updated = compared.agg(
             F.zeroifnull(F.sum("n_rows")), F.count_if(is_insert), F.count_if(is_update)
         ).first()
@@ -113,8 +112,6 @@ def merge_people(
             F.lit(load_no).alias("updated_load"),
         )
         table.upsert(load_no, changes, ["person_id"])
-    finally:
-        compared.unpersist()
 
     scope = f"load {load_no}"
     log.count("inserted", n_inserted, scope)

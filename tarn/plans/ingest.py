@@ -1,12 +1,10 @@
 """Landing review CSV files as Parquet."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tarn.operators.csv_records import multi_line_records, single_line_records
+from tarn.operators.csv_records import CsvMode, review_records
 from tarn.session import concurrently
 from tarn.sources.run_log import RunLog
-from tarn.sources.schemas import REVIEW_CSV_COLUMNS
 from tarn.sources.sinks import write_table
 from tarn.sources.text_files import read_lines
 
@@ -14,16 +12,10 @@ RECORD_KEY = ("file_id", "line_no")
 
 
 def land_csv_lines(
-    lines: DataFrame, target: str, quarantine: str, log: RunLog, multiline: bool = False
+    lines: DataFrame, target: str, quarantine: str, log: RunLog, mode: CsvMode = CsvMode.SINGLE_LINE
 ) -> DataFrame:
-    """Store the accepted records of CSV lines, and the rejected ones with raw text and reason.
-
-    Set ``multiline`` for files whose quoted reviews may span lines.
-    """
-    records = multi_line_records(lines) if multiline else single_line_records(lines)
-    is_accepted = F.col("reason").isNull()
-    accepted = records.where(is_accepted).drop("raw_text", "reason")
-    rejected = records.where(~is_accepted).drop(*REVIEW_CSV_COLUMNS)
+    """Store the accepted records of CSV lines, and the rejected ones with raw text and reason."""
+    accepted, rejected = review_records(lines, mode)
     landed, refused = concurrently(
         lines.sparkSession,
         [lambda: write_table(accepted, target), lambda: write_table(rejected, quarantine)],
@@ -39,7 +31,7 @@ def land_csv_folder(
     target: str,
     quarantine: str,
     log: RunLog,
-    multiline: bool = False,
+    mode: CsvMode = CsvMode.SINGLE_LINE,
 ) -> DataFrame:
     """:func:`land_csv_lines` for all files below the folder ``source``."""
-    return land_csv_lines(read_lines(spark, source), target, quarantine, log, multiline)
+    return land_csv_lines(read_lines(spark, source), target, quarantine, log, mode)

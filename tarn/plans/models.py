@@ -15,12 +15,13 @@ from tarn.ml.evaluation import overall_scores
 from tarn.ml.examples import TEST, TRAIN, cached_examples, on_side
 from tarn.ml.text_model import fit_text_model, score_text
 from tarn.ml.training import TUNED_LOGISTIC, Classifier, predict, tune
+from tarn.operators.csv_records import CsvMode
 from tarn.plans.features import csv_to_features, write_feature_tables
 from tarn.plans.ingest import RECORD_KEY
 from tarn.session import concurrently, small_frame
 from tarn.sources.lake import Lake
 from tarn.sources.run_log import RunLog
-from tarn.sources.sinks import write_table
+from tarn.sources.sinks import save_model, write_table
 from tarn.sources.text_files import read_lines
 
 REVIEW_KEY = ("record_id",)
@@ -52,7 +53,7 @@ def train_and_publish(
     def train(feature_set: str, classifier: Classifier) -> tuple[DataFrame, tuple]:
         rows = examples[feature_set]
         tuned = tune(classifier, on_side(rows, TRAIN))
-        tuned.model.write().overwrite().save(model_path(target, classifier, feature_set))
+        save_model(spark, tuned.model, model_path(target, classifier, feature_set))
         tested = predict(tuned.model, on_side(rows, TEST)).select(
             F.lit(feature_set).alias("feature_set"),
             F.lit(classifier.name).alias("classifier"),
@@ -71,7 +72,8 @@ def train_and_publish(
         }
         fits = (partial(train, *pair) for pair in product(feature_tables, classifiers))
         tested, facts = zip(*concurrently(spark, fits))
-        predictions = write_table(reduce(DataFrame.unionByName, tested), f"{target}/test_predictions")
+        predictions = reduce(DataFrame.unionByName, tested)
+        predictions = write_table(predictions, f"{target}/test_predictions")
 
     models = small_frame(
         spark, facts, "feature_set STRING, classifier STRING, n_rows BIGINT, max_iter INT"
@@ -98,10 +100,14 @@ def processed_to_curated(
 
 
 def lines_to_models(
-    lines: DataFrame, stop_words: Sequence[str], lake: Lake, log: RunLog
+    lines: DataFrame,
+    stop_words: Sequence[str],
+    lake: Lake,
+    log: RunLog,
+    mode: CsvMode = CsvMode.SINGLE_LINE,
 ) -> DataFrame:
     """From the lines of review CSV files to stored features, models and results."""
-    feature_tables = csv_to_features(lines, stop_words, lake, log)
+    feature_tables = csv_to_features(lines, stop_words, lake, log, mode)
     return train_and_publish(feature_tables, RECORD_KEY, lake.folder("curated"), log)
 
 
@@ -123,7 +129,7 @@ def publish_text_model(
 ) -> PipelineModel:
     """Fit a model for raw text on the usable ``reviews`` and save it in place of an earlier one."""
     model = fit_text_model(reviews, REVIEW_KEY, stop_words, classifier)
-    model.write().overwrite().save(path)
+    save_model(reviews.sparkSession, model, path)
     return model
 
 

@@ -63,7 +63,7 @@ class RetainedLog:
         return self._reader.parquet(self.path)
 
     def expire(self, as_of: date, retention_days: int = LOG_RETENTION_DAYS) -> None:
-        """Remove the folders of the days that have reached that age. No row is read or rewritten."""
+        """Remove the folders of days that have reached that age. No row is read or rewritten."""
         days = {name: date.fromisoformat(name.partition("=")[2]) for name in self._folder.names()}
         self._folder.remove(
             {name for name, day in days.items() if (as_of - day).days >= retention_days}

@@ -5,16 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.functions.reviews import is_complete
-from tarn.functions.text import clean_text
 from tarn.functions.vectors import sparse_indices, stored_values, vector_sum
 from tarn.ml import hashing
 from tarn.ml.word_vectors import WordVectors, with_scaled_vectors
+from tarn.operators.labels import with_labels
 from tarn.operators.scaling import scale_to_unit_range
-from tarn.plans.features import csv_to_features, write_count_features
+from tarn.plans.features import csv_to_features, write_features
 from tarn.plans.ingest import RECORD_KEY
 from tarn.plans.models import REVIEW_KEY
-from tarn.plans.quality import keep_and_label
-from tarn.queries.inputs import documents, review_texts, stop_words, temporary_run
+from tarn.plans.quality import index_kept_classes
+from tarn.queries.inputs import documents, stop_words, temporary_run
 from tarn.sources.lake import Lake
 from tarn.sources.scratch import stage
 from tarn.sources.tables import read_table
@@ -33,11 +33,10 @@ def hash_bucket_collisions(spark: SparkSession, folder: str) -> DataFrame:
 def feature_layer_read_by_label(spark: SparkSession, folder: str, label: float = 1.0) -> DataFrame:
     """One class's count vectors, read from a feature table that is partitioned by label."""
     with temporary_run(spark, "features") as (lake, log):
-        labelled = keep_and_label(review_texts(spark, folder), is_complete(), log)
-        cleaned = labelled.withColumn("review", clean_text(F.col("review")))
-        table = write_count_features(
-            cleaned, REVIEW_KEY, stop_words(spark, folder), lake.processed("features_htf")
-        )
+        index = index_kept_classes(read_table(spark, folder, "reviews"), is_complete(), log)
+        counted = hashing.bucket_counter().transform(with_labels(documents(spark, folder), index))
+        rows = counted.select(*REVIEW_KEY, "sentiment", "label", "features")
+        table = write_features(rows, lake.folder("processed"), "htf")
     features = F.col("features")
     return table.where(F.col("label") == label).select(
         "record_id",

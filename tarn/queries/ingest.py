@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarn.operators.csv_records import file_report
+from tarn.operators.csv_records import CsvMode, file_report
+from tarn.operators.feeds import daily_deliveries
 from tarn.plans import crawls
 from tarn.plans.ingest import land_csv_lines
 from tarn.queries.inputs import temporary_run
@@ -10,25 +11,30 @@ from tarn.sources.lake import Lake
 from tarn.sources.tables import read_table
 
 
-def _landed_records(spark: SparkSession, folder: str, multiline: bool) -> DataFrame:
+def _landed_records(spark: SparkSession, folder: str, mode: CsvMode) -> DataFrame:
     with temporary_run(spark, "ingest") as (lake, log):
         return land_csv_lines(
             read_table(spark, folder, "review_lines"),
             lake.processed("csv_reviews"),
             lake.quarantine("csv_lines"),
             log,
-            multiline,
+            mode,
         )
 
 
 def csv_review_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The accepted records of the review CSV files, read one per line."""
-    return _landed_records(spark, folder, multiline=False).drop("n_lines")
+    return _landed_records(spark, folder, CsvMode.SINGLE_LINE).drop("n_lines")
 
 
 def csv_multiline_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The accepted records of the review CSV files, with reviews that span lines kept whole."""
-    return _landed_records(spark, folder, multiline=True)
+    return _landed_records(spark, folder, CsvMode.MULTI_LINE)
+
+
+def csv_tolerant_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """The records as Spark's own CSV reader gives them, marking those that it silently repairs."""
+    return _landed_records(spark, folder, CsvMode.TOLERANT).drop("n_lines")
 
 
 def csv_file_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,3 +61,8 @@ def catalog_crawl_job(spark: SparkSession, folder: str) -> DataFrame:
 def catalog_partition_discovery(spark: SparkSession, folder: str) -> DataFrame:
     """Each layer's datasets and date partitions, derived from the storage listing."""
     return crawls.crawl_partitions(read_table(spark, folder, "lake_objects"), Lake.temporary(spark))
+
+
+def feed_delivery_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Each feed's messages per day, with its redeliveries and unreadable payloads."""
+    return daily_deliveries(read_table(spark, folder, "feed_records", spread=True))

@@ -7,6 +7,7 @@ from tarn.functions.clock import DATE_FOLDERS, moment
 from tarn.functions.reviews import is_late, review_date
 from tarn.operators.cleaning import clean_and_mask
 from tarn.operators.quality import daily_quality
+from tarn.operators.reconciliation import reconcile_reviews
 from tarn.plans.incremental import merge_review_deliveries
 from tarn.plans.layers import rebuild_days
 from tarn.plans.processed import mask_table, raw_to_processed
@@ -63,16 +64,25 @@ DAILY_FLOW_QUESTION = """
 """
 
 
+def _processed_layer(spark: SparkSession, folder: str) -> DataFrame:
+    with temporary_run(spark, "process") as (lake, log):
+        source = table_path(spark, folder, "reviews")
+        return raw_to_processed(spark, source, lake.processed("reviews"), log)
+
+
 def raw_to_processed_job(spark: SparkSession, folder: str) -> DataFrame:
     """The processed layer of the nightly job: complete reviews, cleaned, labelled and masked."""
-    with temporary_run(spark, "process") as (lake, log):
-        layer = raw_to_processed(spark, table_path(folder, "reviews"), lake.processed("reviews"), log)
-    return layer.select(*PROCESSED_REVIEW, "label")
+    return _processed_layer(spark, folder).select(*PROCESSED_REVIEW, "label")
+
+
+def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """For each landing day, whether the nightly job lost, doubled or failed to mask any review."""
+    return reconcile_reviews(read_table(spark, folder, "reviews"), _processed_layer(spark, folder))
 
 
 def daily_review_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     """The table of current reviews after two nightly merges and one of the rest."""
-    reviews = review_texts(spark, folder)
+    reviews = read_table(spark, folder, "reviews")
     with temporary_run(spark, "merge-reviews") as (lake, log):
         table = KeyedTable(spark, lake.processed("current_reviews"))
         for until in (*NIGHTLY_CUT_OFFS, None):
@@ -110,7 +120,8 @@ def partition_backfill(spark: SparkSession, folder: str) -> DataFrame:
 def layer_sql_title_report(spark: SparkSession, folder: str) -> DataFrame:
     """How each film is received and how many of its reviews were lost, by SQL over two layers."""
     lake = Lake.temporary(spark)
-    raw, processed = read_table(spark, folder, "reviews"), clean_and_mask(review_texts(spark, folder))
+    raw = read_table(spark, folder, "reviews")
+    processed = clean_and_mask(review_texts(spark, folder))
     concurrently(
         spark,
         [
@@ -134,7 +145,7 @@ def adhoc_sql_over_layers(
     with temporary_run(spark, "sql") as (lake, log):
         catalog = Catalog(spark, lake)
         reviews, people, _ = (
-            catalog.register(f"raw_{table}", table_path(folder, table))
+            catalog.register(f"raw_{table}", table_path(spark, folder, table))
             for table in ("reviews", "people", "feed_records")
         )
         processed = clean_and_mask(review_texts(spark, folder), report=log.note)

@@ -12,11 +12,19 @@ PROCESSED_REVIEWS = f"""
 
 LABELLED_REVIEWS = f"""
     FROM ({PROCESSED_REVIEWS}) JOIN (
-        SELECT sentiment, (row_number() OVER (ORDER BY count(*) DESC, sentiment) - 1)::DOUBLE AS label
+        SELECT sentiment,
+               (row_number() OVER (ORDER BY count(*) DESC, sentiment) - 1)::DOUBLE AS label
         FROM reviews WHERE {COMPLETE} GROUP BY sentiment
     ) USING (sentiment)
 """
 
+RECONCILED_DAYS = f"""
+    SELECT landed_at::DATE AS landed_on, count(*) AS n_raw, count(*) FILTER ({COMPLETE}) AS n_due,
+           n_due AS n_stored, 0::BIGINT AS n_unmasked, 0::BIGINT AS n_missing,
+           0::BIGINT AS n_surplus, true AS reconciled
+    FROM reviews GROUP BY landed_on
+"""
+
 CURRENT_REVIEWS = f"""
     SELECT review_id, record_id, landed_at, {CLEANED} AS review, sentiment,
            count(*) OVER (PARTITION BY review_id) AS deliveries

@@ -26,6 +26,11 @@ def run_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return logs.runs(read_table(spark, folder, "log_lines"))
 
 
+def run_step_durations(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each step of the batch job took on each day, to see which of them slows down."""
+    return logs.step_durations(read_table(spark, folder, "log_lines"))
+
+
 def logged_accuracy_history(spark: SparkSession, folder: str) -> DataFrame:
     """The model accuracies that past runs left in their logs, each beside the previous one."""
     return logs.accuracy_history(read_table(spark, folder, "log_lines"))

@@ -54,6 +54,18 @@ RUNS = f"""
     WHERE s.message = 'Run started'
 """
 
+STEP_DURATIONS = rf"""
+    WITH steps AS (
+        SELECT log_day, regexp_replace(message, '\b\d[\d.]*', '#', 'g') AS step,
+               date_diff('second', logged_at, lead(logged_at) OVER ({_IN_CLUSTER})) AS taken
+        FROM ({_LINES}) WHERE logged_at IS NOT NULL
+        QUALIFY lead(message) OVER ({_IN_CLUSTER}) <> 'Run started'
+    )
+    SELECT log_day, step, count(*) AS n_times, sum(taken)::BIGINT AS total_seconds,
+           avg(taken) AS mean_seconds, max(taken) AS max_seconds
+    FROM steps WHERE step NOT IN ('Run finished', 'Run failed') GROUP BY log_day, step
+"""
+
 ACCURACY_HISTORY = rf"""
     WITH headed AS (
         SELECT *, last_value(

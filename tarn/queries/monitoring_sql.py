@@ -37,7 +37,9 @@ _ALL_PERIODS = """
     FROM spine LEFT JOIN filled USING (alarm_name, resource_name, period_start)
 """
 
-PERIOD_STATES = f"SELECT * EXCLUDE last_filled FROM ({_ALL_PERIODS}) WHERE period_start <= last_filled"
+PERIOD_STATES = f"""
+    SELECT * EXCLUDE last_filled FROM ({_ALL_PERIODS}) WHERE period_start <= last_filled
+"""
 
 NOTIFICATIONS = f"""
     SELECT alarm_name, resource_name, period_start, if(breaching, 'ALARM', 'OK') AS new_state,

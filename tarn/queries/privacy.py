@@ -14,6 +14,9 @@ from tarn.sources.sinks import write_table
 from tarn.sources.tables import read_table
 
 MASKED_PERSON = ("person_id", "revision", "nome", "cpf", "cnpj", "email", "telefone", "salario")
+# The columns whose masks leave something readable, and how many persons should share it.
+PARTLY_VISIBLE = ("cpf", "telefone", "salario")
+MIN_CROWD = 5
 # Public, and so only good for demonstrations.
 DEMO_SALT = "demo-salt:"
 # Written for a wider table than the one it meets: the last two entries are skipped and logged.
@@ -60,6 +63,12 @@ def pseudonym_collisions(spark: SparkSession, folder: str) -> DataFrame:
     return privacy.shared_pseudonyms(read_table(spark, folder, "people"))
 
 
+def mask_reidentification_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """How many persons can be singled out by the digits and bands that the masks leave visible."""
+    masked = mask_columns(read_table(spark, folder, "people"))
+    return privacy.singled_out(masked, PARTLY_VISIBLE, MIN_CROWD)
+
+
 def masked_people_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The masked table of current revisions after three monthly loads."""
     with temporary_run(spark, "merge-people") as (lake, log):

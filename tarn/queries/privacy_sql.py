@@ -78,6 +78,22 @@ SHARED_PSEUDONYMS = f"""
     HAVING n_names > 1
 """
 
+EXPOSED_PERSONS = f"""
+    WITH persons AS (
+        FROM ({MASKED_PEOPLE})
+        QUALIFY row_number() OVER (PARTITION BY person_id ORDER BY revision DESC) = 1
+    ), crowds AS (
+        SELECT count(*) AS crowd, concat_ws(
+            '+', if(grouping(cpf) = 0, 'cpf', NULL), if(grouping(telefone) = 0, 'telefone', NULL),
+            if(grouping(salario) = 0, 'salario', NULL)
+        ) AS known_columns
+        FROM persons GROUP BY CUBE (cpf, telefone, salario)
+    )
+    SELECT known_columns, sum(crowd)::BIGINT AS n_people, count(*) AS n_crowds,
+           count(*) FILTER (crowd = 1) AS n_alone, sum(if(crowd < 5, crowd, 0))::BIGINT AS n_exposed
+    FROM crowds WHERE known_columns <> '' GROUP BY known_columns
+"""
+
 CURRENT_PEOPLE = f"""
     WITH loaded AS (
         SELECT *, CASE WHEN landed_at < '2024-01-01' THEN 1

@@ -7,7 +7,9 @@ _COLUMNS = {
         "record_id review_id title_id person_id nome email origin posted_at landed_at stars "
         "review sentiment"
     ).split(),
-    "people": "person_id revision updated_at landed_at nome cpf cnpj email telefone salario".split(),
+    "people": (
+        "person_id revision updated_at landed_at nome cpf cnpj email telefone salario"
+    ).split(),
 }
 
 NULL_PROFILE = " UNION ALL ".join(

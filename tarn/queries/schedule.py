@@ -20,7 +20,9 @@ FIRST_LOAD_CUT_OFF = datetime(2024, 2, 15)
 BACKFILL_WEEK = (date(2024, 2, 8), date(2024, 2, 14))
 
 
-def landed(rows: DataFrame, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
+def landed(
+    rows: DataFrame, since: datetime | None = None, until: datetime | None = None
+) -> DataFrame:
     """The rows that landed from ``since`` on and before ``until``."""
     return rows.where(within(F.col("landed_at"), since, until))
 

@@ -16,6 +16,11 @@ def bucket_volume_daily(spark: SparkSession, folder: str) -> DataFrame:
     return storage.daily_volume(read_table(spark, folder, "lake_objects"))
 
 
+def superseded_version_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each layer is overwritten versions, which cost storage and keep old data."""
+    return storage.superseded_volume(read_table(spark, folder, "lake_objects"))
+
+
 def retention_plan(spark: SparkSession, folder: str) -> DataFrame:
     """What is due for colder storage or expiry, now and within 30 days, without applying it."""
     return storage.retention_preview(read_table(spark, folder, "lake_objects"), REPORT_DAY)

@@ -37,6 +37,21 @@ DAILY_VOLUME = """
     WINDOW so_far AS (PARTITION BY bucket_name ORDER BY volume_day)
 """
 
+SUPERSEDED_VOLUME = f"""
+    SELECT bucket_name, layer, count(*) FILTER (place = 1) AS n_keys,
+           count(*) FILTER (place > 1) AS n_superseded,
+           coalesce(sum(size_bytes) FILTER (place = 1), 0)::BIGINT AS current_bytes,
+           coalesce(sum(size_bytes) FILTER (place > 1), 0)::BIGINT AS superseded_bytes,
+           superseded_bytes / nullif(current_bytes + superseded_bytes, 0) AS superseded_share
+    FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY bucket_name, object_key ORDER BY created_at DESC NULLS LAST, object_id DESC
+        ) AS place
+        FROM ({_OBJECTS})
+    )
+    GROUP BY bucket_name, layer
+"""
+
 RETENTION_PREVIEW = f"""
     SELECT bucket_name, layer, verdict, count(*) AS n_objects,
            coalesce(sum(size_bytes), 0)::BIGINT AS total_bytes,

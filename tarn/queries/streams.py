@@ -29,7 +29,7 @@ def stream_reviews_to_processed(spark: SparkSession, folder: str) -> DataFrame:
     """The processed layer as the stream fills it: complete reviews, cleaned and masked."""
     lake, run = _new_stream(spark)
     rows, target = read_table(spark, folder, "reviews"), lake.processed("live_reviews")
-    replay(rows, "reviews", lambda stream: reviews.start_processing(stream, target, run))
+    replay(rows, "reviews", lambda stream: reviews.start_processing(stream, target, run), 3)
     layer = spark.read.schema(clean_and_mask(rows).schema).parquet(target)
     return layer.select(*PROCESSED_REVIEW)
 
@@ -46,7 +46,7 @@ def stream_people_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The pseudonymised table of current persons, kept from revisions that come out of order."""
     lake, run = _new_stream(spark)
     rows, target = read_table(spark, folder, "people"), lake.processed("live_current_people")
-    replay(rows, "people", lambda stream: people.start_current_persons(stream, target, run))
+    replay(rows, "people", lambda stream: people.start_current_persons(stream, target, run), 3)
     table = KeyedTable(spark, target).read()
     return table.select("person_id", "revision", "updated_at", "nome", "email", "n_revisions")
 

@@ -5,7 +5,8 @@ from tarn.queries.quality_sql import COMPLETE
 _IN_LINE = r"[^\n\r\x{85}\x{2028}\x{2029}]"
 _UNTAGGED = f"regexp_replace(review, '<{_IN_LINE}*/>', '', 'g')"
 
-CLEANED = f"lower(regexp_replace(regexp_replace({_UNTAGGED}, '[^A-Za-z ]', '', 'g'), ' +', ' ', 'g'))"
+_LETTERS = f"regexp_replace({_UNTAGGED}, '[^A-Za-z ]', '', 'g')"
+CLEANED = f"lower(regexp_replace({_LETTERS}, ' +', ' ', 'g'))"
 
 DOCUMENTS = f"""
     SELECT *, regexp_extract_all({CLEANED}, '[a-z]+') AS words,
@@ -60,7 +61,8 @@ CONTRASTING_TERMS = f"""
                count(DISTINCT record_id) FILTER (sentiment = 'positive') AS up,
                count(DISTINCT record_id) FILTER (sentiment = 'negative') AS down,
                (SELECT greatest(count(review), 1) FROM reviews WHERE sentiment = 'positive') AS ups,
-               (SELECT greatest(count(review), 1) FROM reviews WHERE sentiment = 'negative') AS downs
+               (SELECT greatest(count(review), 1) FROM reviews WHERE sentiment = 'negative')
+                   AS downs
         FROM ({OCCURRENCES}) GROUP BY term
     ), sides(sentiment, term, n_with, n_other, own_size, other_size) AS (
         SELECT 'positive', term, up, down, ups, downs FROM counts

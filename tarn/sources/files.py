@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -40,6 +41,27 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def require_replaceable(spark: SparkSession, path: str, expected: Sequence[str]) -> None:
+    """Refuse ``path`` as a target unless all it holds has a name that earlier output would have.
+
+    ``expected`` are glob patterns. The check keeps a mistyped target from costing other data.
+    """
+    system, location = locate(spark, path)
+    if not system.exists(location):
+        return
+    pattern = "{" + ",".join([*expected, "_*", ".*"]) + "}"
+    is_expected = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    if len(system.listStatus(location, is_expected)) < len(system.listStatus(location)):
+        raise FileExistsError(f"{path} holds something other than earlier output of this kind")
+
+
+def require_apart(spark: SparkSession, source: str, target: str) -> None:
+    """Refuse a target that is the source, lies in it or contains it."""
+    outer, inner = sorted((f"{absolute(spark, path)}/" for path in (source, target)), key=len)
+    if inner.startswith(outer):
+        raise ValueError(f"The target {target} overlaps the source {source}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that readers see either whole or not at all."""
     system, location = locate(spark, path)

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field
 from functools import reduce
 from typing import Any
 
@@ -9,131 +10,187 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tarn.session import cached
 from tarn.sources import files
 
-# With this many folders to read, the next load writes the whole table into a single new one.
+# With this many folders to read, the next load folds the smaller ones into its own. A folder is
+# spared while it is over FOLD_RATIO times the size of all later ones together.
 MAX_FOLDERS = 16
+FOLD_RATIO = 4
 
 Progress = dict[str, Any]
 
 
+@dataclass(frozen=True)
+class _Record:
+    """A table as one load left it.
+
+    ``folders`` gives the bytes in each folder of rows, oldest first. ``loads`` lists the numbers
+    of all loads so far as [first, last] ranges, so a stream's batches make a single entry.
+    """
+
+    key: Sequence[str] = ()
+    schema: dict[str, Any] | None = None
+    folders: dict[str, int] = field(default_factory=dict)
+    loads: Sequence[list[int]] = ()
+    progress: Progress = field(default_factory=dict)
+
+
 class KeyedTable:
     """A table with one row per non-null key that a single writer changes load by load.
 
     A load writes only its changed rows, to a new folder, and then a small record that lists the
     table's folders. Readers go by the latest record, so a load that stops halfway is invisible,
     and a load that has its record is never applied again. The record also holds the job's
-    ``progress``, which therefore moves in step with the rows. Nothing is ever deleted; folders
-    that the latest record doesn't list can be left to the storage's own retention.
+    ``progress``, which therefore moves in step with the rows. Nothing is ever deleted; see
+    :meth:`superseded_folders`.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._path = path
-        self._records = f"{path}/_loads"
+        self._n_loads = 0
+        self._record = _Record()
 
     def n_loads(self) -> int:
         """How many loads have been applied."""
-        return len(self._record_names())
+        self._latest()
+        return self._n_loads
 
-    def has_load(self, load: int | str) -> bool:
-        """Whether the load with this name has been applied."""
-        return any(name.partition("-")[2] == f"{load}.json" for name in self._record_names())
+    def has_load(self, load: int) -> bool:
+        """Whether the load with this number has been applied."""
+        return any(first <= load <= last for first, last in self._latest().loads)
 
     def progress(self) -> Progress:
         """What the latest load stored beside its rows; empty before the first."""
-        record = self._latest_record()
-        return record["progress"] if record else {}
+        return self._latest().progress
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        record = self._latest_record()
-        if record is None:
-            raise FileNotFoundError(f"No load has been applied to {self._path}")
-        return _newest_rows(self._parts(record), record["key"])
+        return _current_rows(self._parts(), self._record.key)
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The current rows that share their key with one of ``rows``."""
+        stored = _numbered(self._parts()).join(rows, list(self._record.key), "left_semi")
+        return _newest(stored, self._record.key)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders of rows that earlier loads wrote and the table no longer needs."""
+        needed, unfinished = self._latest().folders, _folder_prefix(self._n_loads + 1)
+        return [
+            f"{self._path}/{name}"
+            for name in files.list_names(self._spark, self._path)
+            if _folder_prefix(0) < name < unfinished and name not in needed
+        ]
 
     def replace(
-        self, load: int | str, rows: DataFrame, key: Sequence[str], progress: Progress | None = None
+        self, load: int, rows: DataFrame, key: Sequence[str], progress: Progress | None = None
     ) -> None:
         """Make ``rows`` the whole table."""
         if not self.has_load(load):
-            self._apply(load, rows, key, [], progress)
+            self._apply(load, rows, key, 0, progress)
 
     def upsert(
-        self, load: int | str, rows: DataFrame, key: Sequence[str], progress: Progress | None = None
+        self, load: int, rows: DataFrame, key: Sequence[str], progress: Progress | None = None
     ) -> None:
         """Insert ``rows``, one per key, in place of any stored rows with their keys."""
         if self.has_load(load):
             return
-        record = self._latest_record()
-        folders = record["folders"] if record else []
-        if len(folders) >= MAX_FOLDERS:
-            rows, folders = _newest_rows([*self._parts(record), rows], key), []
-        self._apply(load, rows, key, folders, progress)
+        sizes = list(self._record.folders.values())
+        n_kept = len(sizes)
+        if n_kept >= MAX_FOLDERS:
+            small = (at for at in range(n_kept) if sizes[at] <= FOLD_RATIO * sum(sizes[at + 1 :]))
+            n_kept = next(small, n_kept - 1)
+            rows = _current_rows([*self._parts()[n_kept:], rows], key)
+        self._apply(load, rows, key, n_kept, progress)
 
     def merge(
         self,
-        load: int | str,
+        load: int,
         rows: DataFrame,
         key: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
         progress: Progress | None = None,
     ) -> None:
-        """Upsert the combination of ``rows`` and the stored rows that share their keys.
+        """Upsert ``rows``, one per key, each combined with the stored row of its key.
 
         ``combine`` aggregates rows to one per key and keeps their columns.
         """
         if self.has_load(load):
             return
-        if self.n_loads() == 0:
-            self.replace(load, combine(rows), key, progress)
+        if self._n_loads == 0:
+            self.replace(load, rows, key, progress)
             return
-        incoming = combine(rows).persist()
-        try:
-            touched = self.read().join(incoming, list(key), "left_semi")
-            self.upsert(load, combine(incoming.unionByName(touched)), key, progress)
-        finally:
-            incoming.unpersist()
-
-    def _record_names(self) -> list[str]:
-        return files.list_names(self._spark, self._records)
-
-    def _latest_record(self) -> dict[str, Any] | None:
-        names = self._record_names()
-        return files.read_json(self._spark, f"{self._records}/{names[-1]}") if names else None
-
-    def _parts(self, record: dict[str, Any]) -> list[DataFrame]:
-        schema = StructType.fromJson(record["schema"])
-        paths = (f"{self._path}/{folder}" for folder in record["folders"])
-        return [self._spark.read.schema(schema).parquet(path) for path in paths]
+        with cached(rows):
+            self.upsert(load, combine(rows.unionByName(self.matching(rows))), key, progress)
+
+    def _record_path(self, number: int) -> str:
+        return f"{self._path}/_loads/{number:010d}.json"
+
+    def _latest(self) -> _Record:
+        """Records are numbered without gaps, so a few probes find the last of any number."""
+        number, step = self._n_loads, 1
+        while step:
+            if files.exists(self._spark, self._record_path(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        if number > self._n_loads:
+            self._record = _Record(**files.read_json(self._spark, self._record_path(number)))
+            self._n_loads = number
+        return self._record
+
+    def _parts(self) -> list[DataFrame]:
+        record = self._latest()
+        if record.schema is None:
+            raise FileNotFoundError(f"No load has been applied to {self._path}")
+        reader = self._spark.read.schema(StructType.fromJson(record.schema))
+        return [reader.parquet(f"{self._path}/{folder}") for folder in record.folders]
 
     def _apply(
-        self,
-        load: int | str,
-        rows: DataFrame,
-        key: Sequence[str],
-        kept_folders: list[str],
-        progress: Progress | None,
+        self, load: int, rows: DataFrame, key: Sequence[str], n_kept: int, progress: Progress | None
     ) -> None:
-        number = f"{self.n_loads() + 1:010d}"
-        folder = f"rows-{number}-{uuid.uuid4().hex[:8]}"
+        """Write ``rows`` to a folder, and record it as following the first ``n_kept`` folders."""
+        number = self._n_loads + 1
+        folder = f"{_folder_prefix(number)}{uuid.uuid4().hex[:8]}"
         rows.write.parquet(f"{self._path}/{folder}")
-        record = {
-            "key": list(key),
-            "schema": rows.schema.jsonValue(),
-            "folders": [*kept_folders, folder],
-            "progress": progress or {},
-        }
-        files.write_json(self._spark, f"{self._records}/{number}-{load}.json", record)
+        folders = dict(list(self._record.folders.items())[:n_kept])
+        folders[folder] = files.size_in_bytes(self._spark, f"{self._path}/{folder}")
+        loads = _joined_ranges([*self._record.loads, [load, load]])
+        record = _Record(list(key), rows.schema.jsonValue(), folders, loads, progress or {})
+        files.write_json(self._spark, self._record_path(number), asdict(record))
+
+
+def _folder_prefix(number: int) -> str:
+    return f"rows-{number:010d}-"
+
+
+def _joined_ranges(ranges: Sequence[list[int]]) -> list[list[int]]:
+    joined: list[list[int]] = []
+    for first, last in sorted(ranges):
+        if joined and joined[-1][1] + 1 == first:
+            joined[-1][1] = last
+        else:
+            joined.append([first, last])
+    return joined
+
+
+def _numbered(parts: Sequence[DataFrame]) -> DataFrame:
+    numbered = (part.withColumn("_part", F.lit(number)) for number, part in enumerate(parts))
+    return reduce(DataFrame.unionByName, numbered)
+
+
+def _newest(numbered: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's row from the last part that has it. A key has at most one row per part."""
+    is_last = F.lead("_part").over(Window.partitionBy(*key).orderBy("_part")).isNull()
+    return numbered.withColumn("_is_last", is_last).where("_is_last").drop("_part", "_is_last")
 
 
-def _newest_rows(parts: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
-    """Each key's row from the last part that has it. The large first part is only anti-joined."""
+def _current_rows(parts: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    """:func:`_newest` of all parts. The large first one is only anti-joined."""
     base, *later = parts
     if not later:
         return base
-    numbered = (part.withColumn("_part", F.lit(number)) for number, part in enumerate(later))
-    changes = reduce(DataFrame.unionByName, numbered)
-    age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("_part")))
-    newest = changes.withColumn("_age", age).where(F.col("_age") == 1).select(*base.columns)
+    changes = _numbered(later)
+    newest = _newest(changes, key) if len(later) > 1 else later[0]
     return newest.unionByName(base.join(changes, list(key), "left_anti"))

@@ -1,7 +1,9 @@
 """The declared schemas of the raw tables. Timestamps are UTC and carry no zone."""
 
-# The columns of a review CSV file, in order; both are strings.
+# A review CSV file has these two string columns, in order, and escapes a quote by a quote.
 REVIEW_CSV_COLUMNS = ("review", "sentiment")
+REVIEW_CSV_SCHEMA = ", ".join(f"{name} STRING" for name in REVIEW_CSV_COLUMNS)
+REVIEW_CSV_OPTIONS = {"escape": '"'}
 
 RAW_SCHEMAS = {
     "reviews": """

@@ -13,6 +13,7 @@ from tarn.sources import files
 from tarn.sources.sinks import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+TINY_TABLE_BYTES = 64 << 10
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,8 +52,14 @@ class ScratchFolder:
 
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table and return a reader of that table."""
-    return write_table(rows, f"{ScratchFolder(rows.sparkSession, purpose).path}/rows")
+    """Compute ``rows`` once into a Parquet table and return a reader of that table.
+
+    A table that turns out tiny is read as one partition, which spares later steps their shuffles.
+    """
+    spark = rows.sparkSession
+    path = f"{ScratchFolder(spark, purpose).path}/rows"
+    stored = write_table(rows, path)
+    return stored.coalesce(1) if files.size_in_bytes(spark, path) < TINY_TABLE_BYTES else stored
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

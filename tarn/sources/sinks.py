@@ -1,8 +1,12 @@
-"""Parquet sinks. Each returns a reader of what it stored, so later steps start from the files."""
+"""Sinks for tables and models.
+
+A table's sink returns a reader of what it stored, so that later steps start from the files.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.util import MLWritable
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tarn.functions.clock import DATE_FOLDERS, date_folders
 from tarn.sources import files
@@ -14,12 +18,17 @@ def _read_back(rows: DataFrame, path: str) -> DataFrame:
 
 
 def write_table(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), keep_other_partitions: bool = False
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    keep_other_partitions: bool = False,
 ) -> DataFrame:
     """Store ``rows`` in place of the table's content, or only of the partitions they fall into.
 
     Nothing is shuffled, which suits partition columns with few values, such as a label.
     """
+    layout = f"{partition_by[0]}=*" if partition_by else "part-*"
+    files.require_replaceable(rows.sparkSession, path, [layout])
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if keep_other_partitions else "static")
@@ -61,3 +70,9 @@ def append_new(rows: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
         if not fresh.isEmpty():
             fresh.write.mode("append").parquet(path)
     return _read_back(rows, path)
+
+
+def save_model(spark: SparkSession, model: MLWritable, path: str) -> None:
+    """Store a fitted MLlib model in place of an earlier one."""
+    files.require_replaceable(spark, path, ["metadata", "data", "stages"])
+    model.write().overwrite().save(path)

@@ -28,14 +28,15 @@ def read_raw(spark: SparkSession, path: str, table: str, spread: bool = False) -
     return rows
 
 
-def table_path(folder: str, table: str) -> str:
-    """Where a folder of tables keeps the one with this name."""
-    return f"{folder}/{table}.parquet"
+def table_path(spark: SparkSession, folder: str, table: str) -> str:
+    """Where a folder of tables keeps one: as ``<table>.parquet`` or, like a lake, ``<table>``."""
+    suffixed = f"{folder}/{table}.parquet"
+    return suffixed if files.exists(spark, suffixed) else f"{folder}/{table}"
 
 
 def read_table(spark: SparkSession, folder: str, table: str, spread: bool = False) -> DataFrame:
-    """:func:`read_raw` for the file or folder ``<table>.parquet`` in a folder of tables."""
-    return read_raw(spark, table_path(folder, table), table, spread)
+    """:func:`read_raw` for one of the tables in ``folder``."""
+    return read_raw(spark, table_path(spark, folder, table), table, spread)
 
 
 def stop_list(stop_words: DataFrame) -> list[str]:

@@ -1,8 +1,21 @@
-"""Text files as tables of numbered lines, and back."""
+"""Text files as tables of records or of numbered lines, and back."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tarn.sources.schemas import REVIEW_CSV_OPTIONS, REVIEW_CSV_SCHEMA
+from tarn.sources.scratch import stage
+
+
+def read_review_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """The (review, sentiment) records of trusted CSV files, by Spark's own reader in one scan.
+
+    A file with another header fails the read. A bad line is silently repaired or cut to fit; the
+    ingest jobs, which quarantine such lines, start from :func:`read_lines` instead.
+    """
+    reader = spark.read.schema(REVIEW_CSV_SCHEMA).options(**REVIEW_CSV_OPTIONS)
+    return reader.csv(path, header=True, enforceSchema=False, multiLine=multiline)
+
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every file below ``folder`` as (file_id, line_no, line_text).
@@ -10,25 +23,26 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     ``file_id`` is the file's path and ``line_no`` counts from 1. A large file is read in many
     splits at once. Row ids rise by one within a split, so a line's number follows from its id and
     from the line counts of the file's earlier splits; no file is ever sorted or read by one task.
+    The lines are stored first, because a second scan would split the files differently, and so
+    give other ids, if executors had come or gone in between.
     """
-    lines = (
-        spark.read.option("recursiveFileLookup", True)
-        .text(folder)
-        .select(
+    scanned = spark.read.option("recursiveFileLookup", True).text(folder)
+    lines = stage(
+        scanned.select(
             F.col("_metadata.file_path").alias("file_id"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("row_id"),
             F.col("value").alias("line_text"),
-        )
+        ),
+        "text-lines",
     )
     lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_id").orderBy("split_start"))
-    shift = lines_so_far - F.col("last_id")
     splits = (
         lines.groupBy("file_id", "split_start")
         .agg(F.count("*").alias("n_lines"), F.max("row_id").alias("last_id"))
-        .select("file_id", "split_start", shift.alias("shift"))
+        .select("file_id", "split_start", (lines_so_far - F.col("last_id")).alias("shift"))
     )
-    return lines.join(splits, ["file_id", "split_start"]).select(
+    return lines.join(stage(splits, "text-splits"), ["file_id", "split_start"]).select(
         "file_id", (F.col("row_id") + F.col("shift")).alias("line_no"), "line_text"
     )
 

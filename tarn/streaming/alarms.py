@@ -19,6 +19,7 @@ from tarn.operators.alarms import (
     state_changes,
 )
 from tarn.operators.freshness import silences
+from tarn.session import cached
 from tarn.sources.keyed_table import KeyedTable
 from tarn.sources.run_log import utc_now
 from tarn.sources.sinks import append_new
@@ -55,7 +56,8 @@ class LiveAlarm:
             totals = state.read()
             last_period = totals.agg(F.max("period")).first()[0]
             if last_period is not None:
-                self._settle(state, f"end-{state.n_loads()}", totals, last_period + 2)
+                # No batch has a negative number, so the stream can still be taken up again.
+                self._settle(state, -state.n_loads(), totals, last_period + 2)
 
     def _take_batch(self, points: DataFrame, batch_no: int) -> None:
         state = KeyedTable(points.sparkSession, self.state)
@@ -71,10 +73,11 @@ class LiveAlarm:
                 .groupBy(*_PERIOD_KEY)
                 .agg(F.sum("n_points").alias("n_points"), F.sum("total").alias("total"))
             )
-        self._settle(state, batch_no, totals, first_open[0])
+        with cached(totals):
+            self._settle(state, batch_no, totals, first_open[0])
 
     def _settle(
-        self, state: KeyedTable, load: int | str, totals: DataFrame, first_open: int | None
+        self, state: KeyedTable, load: int, totals: DataFrame, first_open: int | None
     ) -> None:
         """Write the newly settled notifications, then the state; a replay redoes both alike."""
         was_open = state.progress().get("first_open", _BEFORE_ALL_PERIODS)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarn.operators.feeds import OK, REVIEW_MESSAGE, FeedField, parse_messages
+from tarn.session import cached
+from tarn.streaming.redeliveries import first_deliveries
 from tarn.streaming.runs import StreamRun, write_batch
 
 
@@ -20,18 +22,15 @@ def start_feed_ingest(
 ) -> StreamingQuery:
     """Append a feed's good messages as typed rows, and quarantine the others with their payload.
 
-    A redelivery may come at any time, so the state keeps every sequence number for good.
+    A message counts once, however often or late it is delivered again.
     """
-    messages = records.where(F.col("feed") == feed).drop("feed").dropDuplicates(["sequence_no"])
+    messages = first_deliveries(records.where(F.col("feed") == feed).drop("feed"), ["sequence_no"])
     is_ok = F.col("verdict") == OK
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             write_batch(batch.where(is_ok).drop("payload", "verdict"), target, batch_no)
             refused = batch.where(~is_ok).select(*messages.columns, "verdict")
             write_batch(refused, quarantine, batch_no)
-        finally:
-            batch.unpersist()
 
     return run.for_each_batch(parse_messages(messages, schema), store)

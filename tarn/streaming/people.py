@@ -11,6 +11,7 @@ from tarn.operators.masking import (
     Policy,
     mask_columns,
 )
+from tarn.streaming.redeliveries import first_deliveries
 from tarn.streaming.runs import StreamRun
 
 
@@ -41,13 +42,7 @@ def start_current_persons(
     policy: Policy = PERSONAL_DATA_POLICY,
     options: MaskOptions = STANDARD_MASKS,
 ) -> StreamingQuery:
-    """Keep a keyed table of each person's highest revision and number of distinct revisions.
-
-    A repeat may come at any time, so the state keeps the two ids of every revision for good.
-    """
-    revisions = (
-        mask_columns(people, policy, options)
-        .dropDuplicates(["person_id", "revision"])
-        .withColumn("n_revisions", F.lit(1))
-    )
-    return run.upsert_into(revisions, target, ["person_id"], _current_persons)
+    """Keep a keyed table of each person's highest revision and number of distinct revisions."""
+    revisions = first_deliveries(mask_columns(people, policy, options), ["person_id", "revision"])
+    counted = revisions.withColumn("n_revisions", F.lit(1))
+    return run.upsert_into(counted, target, ["person_id"], _current_persons)

@@ -13,7 +13,7 @@ from tarn.streaming.runs import Started, finish, read_arrivals
 
 
 def replay(
-    rows: DataFrame, table: str, start: Callable[[DataFrame], Started], n_deliveries: int = 3
+    rows: DataFrame, table: str, start: Callable[[DataFrame], Started], n_deliveries: int = 2
 ) -> DataFrame:
     """Deliver all ``rows`` of a raw table, unchanged, as files in their order of arrival.
 

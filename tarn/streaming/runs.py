@@ -37,7 +37,7 @@ def read_arrivals(
     return reader.parquet(folder)
 
 
-def write_batch(rows: DataFrame, table: str, batch: int | str) -> None:
+def write_batch(rows: DataFrame, table: str, batch: int) -> None:
     """Add a batch to a table in a folder of its own, which a replay of that batch replaces."""
     write_table(rows, f"{table}/{BATCH_COLUMN}={batch}")
 
@@ -93,7 +93,7 @@ class StreamRun:
             elif combine is None:
                 table.upsert(batch_no, batch, key)
             else:
-                table.merge(batch_no, batch, key, combine)
+                table.merge(batch_no, combine(batch), key, combine)
 
         return self.for_each_batch(rows, store, mode="update")
 

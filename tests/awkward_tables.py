@@ -51,16 +51,19 @@ SOUND_CSV_LINES = (
     '|"two\nlines",positive|"a\n\n""b"",c\n",negative|"x\ny","z\nw"|"\n",\n"a\nb",c,d|a\u2028b,é'
 ).split("|")
 BROKEN_CSV_LINES = ['a"b,positive', '"a"b,c', '"open,positive', '"a\\"b",c', '"a" ,b', 'a,b"', '"']
+JSON_NAMES = "review_id|review|sentiment|Sentiment|posted_at|re\\u0076iew||end".split("|")
 JSON_VALUES = (
     '1|-0|7|9223372036854775807|9223372036854775808|-9223372036854775808|1.0|1e3|1E400|true|false'
     '|null|""|"5"|"true"|"s"|"{"|" a\\"b\\\\ \\u00e9\\n"|"😀"|[]|[1,"a"]|{}|{"k":1,"k":"x"}'
     '|"2024-01-05T10:00:00Z"|"2024-02-30T10:00:00Z"|"2024-01-05T24:00:00Z"|"2024-01-05 10:00:00"'
 ).split("|")
 DAMAGED_JSON = [None, ""] + (
-    ' |null|[]|[{"a":1}]|5|"x"|{|{"a":1|{"a":1,}|{a:1}|{\'a\':1}|{"a":NaN}|{"a":01}|{"a":+1}|{"a":.5}'
+    ' |null|[]|[{"a":1}]|5|"x"|{|{"a":1|{"a":1,}|{a:1}|{\'a\':1}|{"a":NaN}|{"a":01}|{"a":+1}'
+    '|{"a":.5}'
     '|{"a":tru,"b":1}|{"a":"\t"}|{"a":"\\x"}|{"a":1}x|{"a":1}{"b":2}|{"a":1},{"end":null}|{"a":1}]}'
     '|{"a":1}],"body":[{"a":1}|{"a":[1,}|{"a":1}/**/|\ufeff{"a":1}|{"a":{"b":x},"c":1}'
 ).split("|")
+METRIC_VALUES = [None, NAN, INF, -INF, 0.0, 0.5, 1.0, -1.0, 2.0, 9.0, 9.0]
 KEY_STARTS = ["raw/", "raw/", "processed/", "curated/", "logs/", "Raw/", "raw", "archive/raw/", ""]
 KEY_ENDS = (
     "|a.csv|dir/|t/year=2024/month=1/day=5/f|t/year=2024/month=01/day=05/g|t/u é/year=2024/month=2"
@@ -69,8 +72,8 @@ KEY_ENDS = (
     "|t\n/year=2024/month=1/day=5/f\n|t/year=2023/month=1/day=1/year=2024/month=1/day=2/f"
 ).split("|")
 LOG_MESSAGES = (
-    "Run started|Run started|Run finished|Run failed|Run started |Cleaning||Features: htf|Features: "
-    "|Features: w2v|Classifier: Lr / Accuracy: 76.3|Classifier: Lr / Accuracy: 80"
+    "Run started|Run started|Run finished|Run failed|Run started |Cleaning||Features: htf"
+    "|Features: |Features: w2v|Classifier: Lr / Accuracy: 76.3|Classifier: Lr / Accuracy: 80"
     "|Classifier: Lr / Accuracy: nan|Classifier: Nb / Accuracy: 7.|Classifier: Nb / Accuracy: "
     "|Classifier: Nb / Accuracy: 5\u2028|Classifier: L2 / Accuracy: 1"
 ).split("|")
@@ -145,10 +148,9 @@ def _people(rng):
 def _payload(rng):
     if rng.random() < 0.3:
         return rng.choice(DAMAGED_JSON)
-    names = ["review_id", "review", "sentiment", "Sentiment", "posted_at", "re\\u0076iew", "", "end"]
     fields = ['"review_id": 3', '"review": "fine"'] * rng.randrange(2)
     for _ in range(rng.randrange(5)):
-        name = rng.choice([rng.choice(names), f"rare.{rng.randrange(150)}"])
+        name = rng.choice([rng.choice(JSON_NAMES), f"rare.{rng.randrange(150)}"])
         fields.append(f'"{name}" :{rng.choice(JSON_VALUES)}')
     return rng.choice(["{%s}", " { %s }\n"]) % ",".join(fields)
 
@@ -187,7 +189,7 @@ def _metric_points(rng):
                 "resource_name": rng.choice(["a", "a", "A", ""]),
                 "metric_name": metric,
                 "ts": ts,
-                "metric_value": rng.choice([None, NAN, INF, -INF, 0.0, 0.5, 1.0, -1.0, 2.0, 9.0, 9.0]),
+                "metric_value": rng.choice(METRIC_VALUES),
                 "received_at": ts + delay,
             }
         )
@@ -238,9 +240,8 @@ def _log_lines(rng):
                 line_no += rng.choice([1, 1, 1, 70_000])
                 stamped = f"[{day} 03:00:{rng.randrange(20):02d}] - {rng.choice(LOG_MESSAGES)}"
                 text = stamped if rng.random() < 0.7 else rng.choice(UNSTAMPED_LINES)
-                rows.append(
-                    {"cluster_id": cluster_id, "log_day": day, "line_no": line_no, "line_text": text}
-                )
+                place = {"cluster_id": cluster_id, "log_day": day, "line_no": line_no}
+                rows.append(place | {"line_text": text})
     return rows
 
 
@@ -281,7 +282,11 @@ _GENERATORS = {
     "embeddings": _embeddings,
     "stop_words": _stop_words,
 }
-_NARROW_TYPES = {"stars": pa.int32(), "c_nationkey": pa.int32(), "embedding": pa.list_(pa.float32())}
+_NARROW_TYPES = {
+    "stars": pa.int32(),
+    "c_nationkey": pa.int32(),
+    "embedding": pa.list_(pa.float32()),
+}
 
 
 def write_awkward_tables(folder, seed):

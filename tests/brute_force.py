@@ -46,7 +46,8 @@ def murmur3(data, seed):
     state = seed
     for at in range(0, len(data), 4):
         block = data[at : at + 4]
-        state ^= rotated(int.from_bytes(block, "little") * 0xCC9E2D51 & mask, 15) * 0x1B873593 & mask
+        word = int.from_bytes(block, "little")
+        state ^= rotated(word * 0xCC9E2D51 & mask, 15) * 0x1B873593 & mask
         if len(block) == 4:
             state = (rotated(state, 13) * 5 + 0xE6546B64) & mask
     state ^= len(data)

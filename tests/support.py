@@ -16,7 +16,8 @@ from tarn.sources.schemas import RAW_SCHEMAS
 def raw_frame(spark, table, rows):
     """Rows of a raw table from dictionaries; columns that a row doesn't name are null."""
     names = StructType.fromDDL(RAW_SCHEMAS[table]).names
-    return small_frame(spark, [[row.get(name) for name in names] for row in rows], RAW_SCHEMAS[table])
+    values = [[row.get(name) for name in names] for row in rows]
+    return small_frame(spark, values, RAW_SCHEMAS[table])
 
 
 def table_rows(folder, table):

@@ -14,20 +14,21 @@ from tests.support import assert_same_rows, data_files, logged_messages
 # Command lines to run in turn, and a folder in which they must leave Parquet files.
 SCENARIOS = [
     (["sentiment"], "curated/model_results"),
-    (["features"], "processed/features_w2v"),
-    (["ingest --multiline"], "processed/csv_reviews"),
+    (["features --csv-mode tolerant"], "processed/features_w2v"),
+    (["ingest --csv-mode multi-line"], "processed/csv_reviews"),
     (["process", "curate"], "curated/test_predictions"),
     (["train", "score", "stream-score"], "curated/live_predictions"),
     (["merge-reviews --until 2024-02-01T03:00", "merge-reviews"], "processed/current_reviews"),
     (["merge-people --source {lake}/raw/people --load-no 1"], "processed/current_people"),
     (["merge-vocabulary --source {lake}/raw/reviews --load-no 1"], "curated/vocabulary"),
     (["partition", "partition --days 2024-02-08 2024-02-14"], "raw/reviews_by_date"),
+    (["report daily_quality_report --output {lake}/quality"], "quality"),
     (["crawl"], "catalog/partitions"),
     (["lifecycle --as-of 2024-03-04"], "logs/lifecycle_manifest/as_of=2024-03-04"),
     (["logs"], "processed/log_entries"),
     (["stream-process --files-per-batch 1"], "processed/live_reviews"),
     (["stream-classes"], "curated/live_class_counts"),
-    (["stream-titles"], "curated/live_title_counts"),
+    (["stream-titles", "title-view --until 2024-03-01T03", "titles --output {lake}/out"], "out"),
     (["stream-mask"], "processed/live_people"),
     (["stream-people"], "processed/live_current_people"),
     (["stream-feed"], "processed/feed_reviews"),
@@ -56,7 +57,7 @@ def tarn(spark, small_tables, lake):
 
 def test_every_command_is_tried():
     in_scenarios = {line.split()[0] for lines, _ in SCENARIOS for line in lines}
-    on_their_own = {"mask", "alarms", "workflow", "sql"}
+    on_their_own = {"mask", "alarms", "workflow", "sql", "reconcile"}
     assert in_scenarios | on_their_own == {command.name for command in COMMANDS}
 
 
@@ -81,7 +82,8 @@ def test_policy_and_salt_come_from_files(spark, tarn, lake):
 
 def test_alarm_definitions_come_from_a_file(spark, tarn, lake):
     alarm = {"name": "heap", "metric": "heapUsage", "statistic": "mean", "period_seconds": 60}
-    Path(lake.folder("a.json")).write_text(json.dumps([alarm | {"comparison": ">", "threshold": 0}]))
+    alarm |= {"comparison": ">", "threshold": 0}
+    Path(lake.folder("a.json")).write_text(json.dumps([alarm]))
     tarn("alarms --alarms {lake}/a.json")
     outbox = spark.read.parquet(lake.logs("alarm_outbox"))
     assert_same_rows(outbox.select("alarm_name").distinct(), [("heap",)])
@@ -89,11 +91,21 @@ def test_alarm_definitions_come_from_a_file(spark, tarn, lake):
 
 def test_sql_sees_what_the_workflow_published(spark, tarn, lake):
     tarn("workflow --run-no 1")
-    question = "SELECT count(*) AS n FROM raw_reviews UNION ALL SELECT count(*) FROM curated_model_results"
+    tables = ("raw_reviews", "curated_model_results")
+    question = " UNION ALL ".join(f"SELECT count(*) AS n FROM {table}" for table in tables)
     tarn(f"sql '{question}' --database analysts --output {lake.folder('answer')}")
     assert_same_rows(spark.read.parquet(lake.folder("answer")), [(250,), (3,)])
 
 
+def test_reconciliation_fails_once_a_file_is_doubled(tarn, lake):
+    tarn("process")
+    tarn("reconcile")
+    stored = min(data_files(lake.processed("reviews")))
+    shutil.copyfile(stored, stored.with_name("part-copy.parquet"))
+    with pytest.raises(RuntimeError, match="disagree on 1 landing"):
+        tarn("reconcile")
+
+
 def test_a_workflow_without_input_ends_as_failed(spark, lake):
     with pytest.raises(RuntimeError, match="Run 1 failed"):
         main(["workflow", lake.base, "--run-no", "1"])

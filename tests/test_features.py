@@ -105,7 +105,8 @@ def test_feature_tables_replace_earlier_ones_and_prune_by_label(spark, lake):
         write_feature_tables(small_frame(spark, content, schema), ["id"], ["the"], lake.base)
 
     shared = {"id", "review", "sentiment", "label", "features"}
-    own = {"htf": {"words", "filtered"}, "tfidf": {"words", "filtered", "rawfeatures"}, "w2v": set()}
+    tokens = {"words", "filtered"}
+    own = {"htf": tokens, "tfidf": tokens | {"rawfeatures"}, "w2v": set()}
     for name, columns in own.items():
         table = read_features(spark, feature_path(lake.base, name))
         assert (set(table.columns), table.count()) == (shared | columns, 2)

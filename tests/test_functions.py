@@ -43,6 +43,17 @@ def test_saved_models_split_words_like_the_jobs(spark):
     assert in_sql == evaluate(spark, text.words, values)
 
 
+@pytest.mark.parametrize(
+    ("stop_words", "kept"),
+    [([], ["do", "dont", "x"]), (["do", "don't", "x') OR ('", "\\", "${x}", "é"], ["dont", "x"])],
+)
+def test_any_text_may_stand_on_the_stop_list(spark, stop_words, kept):
+    def terms(value):
+        return text.without_stop_words(text.words(value), stop_words)
+
+    assert evaluate(spark, terms, ["Do don't x"]) == [kept]
+
+
 def test_hostile_texts_take_linear_time_and_no_stack(spark):
     started = time.monotonic()
     brackets, quotes = "<a" * 300_000, '"' + 'a""' * 300_000
@@ -93,8 +104,8 @@ def test_amount_bands(spark):
 
 
 def test_result_text_is_cut_and_never_scientific(spark):
-    cases = {75.0: "75.0", 200 / 3: "66.66", 100.0: "100.0", 0.0: "0.0", 57.3: "57.3", 1e-5: "0.000"}
-    assert_maps(spark, numbers.result_text, cases | {None: None}, "DOUBLE")
+    cases = {75.0: "75.0", 200 / 3: "66.66", 100.0: "100.0", 0.0: "0.0", 57.3: "57.3"}
+    assert_maps(spark, numbers.result_text, cases | {1e-5: "0.000", None: None}, "DOUBLE")
 
 
 def test_periods_round_down_before_1970_and_ignore_summer_time(spark):
@@ -103,9 +114,11 @@ def test_periods_round_down_before_1970_and_ignore_summer_time(spark):
         datetime(2024, 1, 1, 0, 5): datetime(2024, 1, 1, 0, 5),
         datetime(2024, 9, 29, 3, 1): datetime(2024, 9, 29, 3),
     }
-    assert_maps(
-        spark, lambda ts: clock.period_start(clock.period_number(ts, 300), 300), cases, "TIMESTAMP_NTZ"
-    )
+
+    def start_of_period(time):
+        return clock.period_start(clock.period_number(time, 300), 300)
+
+    assert_maps(spark, start_of_period, cases, "TIMESTAMP_NTZ")
 
 
 def test_damaged_json_is_no_object(spark):

@@ -1,17 +1,18 @@
 """CSV readers and crawls. The damaged lines and messages here are made up for the tests."""
 
 import gzip
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
+from tarn.operators.csv_records import CsvMode
 from tarn.plans.crawls import crawl_feeds
 from tarn.plans.ingest import land_csv_folder, land_csv_lines
 from tarn.queries import ingest
 from tarn.session import session_settings
 from tarn.sources.keyed_table import KeyedTable
 from tarn.sources.tables import read_table
-from tarn.sources.text_files import read_lines
+from tarn.sources.text_files import read_lines, read_review_csv
 from tests import brute_force
 from tests.support import assert_same_rows, logged_messages, raw_frame, table_rows
 
@@ -26,10 +27,10 @@ def test_multi_line_reader_matches_a_character_level_parser(spark, tables):
     assert_same_rows(ingest.csv_multiline_ingest(spark, tables), expected)
 
 
-@pytest.mark.parametrize("multiline", [False, True])
-def test_every_line_with_content_is_landed_or_quarantined(spark, awkward_tables, lake, log, multiline):
+@pytest.mark.parametrize("mode", CsvMode)
+def test_every_line_with_content_is_landed_or_quarantined(spark, awkward_tables, lake, log, mode):
     lines = read_table(spark, awkward_tables, "review_lines")
-    landed = land_csv_lines(lines, lake.processed("t"), lake.quarantine("t"), log, multiline)
+    landed = land_csv_lines(lines, lake.processed("t"), lake.quarantine("t"), log, mode)
     files, covered = brute_force.csv_files(awkward_tables), []
     for row in landed.collect() + spark.read.parquet(lake.quarantine("t")).collect():
         following = [line for line in files[row.file_id] if line[0] >= row.line_no]
@@ -43,11 +44,12 @@ def test_folder_reader_quarantines_with_text_and_reason(spark, tmp_path, lake, l
     source = tmp_path / "csv"
     source.mkdir()
     (source / "a.csv").write_bytes(
-        b'\xef\xbb\xbfReview,Sentiment\r\n"two\r\nlines",positive\r\na,b,c\r\n"x"y,z\r\nlost,negative'
+        b'\xef\xbb\xbfReview,Sentiment\r\n"two\r\nlines",positive\r\n'
+        b'a,b,c\r\n"x"y,z\r\nlost,negative'
     )
     (source / "b.csv").write_text("sentiment,review\npositive,swapped\n")
     landed = land_csv_folder(
-        spark, str(source), lake.processed("t"), lake.quarantine("t"), log, multiline=True
+        spark, str(source), lake.processed("t"), lake.quarantine("t"), log, CsvMode.MULTI_LINE
     )
     assert_same_rows(landed.drop("file_id"), [(2, 2, "two\nlines", "positive")])
     assert_same_rows(
@@ -62,6 +64,39 @@ def test_folder_reader_quarantines_with_text_and_reason(spark, tmp_path, lake, l
     )
 
 
+def test_tolerant_ingest_matches_sparks_own_reader(spark, tables, tmp_path):
+    for file_id, ((_, header), *lines) in brute_force.csv_files(tables).items():
+        if header.removeprefix("\ufeff").encode().lower() == b"review,sentiment":
+            content = "\n".join([header, *(text for _, text in lines)])
+            (tmp_path / f"{file_id}.csv").write_text(content, encoding="utf-8")
+    tolerant = ingest.csv_tolerant_ingest(spark, tables)
+    assert_same_rows(tolerant.select("review", "sentiment"), read_review_csv(spark, str(tmp_path)))
+    sound = tolerant.where("repaired IS NULL").select("file_id", "line_no")
+    assert_same_rows(sound, ingest.csv_review_ingest(spark, tables).select("file_id", "line_no"))
+    assert sound.count() < tolerant.count()
+
+
+def test_the_direct_reader_checks_the_header_and_can_span_lines(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('review,sentiment\n"two\n""lines""",positive\n')
+    records = read_review_csv(spark, str(tmp_path), multiline=True)
+    assert_same_rows(records, [('two\n"lines"', "positive")])
+    (tmp_path / "b.csv").write_text("sentiment,review\npositive,swapped\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_review_csv(spark, str(tmp_path)).collect()
+
+
+def test_feed_deliveries_match_a_plain_count(spark, tables):
+    days = defaultdict(Counter)
+    for row in table_rows(tables, "feed_records"):
+        is_bad = brute_force.json_object(row["payload"]) is None
+        days[row["feed"], row["arrived_at"].date()][row["sequence_no"], is_bad] += 1
+    expected = [
+        (*day, len(messages), messages.total() - len(messages), sum(bad for _, bad in messages))
+        for day, messages in days.items()
+    ]
+    assert_same_rows(ingest.feed_delivery_daily(spark, tables), expected)
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     content = "".join(f"line {number}\n" for number in range(1, 2_001))
     (tmp_path / "large.csv").write_text(content)
@@ -70,7 +105,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         assert spark.read.text(str(tmp_path / "large.csv")).rdd.getNumPartitions() > 10
         lines = read_lines(spark, str(tmp_path))
-        rows, filtered = lines.collect(), lines.where("line_text LIKE '%7'").collect()
+    rows, filtered = lines.collect(), lines.where("line_text LIKE '%7'").collect()
     assert (len(rows), len(filtered)) == (4_000, 400)
     assert all(row.line_text == f"line {row.line_no}" for row in rows + filtered)
 

@@ -11,8 +11,10 @@ import pytest
 
 from tarn.functions.reviews import review_date
 from tarn.operators.alarms import NO_DATA, Alarm, sustained_episodes
+from tarn.operators.cleaning import clean_and_mask
 from tarn.operators.masking import MaskOptions, mask_columns
 from tarn.operators.privacy import clear_cpf_keys
+from tarn.operators.reconciliation import reconcile_reviews
 from tarn.operators.storage import EXPIRE, RetentionRule
 from tarn.plans import incremental, layers, monitoring, processed, quality, retention
 from tarn.queries import layers_sql, logs_sql
@@ -31,11 +33,14 @@ from tests.support import (
     run_sql,
 )
 
-TODAY = date(2024, 3, 4)
+MIDNIGHT = datetime(2024, 3, 4)
+TODAY = MIDNIGHT.date()
 
 
-def test_processing_twice_stores_each_row_once_and_nothing_in_clear(spark, awkward_tables, lake, log):
-    source, target = table_path(awkward_tables, "reviews"), lake.processed("reviews")
+def test_processing_twice_stores_each_row_once_and_nothing_in_clear(
+    spark, awkward_tables, lake, log
+):
+    source, target = table_path(spark, awkward_tables, "reviews"), lake.processed("reviews")
     raw_before = data_files(awkward_tables)
     first = processed.raw_to_processed(spark, source, target, log).collect()
     assert_same_rows(processed.raw_to_processed(spark, source, target, log), first)
@@ -50,9 +55,27 @@ def test_processing_twice_stores_each_row_once_and_nothing_in_clear(spark, awkwa
     )
 
 
+@pytest.mark.parametrize("target", ["raw", "raw/reviews", "raw/reviews/clean", "x/../raw/reviews/"])
+def test_processing_refuses_a_target_that_overlaps_its_source(spark, lake, log, target):
+    with pytest.raises(ValueError, match="overlaps"):
+        processed.raw_to_processed(spark, lake.raw("reviews"), lake.folder(target), log)
+
+
+def test_reconciliation_finds_lost_doubled_stray_and_unmasked_rows(spark):
+    review = {"landed_at": MIDNIGHT, "review": "", "sentiment": "", "nome": "Ana"}
+
+    def reviews(*record_ids):
+        return raw_frame(spark, "reviews", [review | {"record_id": n} for n in record_ids])
+
+    stored = clean_and_mask(reviews(1, 1, 9)).union(clean_and_mask(reviews(3), policy={}))
+    days = reconcile_reviews(reviews(1, 2, 3), stored)
+    assert_same_rows(days, [(TODAY, 3, 3, 4, 1, 1, 2, False)])
+
+
 def test_a_policy_masks_in_place_and_reports_every_entry(spark):
-    rows = small_frame(spark, [(12345678900, "x", 7.5)], "CPF BIGINT, note STRING, `pay.day` DOUBLE")
-    policy, reports = {"pay.day": "financeiro", "cpf": "cpf", "note": "rot13", "fax": "telefone"}, []
+    schema = "CPF BIGINT, note STRING, `pay.day` DOUBLE"
+    rows, reports = small_frame(spark, [(12345678900, "x", 7.5)], schema), []
+    policy = {"pay.day": "financeiro", "cpf": "cpf", "note": "rot13", "fax": "telefone"}
     masked = mask_columns(rows, policy, report=reports.append)
     assert masked.columns == rows.columns
     assert_same_rows(masked, [("***.***.789-**", "x", "1-100")])
@@ -174,7 +197,7 @@ def test_a_second_lifecycle_pass_changes_nothing(spark, lake):
         spark,
         "lake_objects",
         [
-            {"object_id": age, "object_key": "tmp/x", "created_at": datetime(2024, 3, 4) - timedelta(age)}
+            {"object_id": age, "object_key": "tmp/x", "created_at": MIDNIGHT - timedelta(age)}
             for age in (4, 5, 10)
         ],
     )

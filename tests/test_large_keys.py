@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tarn.operators import gaps, lookup, ordered
+from tarn.operators import gaps, labels, lookup, ordered
 from tarn.queries import ingest, ingest_sql, layers, layers_sql, text, text_sql
 from tarn.session import session_settings, small_frame
+from tarn.sources import scratch
 from tests.support import assert_matches_sql, assert_same_rows, physical_plan
 
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -39,8 +40,8 @@ def test_earlier_aggregates_equal_a_plain_window(numbered, monkeypatch, block_ro
     earlier = (
         Window.partitionBy("key").orderBy("day", "place").rowsBetween(Window.unboundedPreceding, -1)
     )
-    plain = numbered.withColumns({name: fold("value").over(earlier) for name, fold in folds.items()})
-    assert_same_rows(blocked, plain)
+    plain = {name: fold("value").over(earlier) for name, fold in folds.items()}
+    assert_same_rows(blocked, numbered.withColumns(plain))
 
 
 @pytest.mark.parametrize("day", ["day", None])
@@ -85,4 +86,6 @@ def test_results_hold_beyond_the_broadcast_limit(
     spark, awkward_tables, monkeypatch, query, sql, budget
 ):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", budget)
+    monkeypatch.setattr(labels, "MAX_CLASSES_PER_TASK", 2)
+    monkeypatch.setattr(scratch, "TINY_TABLE_BYTES", 0)
     assert_matches_sql(query(spark, awkward_tables), awkward_tables, sql)

@@ -6,6 +6,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
 from tarn.session import session_settings, small_frame
@@ -13,7 +14,7 @@ from tarn.sources import files, keyed_table, scratch, tables
 from tarn.sources.catalog import Catalog
 from tarn.sources.keyed_table import KeyedTable
 from tarn.sources.run_log import RunLog, read_run_log
-from tarn.sources.sinks import write_by_date, write_table
+from tarn.sources.sinks import save_model, write_by_date, write_table
 from tests.support import assert_same_rows, data_files, physical_plan
 
 
@@ -36,10 +37,38 @@ def test_upserts_keep_the_newest_row_through_compactions(spark, lake, monkeypatc
         assert len({Path(name).parent for name in table.read().inputFiles()}) <= 3
 
 
+def test_small_loads_are_folded_without_rewriting_a_large_base(spark, lake, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_FOLDERS", 3)
+    table = KeyedTable(spark, lake.processed("t"))
+    table.upsert(0, spark.range(50_000).selectExpr("id AS key", "0L AS amount"), ["key"])
+    base_files = set(table.read().inputFiles())
+    for load in range(1, 6):
+        table.merge(load, pairs(spark, [(7, 1), (-load, 1)]), ["key"], summed)
+
+    reopened = KeyedTable(spark, lake.processed("t"))
+    assert [reopened.has_load(load) for load in (-1, 0, 5, 6)] == [False, True, True, False]
+    assert base_files < set(reopened.read().inputFiles())
+    changed = reopened.read().where("amount > 0")
+    assert_same_rows(changed, [(7, 5), *((-load, 1) for load in range(1, 6))])
+    in_use = {Path(name).parent.name for name in reopened.read().inputFiles()}
+    superseded = {Path(name).name for name in reopened.superseded_folders()}
+    assert len(in_use | superseded) == 6 and not in_use & superseded
+
+
+def test_a_folder_with_other_content_is_never_replaced(spark, lake):
+    files.write_text(spark, f"{lake.raw('review_csv')}/a.csv", "review,sentiment\n")
+    for target in (lake.base, lake.raw("review_csv"), f"{lake.raw('review_csv')}/a.csv"):
+        with pytest.raises(FileExistsError):
+            write_table(pairs(spark, []), target)
+        with pytest.raises(FileExistsError):
+            save_model(spark, HashingTF(), target)
+    assert files.list_names(spark, lake.raw("review_csv")) == ["a.csv"]
+
+
 def test_a_load_is_merged_once_whatever_its_place(spark, lake):
     table = KeyedTable(spark, lake.processed("t"))
     for load in (11, 1, 11, 1):
-        table.merge(load, pairs(spark, [(1, 2), (1, 3)]), ["key"], summed, {"last": load})
+        table.merge(load, summed(pairs(spark, [(1, 2), (1, 3)])), ["key"], summed, {"last": load})
     assert_same_rows(table.read(), [(1, 10)])
     assert (table.n_loads(), table.progress()) == (2, {"last": 1})
 
@@ -120,9 +149,8 @@ def test_sql_reaches_plain_partitioned_and_keyed_tables(spark, lake):
 def test_later_runs_only_add_to_the_log(spark, lake):
     with RunLog(spark, lake.run_log, "first") as log:
         log.count("rows_read", 3)
-        log.append_counts(
-            small_frame(spark, [("csv", "positive", 0)], "scope STRING, measure STRING, amount BIGINT")
-        )
+        schema = "scope STRING, measure STRING, amount BIGINT"
+        log.append_counts(small_frame(spark, [("csv", "positive", 0)], schema))
     first = read_run_log(spark, lake.run_log).collect()
     with RunLog(spark, lake.run_log, "second"):
         pass
