@@ -1,7 +1,9 @@
 """One local Spark session for all tests, and the folders of tables that they read."""
 
 import os
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tarn.session import start_session
@@ -49,6 +51,15 @@ def awkward_tables(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_tables(awkward_tables, tmp_path_factory):
+    """The same tables without any rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    for path in Path(awkward_tables).iterdir():
+        pq.write_table(pq.read_schema(path).empty_table(), folder / path.name)
+    return str(folder)
+
+
 @pytest.fixture(params=["sample_tables", "awkward_tables"])
 def tables(request):
     """Each of the realistic and the awkward tables in turn."""
