@@ -11,8 +11,9 @@ from string import ascii_letters
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The standard cleaning rules as (pattern, replacement), in the order they apply. The letters are
-# spelled out because Java 17 runs [^A-Za-z ] over ten times slower when several tasks share a JVM.
+# The standard cleaning deletes '<.*/>', deletes '[^A-Za-z ]+' and turns ' +' into one space. These
+# (pattern, replacement) pairs do the same in less time. The letters are spelled out because Java 17
+# runs the ranges over ten times slower when several tasks share a JVM.
 _GREEDY_TAGS = ("<(?:.*/>|(?<=(<))(.*))", "$1$2")
 _NON_LETTERS = (f"[^{ascii_letters} ]", "")
 _SPACE_RUNS = ("  +", " ")
@@ -55,9 +56,13 @@ def split_words(cleaned: Column) -> Column:
     return F.array_remove(F.split(cleaned, " "), "")
 
 
+def _lower_letters(text: Column) -> Column:
+    return F.lower(strip_non_letters(strip_tags(text)))
+
+
 def words(text: Column) -> Column:
     """The words that the standard cleaning leaves of a raw text."""
-    return split_words(F.lower(strip_non_letters(strip_tags(text))))
+    return split_words(_lower_letters(text))
 
 
 def words_sql(text: str) -> str:
@@ -68,7 +73,12 @@ def words_sql(text: str) -> str:
 
 
 def without_stop_words(word_list: Column, stop_words: Sequence[str]) -> Column:
-    """The words that are not on the stop list, in order and with repeats."""
+    """The words that are neither empty nor on the stop list, in order and with repeats."""
     # Only letters can match a cleaned word. As SQL text, the list reaches the JVM in one call.
-    listed = ", ".join(f"'{word}'" for word in ("", *stop_words) if word.isalpha() or not word)
+    listed = ", ".join(f"'{word}'" for word in ("", *filter(str.isalpha, stop_words)))
     return F.call_function("filter", word_list, F.expr(f"word -> word NOT IN ({listed})"))
+
+
+def terms(text: Column, stop_words: Sequence[str]) -> Column:
+    """The :func:`words` of a raw text that are not on the stop list."""
+    return without_stop_words(F.split(_lower_letters(text), " "), stop_words)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tarn.sources.scratch import checkpoint
 
-BLOCK_ROWS = 65_536
+BLOCK_ROWS = 8_192
 
 Aggregate = tuple[Callable[[str], Column], Column]
 

@@ -15,8 +15,7 @@ from tarn.sources.scratch import stage
 
 def with_terms(reviews: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     """Add ``terms``: the words of the cleaned review that are not on the stop list."""
-    terms = text.without_stop_words(text.words(F.col("review")), stop_words)
-    return reviews.withColumn("terms", terms)
+    return reviews.withColumn("terms", text.terms(F.col("review"), stop_words))
 
 
 def occurrences(documents: DataFrame, *kept: Column | str) -> DataFrame:
@@ -53,30 +52,27 @@ def vocabulary(documents: DataFrame) -> DataFrame:
     )
 
 
-def _with_frequencies(documents: DataFrame, key: str) -> DataFrame:
-    """Each document's (term, tf) pairs, counted inside its row as the runs of its sorted terms."""
-    terms, ends = F.col("terms"), F.col("run_ends")
-    run_ends = F.array_compact(
-        F.transform(terms, lambda term, at: F.when(~term.eqNullSafe(F.get(terms, at + 1)), at))
-    )
-    frequencies = F.transform(
-        ends,
-        lambda end, run: F.struct(
-            F.get(terms, end).alias("term"),
-            (end - F.coalesce(F.get(ends, run - 1), F.lit(-1))).cast("bigint").alias("tf"),
-        ),
+def _sorted_runs(documents: DataFrame, key: str) -> DataFrame:
+    """Each document's distinct ``terms``, and where their runs end among all its sorted terms.
+
+    The length of a run is the term's frequency, which is thus counted without a shuffle.
+    """
+    terms = F.col("sorted")
+    ends = F.transform(
+        terms, lambda term, at: F.when(term == F.get(terms, at + 1), 0).otherwise(at + 1)
     )
-    return (
-        documents.select(key, F.sort_array(terms).alias("terms"))
-        .withColumn("run_ends", run_ends)
-        .select(key, frequencies.alias("frequencies"))
+    return documents.select(key, F.sort_array("terms").alias("sorted")).select(
+        key, F.array_distinct(terms).alias("terms"), F.array_remove(ends, 0).alias("run_ends")
     )
 
 
 def term_weights(documents: DataFrame, key: str) -> DataFrame:
     """One row per document and distinct term, with its tf, df and TF-IDF weight."""
-    counted = stage(_with_frequencies(documents, key), "term-frequencies")
-    pairs = counted.select(key, F.inline("frequencies"))
+    counted = stage(_sorted_runs(documents, key), "term-frequencies")
+    run_length = F.get("run_ends", "run") - F.zeroifnull(F.get("run_ends", F.col("run") - 1))
+    pairs = counted.select(key, "run_ends", F.posexplode("terms").alias("run", "term")).select(
+        key, "term", run_length.cast("bigint").alias("tf")
+    )
     spread = stage(pairs.groupBy("term").agg(F.count("*").alias("df")), "document-frequencies")
     weight = F.col("tf") * inverse_document_frequency(F.col("df"), counted.count())
     return join_lookup(pairs, spread, "term", weight="df").select(

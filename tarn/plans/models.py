@@ -111,14 +111,17 @@ def lines_to_models(
     return train_and_publish(feature_tables, RECORD_KEY, lake.folder("curated"), log)
 
 
-def csv_to_models(spark: SparkSession, base: str, stop_words: Sequence[str]) -> DataFrame:
+def csv_to_models(
+    spark: SparkSession, base: str, stop_words: Sequence[str], mode: CsvMode = CsvMode.SINGLE_LINE
+) -> DataFrame:
     """The whole batch job, for the files in ``raw/review_csv`` of the lake at ``base``.
 
     If a stage fails, the error is logged and raised, and no later stage runs.
     """
     lake = Lake(base)
     with RunLog(spark, lake.run_log, "sentiment") as log:
-        return lines_to_models(read_lines(spark, lake.raw("review_csv")), stop_words, lake, log)
+        lines = read_lines(spark, lake.raw("review_csv"))
+        return lines_to_models(lines, stop_words, lake, log, mode)
 
 
 def publish_text_model(

@@ -32,6 +32,12 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def count_files(spark: SparkSession, path: str) -> int:
+    """The number of files at or below ``path``."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getFileCount()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, less those that Spark's readers skip; none if it is absent."""
     system, location = locate(spark, folder)

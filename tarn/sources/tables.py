@@ -17,13 +17,14 @@ ROW_GROUP_BYTES = 64 << 20
 def read_raw(spark: SparkSession, path: str, table: str, spread: bool = False) -> DataFrame:
     """Read the Parquet files at ``path`` with the declared schema of ``table``, if it has one.
 
-    Set ``spread`` ahead of costly work per row, such as text cleaning. A table too small to
-    occupy every core is then dealt out to all of them; a larger one is never shuffled.
+    Set ``spread`` ahead of costly work per row, such as text cleaning. A small table with too few
+    files to occupy the cores is then dealt out to all of them; any other is never shuffled.
     """
     reader = spark.read.schema(RAW_SCHEMAS[table]) if table in RAW_SCHEMAS else spark.read
     rows = reader.parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    if spread and files.size_in_bytes(spark, path) < cores * ROW_GROUP_BYTES:
+    has_few_files = spread and 2 * files.count_files(spark, path) <= cores
+    if has_few_files and files.size_in_bytes(spark, path) < cores * ROW_GROUP_BYTES:
         return rows.repartition(cores)
     return rows
 

@@ -11,6 +11,8 @@ from tarn.sources.lake import Lake
 from tarn.sources.run_log import RunLog
 from tests.awkward_tables import write_awkward_tables
 
+AWKWARD_SEED = int(os.environ.get("AWKWARD_SEED", "1"))
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -47,7 +49,15 @@ def small_tables():
 def awkward_tables(tmp_path_factory):
     """Small generated tables in which nearly every row is an edge case."""
     folder = tmp_path_factory.mktemp("awkward")
-    write_awkward_tables(folder, seed=int(os.environ.get("AWKWARD_SEED", "1")))
+    write_awkward_tables(folder, AWKWARD_SEED)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def telling_tables(tmp_path_factory):
+    """Awkward tables whose reviews mostly give their sentiment away."""
+    folder = tmp_path_factory.mktemp("telling")
+    write_awkward_tables(folder, AWKWARD_SEED, telling=True)
     return str(folder)
 
 
@@ -66,6 +76,12 @@ def tables(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(params=["sample_tables", "telling_tables"])
+def learnable(request):
+    """Each of the realistic and the awkward tables that a model can learn from, in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def lake(tmp_path):
     return Lake(str(tmp_path / "lake"))

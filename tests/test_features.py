@@ -75,9 +75,9 @@ def test_one_label_is_read_back_with_its_vectors(spark, tables):
     assert_same_rows(features.feature_layer_read_by_label(spark, tables), expected)
 
 
-def test_feature_tables_from_csv(spark, small_tables):
-    stop_words = brute_force.stop_words(small_tables)
-    _, records = run_sql(small_tables, ingest_sql.SINGLE_LINE_RECORDS)
+def test_feature_tables_from_csv(spark, tables):
+    stop_words = brute_force.stop_words(tables)
+    _, records = run_sql(tables, ingest_sql.SINGLE_LINE_RECORDS)
     records = [row for row in records if row[2] is not None and row[3] in ("positive", "negative")]
     counts = [Counter(map(bucket_of, brute_force.terms_of(row[2], stop_words))) for row in records]
     df = Counter(bucket for buckets in counts for bucket in buckets)
@@ -93,7 +93,7 @@ def test_feature_tables_from_csv(spark, small_tables):
         )
         for record, buckets in zip(records, counts)
     ]
-    result = features.review_features_job(spark, small_tables).collect()
+    result = features.review_features_job(spark, tables).collect()
     assert_same_rows([row[:7] for row in result], expected)
     assert all(0 <= row.w2v_min <= row.w2v_max <= 1 for row in result)
 
@@ -128,6 +128,21 @@ def test_word_vectors_cover_frequent_terms_and_carry_meaning(spark, sample_table
     assert alike > apart + 0.1
 
 
+def test_word_vectors_of_awkward_texts(spark, awkward_tables):
+    counts = Counter(term for row in brute_force.documents(awkward_tables) for term in row["terms"])
+    result = features.word_vectors(spark, awkward_tables).collect()
+    assert_same_rows([row[:2] for row in result], [item for item in counts.items() if item[1] >= 5])
+    assert all(len(row.embedding) == 250 and any(row.embedding) for row in result)
+
+
+@pytest.mark.parametrize(
+    ("n_occurrences", "n_tasks"),
+    [(5, 1), (10**6, 8), (10**8, 50), (10**10, 4_000), (10**13, 10**5)],
+)
+def test_only_a_large_corpus_is_trained_by_a_whole_cluster(n_occurrences, n_tasks):
+    assert word_vectors.training_tasks(n_occurrences, cores=4_000) == n_tasks
+
+
 def test_scaled_review_vectors(spark, awkward_tables):
     documents = {row["record_id"]: row["terms"] for row in brute_force.documents(awkward_tables)}
     counts = Counter(term for terms in documents.values() for term in terms)

@@ -1,6 +1,7 @@
 """Column expressions on hand-picked values. The personal data here is made up for the tests."""
 
 import hashlib
+import random
 import time
 from datetime import datetime
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tarn.functions import clock, csv_text, json_text, masks, numbers, text
 from tests import brute_force
-from tests.awkward_tables import DAMAGED_JSON, JSON_VALUES
+from tests.awkward_tables import DAMAGED_JSON, JSON_VALUES, TEXT_PIECES
 from tests.support import evaluate
 
 
@@ -32,6 +33,17 @@ def test_standard_cleaning_is_greedy_within_a_line_only(spark):
     assert_maps(spark, lambda value: text.clean_text(text.clean_text(value)), cases)
 
 
+def test_the_fast_patterns_equal_the_plain_ones(spark):
+    def plainly(value):
+        for pattern, replacement in (("<.*/>", ""), ("[^A-Za-z ]+", ""), (" +", " ")):
+            value = F.regexp_replace(value, pattern, replacement)
+        return F.lower(value)
+
+    rng = random.Random(3)
+    texts = ["".join(rng.choices(TEXT_PIECES, k=rng.randrange(40))) for _ in range(5_000)]
+    assert evaluate(spark, text.clean_text, texts) == evaluate(spark, plainly, texts)
+
+
 def test_gentle_cleaning_keeps_words_apart(spark):
     cases = {"A<br />kept<br />B": "a kept b", "l1\nl2": "l l", "<3 it": "it", "42": ""}
     assert_maps(spark, text.clean_text_keeping_words, cases)
