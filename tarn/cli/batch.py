@@ -52,10 +52,10 @@ def sentiment(job: Job) -> None:
 
 
 def process(job: Job) -> None:
-    """Clean, label and mask raw/reviews into processed/reviews."""
+    """Clean, label and mask raw/reviews, or some of its landing days, into processed/reviews."""
     source = job.arguments.source or job.lake.raw("reviews")
     target = job.arguments.target or job.lake.processed("reviews")
-    raw_to_processed(job.spark, source, target, job.log, *job.masking())
+    raw_to_processed(job.spark, source, target, job.log, *job.masking(), job.arguments.days)
 
 
 def curate(job: Job) -> None:
@@ -171,6 +171,9 @@ _CSV_MODE = Option(
     help="single-line (default); multi-line if reviews may span lines; "
     "tolerant to repair bad lines as Spark's own reader does",
 )
+_DAYS = Option(
+    "--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), help="just these days"
+)
 _FOLDERS = (
     Option("--source", help="read this folder instead"),
     Option("--target", help="write this folder instead"),
@@ -180,7 +183,7 @@ COMMANDS = (
     Command(sentiment, [_CSV_MODE]),
     Command(features, [_CSV_MODE]),
     Command(ingest, [_CSV_MODE]),
-    Command(process, [*_FOLDERS, *MASK_OPTIONS]),
+    Command(process, [*_FOLDERS, _DAYS, *MASK_OPTIONS]),
     Command(curate, _FOLDERS),
     Command(workflow, [Option("--run-no", type=int, required=True), DATABASE, *MASK_OPTIONS]),
     Command(train),
@@ -189,9 +192,7 @@ COMMANDS = (
     Command(merge_reviews, [Option("--until", type=datetime.fromisoformat, help="UTC cut-off")]),
     Command(merge_people, [*LOAD_OPTIONS, *MASK_OPTIONS]),
     Command(merge_vocabulary, LOAD_OPTIONS),
-    Command(
-        partition, [Option("--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))]
-    ),
+    Command(partition, [_DAYS]),
     Command(crawl),
     Command(
         lifecycle,

@@ -8,6 +8,7 @@ from tarn.operators.reconciliation import reconcile_reviews
 from tarn.plans.workflow import Workflow, review_stages
 from tarn.queries.directory import QUERIES
 from tarn.sources.keyed_table import KeyedTable
+from tarn.sources.run_log import read_run_log, utc_now
 from tarn.sources.sinks import write_table
 from tarn.streaming.views import served_view
 
@@ -42,6 +43,13 @@ def titles(job: Job) -> None:
     _answer(job, served_view(nightly, live))
 
 
+def history(job: Job) -> None:
+    """List a day's entries of the run log, the latest first."""
+    entries = read_run_log(job.spark, job.lake.run_log, job.arguments.day or str(utc_now().date()))
+    order = [F.desc(name) for name in ("logged_at", "run_id", "entry_no")]
+    _answer(job, entries.orderBy(*order).select("job", "line"))
+
+
 def reconcile(job: Job) -> None:
     """Check processed/reviews against raw/reviews into curated/reconciliation; fail on a fault."""
     processed = job.spark.read.parquet(job.arguments.processed or job.lake.processed("reviews"))
@@ -56,5 +64,6 @@ COMMANDS = (
     Command(sql, [Option("question", help="the SQL text"), OUTPUT, DATABASE]),
     Command(report, [QUERY, OUTPUT]),
     Command(titles, [OUTPUT]),
+    Command(history, [Option("--day", help="default: today in UTC"), OUTPUT]),
     Command(reconcile, [Option("--processed", help="check this folder instead")]),
 )

@@ -30,7 +30,7 @@ def _latest_deliveries(rows: DataFrame) -> DataFrame:
     winner = F.max(F.struct("landed_at", "record_id", "sentiment", "review"))
     return (
         rows.groupBy("review_id")
-        .agg(winner.alias("winner"), F.sum("deliveries").alias("deliveries"))
+        .agg(winner.alias("winner"), F.count("*").alias("deliveries"))
         .select("review_id", "winner.*", "deliveries")
     )
 
@@ -66,10 +66,17 @@ def merge_review_deliveries(
     # Written before the merge and by run number, so that a restarted run replaces it.
     write_table(refused, f"{quarantine}/run_no={run_no}")
 
-    deliveries = new.dropna(subset=_REQUIRED_OF_DELIVERY).withColumn("deliveries", F.lit(1))
-    winners = _latest_deliveries(deliveries).withColumn("review", clean_text(F.col("review")))
-    progress = {"landed_before": until.isoformat()}
-    table.merge(run_no, winners, ["review_id"], _latest_deliveries, progress)
+    winners = _latest_deliveries(new.where(~has_null(_REQUIRED_OF_DELIVERY)))
+    if since is not None:
+        # All stored rows landed earlier and lose, so their text is neither read nor shuffled.
+        stored = table.read().select("review_id", F.col("deliveries").alias("earlier"))
+        winners = (
+            winners.join(stored, "review_id", "left")
+            .withColumn("deliveries", F.col("deliveries") + F.zeroifnull("earlier"))
+            .drop("earlier")
+        )
+    cleaned = winners.withColumn("review", clean_text(F.col("review")))
+    table.upsert(run_no, cleaned, ["review_id"], {"landed_before": until.isoformat()})
     log.note(f"Merged the reviews that landed before {until}")
 
 

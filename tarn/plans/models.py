@@ -83,7 +83,7 @@ def train_and_publish(
         models.join(scores, _MODEL_KEY, "left").fillna(0, ["n_test", "n_correct"]),
         f"{target}/model_results",
     )
-    for result in results.collect():
+    for result in sorted(results.collect()):
         log.note(FEATURES_PREFIX + result.feature_set)
         log.note(ACCURACY_MESSAGE.format(classifier=result.classifier, accuracy=result.accuracy))
     return results

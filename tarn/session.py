@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
+SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -26,9 +27,20 @@ DEFAULT_SETTINGS = {
 
 
 def start_session(name: str = "tarn", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Master, memory and shuffle width are left to the deployment."""
+    """Start or reuse a session. Master, memory and shuffle width are left to the deployment.
+
+    On a single machine, shuffles are as wide as it has cores unless a width was set.
+    """
     chosen = {**DEFAULT_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+    if is_local(spark) and spark.conf.get(SHUFFLE_WIDTH, None) is None:
+        spark.conf.set(SHUFFLE_WIDTH, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this machine's one Spark process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextmanager

@@ -20,6 +20,12 @@ def absolute(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def depth(spark: SparkSession, path: str) -> int:
+    """How many levels below the root of its file system ``path`` lies."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).depth()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = locate(spark, path)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tarn.sources import files
 from tarn.sources.schemas import REVIEW_CSV_OPTIONS, REVIEW_CSV_SCHEMA
 from tarn.sources.scratch import stage
 
@@ -20,16 +21,19 @@ def read_review_csv(spark: SparkSession, path: str, multiline: bool = False) ->
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every file below ``folder`` as (file_id, line_no, line_text).
 
-    ``file_id`` is the file's path and ``line_no`` counts from 1. A large file is read in many
-    splits at once. Row ids rise by one within a split, so a line's number follows from its id and
-    from the line counts of the file's earlier splits; no file is ever sorted or read by one task.
-    The lines are stored first, because a second scan would split the files differently, and so
-    give other ids, if executors had come or gone in between.
+    ``file_id`` is the file's URL-encoded path within the folder, so it outlasts a move of the lake.
+    ``line_no`` counts from 1.
+
+    A large file is read in many splits at once. Row ids rise by one within a split, so a line's
+    number follows from its id and from the line counts of the file's earlier splits; no file is
+    ever sorted. The lines are stored first, because a second scan would split the files
+    differently, and so give other ids, if executors had come or gone in between.
     """
+    folder_url = rf"\A[^:]+:(?://[^/]*)?+(?:/[^/]+){{{files.depth(spark, folder)}}}/"
     scanned = spark.read.option("recursiveFileLookup", True).text(folder)
     lines = stage(
         scanned.select(
-            F.col("_metadata.file_path").alias("file_id"),
+            F.regexp_replace("_metadata.file_path", folder_url, "").alias("file_id"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("row_id"),
             F.col("value").alias("line_text"),

@@ -23,6 +23,7 @@ SCENARIOS = [
     (["merge-vocabulary --source {lake}/raw/reviews --load-no 1"], "curated/vocabulary"),
     (["partition", "partition --days 2024-02-08 2024-02-14"], "raw/reviews_by_date"),
     (["report daily_quality_report --output {lake}/quality"], "quality"),
+    (["process --days 2024-01-01 2024-01-09", "history --output {lake}/history"], "history"),
     (["crawl"], "catalog/partitions"),
     (["lifecycle --as-of 2024-03-04"], "logs/lifecycle_manifest/as_of=2024-03-04"),
     (["logs"], "processed/log_entries"),

@@ -106,6 +106,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
         assert spark.read.text(str(tmp_path / "large.csv")).rdd.getNumPartitions() > 10
         lines = read_lines(spark, str(tmp_path))
     rows, filtered = lines.collect(), lines.where("line_text LIKE '%7'").collect()
+    assert {row.file_id for row in rows} == {"large.csv", "day=1/packed.csv.gz"}
     assert (len(rows), len(filtered)) == (4_000, 400)
     assert all(row.line_text == f"line {row.line_no}" for row in rows + filtered)
 

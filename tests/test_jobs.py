@@ -55,6 +55,29 @@ def test_processing_twice_stores_each_row_once_and_nothing_in_clear(
     )
 
 
+def test_processing_some_days_keeps_the_other_days_and_the_labels(spark, lake, log):
+    days = {1: ["positive", "positive", "negative"], 2: ["negative"] * 3 + ["odd", "odd", "mixed"]}
+    rows = [
+        {"landed_at": datetime(2024, 1, day, 23, 59), "review": "x", "sentiment": sentiment}
+        for day, sentiments in days.items()
+        for sentiment in sentiments
+    ]
+    source, target = lake.raw("reviews"), lake.processed("reviews")
+    raw_frame(spark, "reviews", rows).write.parquet(source)
+
+    def process(day):
+        return processed.raw_to_processed(spark, source, target, log, days=(day, day))
+
+    assert process(date(2024, 1, 1)).count() == 3
+    first_files = data_files(target)
+    for _ in range(2):
+        assert_same_rows(
+            process(date(2024, 1, 2)).groupBy("sentiment", "label").count(),
+            [("positive", 0.0, 2), ("negative", 1.0, 4), ("odd", 2.0, 2), ("mixed", 3.0, 1)],
+        )
+    assert first_files.items() < data_files(target).items()
+
+
 @pytest.mark.parametrize("target", ["raw", "raw/reviews", "raw/reviews/clean", "x/../raw/reviews/"])
 def test_processing_refuses_a_target_that_overlaps_its_source(spark, lake, log, target):
     with pytest.raises(ValueError, match="overlaps"):
