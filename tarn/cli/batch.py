@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
-from tarn.cli.command import DATABASE, MASK_OPTIONS, Command, Job, Option, show
+from tarn.cli.command import DATABASE, MASK_OPTIONS, RECIPE_OPTIONS, Command, Job, Option, show
 from tarn.functions.reviews import review_date
 from tarn.operators.alarms import STANDING_ALARMS, Alarm
 from tarn.operators.csv_records import CsvMode
@@ -41,14 +41,14 @@ def ingest(job: Job) -> None:
 
 def features(job: Job) -> None:
     """Turn the files in raw/review_csv into the three feature tables."""
-    lines = read_lines(job.spark, job.lake.raw("review_csv"))
-    csv_to_features(lines, job.stop_words(), job.lake, job.log, job.arguments.csv_mode)
+    lines, mode = read_lines(job.spark, job.lake.raw("review_csv")), job.arguments.csv_mode
+    csv_to_features(lines, job.stop_words(), job.lake, job.log, mode, job.recipe())
 
 
 def sentiment(job: Job) -> None:
     """Go from the files in raw/review_csv to feature tables, models and their accuracy."""
-    lines = read_lines(job.spark, job.lake.raw("review_csv"))
-    show(models.lines_to_models(lines, job.stop_words(), job.lake, job.log, job.arguments.csv_mode))
+    lines, mode = read_lines(job.spark, job.lake.raw("review_csv")), job.arguments.csv_mode
+    show(models.lines_to_models(lines, job.stop_words(), job.lake, job.log, mode, job.recipe()))
 
 
 def process(job: Job) -> None:
@@ -62,12 +62,13 @@ def curate(job: Job) -> None:
     """Train on processed/reviews and publish models, predictions and results to curated."""
     source = job.arguments.source or job.lake.processed("reviews")
     target = job.arguments.target or job.lake.folder("curated")
-    show(models.processed_to_curated(job.spark, source, target, job.stop_words(), job.log))
+    stop_words, recipe = job.stop_words(), job.recipe()
+    show(models.processed_to_curated(job.spark, source, target, stop_words, job.log, recipe))
 
 
 def workflow(job: Job) -> None:
     """Chain process and curate, with one retry each; repeat a run number to resume it."""
-    stages = review_stages(job.spark, job.stop_words(), *job.masking())
+    stages = review_stages(job.spark, job.stop_words(), *job.masking(), job.recipe())
     chain = Workflow(job.spark, job.lake, job.arguments.database)
     if not chain.run(job.arguments.run_no, job.lake.raw("reviews"), stages):
         raise RuntimeError(f"Run {job.arguments.run_no} failed; see {job.lake.logs('workflow')}")
@@ -171,6 +172,7 @@ _CSV_MODE = Option(
     help="single-line (default); multi-line if reviews may span lines; "
     "tolerant to repair bad lines as Spark's own reader does",
 )
+_RUN_NO = Option("--run-no", type=int, required=True, help="rises from run to run")
 _DAYS = Option(
     "--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), help="just these days"
 )
@@ -180,12 +182,12 @@ _FOLDERS = (
 )
 
 COMMANDS = (
-    Command(sentiment, [_CSV_MODE]),
-    Command(features, [_CSV_MODE]),
+    Command(sentiment, [_CSV_MODE, *RECIPE_OPTIONS]),
+    Command(features, [_CSV_MODE, *RECIPE_OPTIONS]),
     Command(ingest, [_CSV_MODE]),
     Command(process, [*_FOLDERS, _DAYS, *MASK_OPTIONS]),
-    Command(curate, _FOLDERS),
-    Command(workflow, [Option("--run-no", type=int, required=True), DATABASE, *MASK_OPTIONS]),
+    Command(curate, [*_FOLDERS, *RECIPE_OPTIONS]),
+    Command(workflow, [_RUN_NO, DATABASE, *MASK_OPTIONS, *RECIPE_OPTIONS]),
     Command(train),
     Command(score),
     Command(mask, [Option("--table", default="people", help="default: people"), *MASK_OPTIONS]),

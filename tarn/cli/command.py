@@ -8,6 +8,8 @@ from typing import Any
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
+from tarn.ml.recipe import STANDARD_RECIPE, Recipe
+from tarn.ml.training import LINEAR_CLASSIFIERS, TUNED_LOGISTIC
 from tarn.operators.masking import PERSONAL_DATA_POLICY, STANDARD_MASKS, MaskOptions, Policy
 from tarn.sources import files
 from tarn.sources.lake import Lake
@@ -15,6 +17,7 @@ from tarn.sources.run_log import RunLog
 from tarn.sources.tables import read_raw, stop_list
 
 SHOWN_ROWS = 50
+CLASSIFIERS = {each.name: each for each in (TUNED_LOGISTIC, *LINEAR_CLASSIFIERS)}
 
 
 class Option:
@@ -29,6 +32,13 @@ MASK_OPTIONS = (
     Option("--policy", help="JSON file that maps column names to mask kinds"),
     Option("--salt-file", help="file that holds a secret salt; turns on strict masking"),
 )
+RECIPE_OPTIONS = (
+    Option("--buckets", type=int, default=STANDARD_RECIPE.n_buckets, help="hashed features"),
+    Option("--vector-size", type=int, default=STANDARD_RECIPE.vector_size, help="of word vectors"),
+    Option("--min-count", type=int, default=STANDARD_RECIPE.min_count, help="for a word vector"),
+    Option("--hold-out-test-text", action="store_true", help="fit features on training rows only"),
+    Option("--classifiers", nargs="+", choices=CLASSIFIERS, default=[TUNED_LOGISTIC.name]),
+)
 DATABASE = Option("--database", help="catalog database of the lake's tables")
 
 
@@ -66,6 +76,14 @@ class Job:
             options = MaskOptions.strict(salt.rstrip("\r\n"))
         return policy, options
 
+    def recipe(self) -> Recipe:
+        """The features and classifiers that ``RECIPE_OPTIONS`` ask for."""
+        asked = self.arguments
+        classifiers = [CLASSIFIERS[name] for name in asked.classifiers]
+        return Recipe(
+            asked.buckets, asked.vector_size, asked.min_count, asked.hold_out_test_text, classifiers
+        )
+
     def definitions(self, path: str | None, kind: type, default: Sequence) -> Sequence:
         """Instances of ``kind`` from a JSON file that lists their fields, or else the default."""
         return [kind(**fields) for fields in files.read_json(self.spark, path)] if path else default

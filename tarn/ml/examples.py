@@ -4,7 +4,7 @@ import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarn.functions.reviews import SENTIMENTS, is_positive
@@ -22,16 +22,20 @@ ROWS_PER_TASK = 25_000
 _DRAWS = 1_000_000
 
 
-def with_split(rows: DataFrame, key: Sequence[str], seed: int = SEED) -> DataFrame:
-    """Add ``side``, train or test, and an independent cross-validation ``fold``.
+def side_of(key: Sequence[str], seed: int = SEED) -> Column:
+    """A row's side, train or test, drawn from a hash of its key.
 
-    Both are drawn from a hash of the key. Unlike ``randomSplit``, that gives a row the same place
-    whatever the file layout and however often a lost task is rerun.
+    Unlike ``randomSplit``, that gives a row the same side whatever the file layout and however
+    often a lost task is rerun.
     """
     draw = F.pmod(F.xxhash64(F.lit(seed), F.lit("side"), *key), _DRAWS)
+    return F.when(draw < TRAIN_SHARE * _DRAWS, TRAIN).otherwise(TEST)
+
+
+def with_split(rows: DataFrame, key: Sequence[str], seed: int = SEED) -> DataFrame:
+    """Add each row's ``side`` and, drawn likewise but independently, its ``fold``."""
     fold = F.pmod(F.xxhash64(F.lit(seed), F.lit("fold"), *key), N_FOLDS)
-    side = F.when(draw < TRAIN_SHARE * _DRAWS, TRAIN).otherwise(TEST)
-    return rows.withColumns({"side": side, "fold": fold.cast("int")})
+    return rows.withColumns({"side": side_of(key, seed), "fold": fold.cast("int")})
 
 
 def on_side(examples: DataFrame, side: str) -> DataFrame:

@@ -13,9 +13,11 @@ from tarn.sources.scratch import stage
 N_BUCKETS = 250
 
 
-def bucket_counter(terms: str = "terms", output: str = "features") -> HashingTF:
-    """Counts terms per bucket: their 32-bit MurmurHash3, with seed 42, modulo ``N_BUCKETS``."""
-    return HashingTF(inputCol=terms, outputCol=output, numFeatures=N_BUCKETS)
+def bucket_counter(
+    terms: str = "terms", output: str = "features", n_buckets: int = N_BUCKETS
+) -> HashingTF:
+    """Counts terms per bucket: their 32-bit MurmurHash3, with seed 42, modulo ``n_buckets``."""
+    return HashingTF(inputCol=terms, outputCol=output, numFeatures=n_buckets)
 
 
 def fit_idf(counted: DataFrame) -> IDFModel:

@@ -13,6 +13,7 @@ from tarn.functions.log_text import ACCURACY_MESSAGE, FEATURES_PREFIX
 from tarn.functions.reviews import is_usable
 from tarn.ml.evaluation import overall_scores
 from tarn.ml.examples import TEST, TRAIN, cached_examples, on_side
+from tarn.ml.recipe import STANDARD_RECIPE, Recipe
 from tarn.ml.text_model import fit_text_model, score_text
 from tarn.ml.training import TUNED_LOGISTIC, Classifier, predict, tune
 from tarn.operators.csv_records import CsvMode
@@ -90,13 +91,18 @@ def train_and_publish(
 
 
 def processed_to_curated(
-    spark: SparkSession, source: str, target: str, stop_words: Sequence[str], log: RunLog
+    spark: SparkSession,
+    source: str,
+    target: str,
+    stop_words: Sequence[str],
+    log: RunLog,
+    recipe: Recipe = STANDARD_RECIPE,
 ) -> DataFrame:
     """Build features from the processed reviews at ``source`` and publish a model for each set."""
     log.stage("Building features")
     reviews = spark.read.parquet(source).where(is_usable())
-    feature_tables = write_feature_tables(reviews, REVIEW_KEY, stop_words, target)
-    return train_and_publish(feature_tables, REVIEW_KEY, target, log)
+    feature_tables = write_feature_tables(reviews, REVIEW_KEY, stop_words, target, recipe)
+    return train_and_publish(feature_tables, REVIEW_KEY, target, log, recipe.classifiers)
 
 
 def lines_to_models(
@@ -105,14 +111,19 @@ def lines_to_models(
     lake: Lake,
     log: RunLog,
     mode: CsvMode = CsvMode.SINGLE_LINE,
+    recipe: Recipe = STANDARD_RECIPE,
 ) -> DataFrame:
     """From the lines of review CSV files to stored features, models and results."""
-    feature_tables = csv_to_features(lines, stop_words, lake, log, mode)
-    return train_and_publish(feature_tables, RECORD_KEY, lake.folder("curated"), log)
+    tables = csv_to_features(lines, stop_words, lake, log, mode, recipe)
+    return train_and_publish(tables, RECORD_KEY, lake.folder("curated"), log, recipe.classifiers)
 
 
 def csv_to_models(
-    spark: SparkSession, base: str, stop_words: Sequence[str], mode: CsvMode = CsvMode.SINGLE_LINE
+    spark: SparkSession,
+    base: str,
+    stop_words: Sequence[str],
+    mode: CsvMode = CsvMode.SINGLE_LINE,
+    recipe: Recipe = STANDARD_RECIPE,
 ) -> DataFrame:
     """The whole batch job, for the files in ``raw/review_csv`` of the lake at ``base``.
 
@@ -121,7 +132,7 @@ def csv_to_models(
     lake = Lake(base)
     with RunLog(spark, lake.run_log, "sentiment") as log:
         lines = read_lines(spark, lake.raw("review_csv"))
-        return lines_to_models(lines, stop_words, lake, log, mode)
+        return lines_to_models(lines, stop_words, lake, log, mode, recipe)
 
 
 def publish_text_model(

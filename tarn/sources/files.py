@@ -38,10 +38,11 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def count_files(spark: SparkSession, path: str) -> int:
-    """The number of files at or below ``path``."""
+def count_pieces(spark: SparkSession, path: str, piece_bytes: int) -> int:
+    """The number of files at or below ``path``, or of pieces of that size if those are more."""
     system, location = locate(spark, path)
-    return system.getContentSummary(location).getFileCount()
+    content = system.getContentSummary(location)
+    return max(content.getFileCount(), content.getLength() // piece_bytes)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

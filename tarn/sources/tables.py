@@ -10,21 +10,20 @@ from tarn.sources import files
 from tarn.sources.schemas import RAW_SCHEMAS
 
 MAX_STOP_WORDS = 100_000
-# Below this size per core, a Parquet table may have fewer row groups than the cluster has cores.
-ROW_GROUP_BYTES = 64 << 20
+# A Parquet file is read by at most one task per row group, which is taken to be this large.
+ROW_GROUP_BYTES = 32 << 20
 
 
 def read_raw(spark: SparkSession, path: str, table: str, spread: bool = False) -> DataFrame:
     """Read the Parquet files at ``path`` with the declared schema of ``table``, if it has one.
 
-    Set ``spread`` ahead of costly work per row, such as text cleaning. A small table with too few
-    files to occupy the cores is then dealt out to all of them; any other is never shuffled.
+    Set ``spread`` ahead of costly work per row, such as text cleaning. A table so small that it
+    would leave half the cores idle is then dealt out to all; a larger one is never shuffled.
     """
     reader = spark.read.schema(RAW_SCHEMAS[table]) if table in RAW_SCHEMAS else spark.read
     rows = reader.parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    has_few_files = spread and 2 * files.count_files(spark, path) <= cores
-    if has_few_files and files.size_in_bytes(spark, path) < cores * ROW_GROUP_BYTES:
+    if spread and files.count_pieces(spark, path, ROW_GROUP_BYTES) <= cores / 2:
         return rows.repartition(cores)
     return rows
 

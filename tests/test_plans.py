@@ -13,7 +13,7 @@ from tests.support import physical_plan
 @pytest.fixture
 def plan_of(spark, awkward_tables, monkeypatch):
     """Plans a query as if its tables were large: nothing is dealt out or broadcast unasked."""
-    monkeypatch.setattr(tables, "ROW_GROUP_BYTES", 0)
+    monkeypatch.setattr(tables, "ROW_GROUP_BYTES", 1)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.maxMetadataStringLength": "1000",
