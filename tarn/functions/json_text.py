@@ -39,7 +39,7 @@ def _unwrap(envelope: Column) -> Column:
     return F.when(envelope["damaged"].isNull() & F.map_contains_key(marker, "end"), fields)
 
 
-def field_value(fields: Column, name: Column | str) -> Column:
+def field_value(fields: Column, name: str) -> Column:
     """The value of the field with exactly this name; the last one if the name repeats."""
     named = F.filter(fields, lambda field: field["name"] == name)
     return F.try_element_at(named, F.lit(-1))["value"]

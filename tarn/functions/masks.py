@@ -1,4 +1,7 @@
-"""Masks for personal data. Each takes text, returns text and keeps nulls."""
+"""Masks for personal data. Each takes text, returns text and keeps nulls.
+
+Parsed values stay out of the branches of ``when``, where Spark would parse them again for each use.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,18 +44,17 @@ def mask_cpf(text: Column, redact_malformed: bool = False) -> Column:
     A value without exactly 11 ASCII digits stays in clear unless ``redact_malformed`` is set.
     """
     digits = _ascii_digits(text)
-    masked = F.concat(F.lit("***.***."), F.substring(digits, 7, 3), F.lit("-**"))
-    malformed = F.when(text.isNotNull(), REDACTED_CPF) if redact_malformed else text
-    return F.when(F.length(digits) == 11, masked).otherwise(malformed)
+    stars = F.when(F.length(digits) == 11, "***.***.")
+    masked = F.concat(stars, F.substring(digits, 7, 3), F.lit("-**"))
+    return F.coalesce(masked, F.when(text.isNotNull(), REDACTED_CPF) if redact_malformed else text)
 
 
 def mask_phone(text: Column) -> Column:
     """Show area code and last four digits of a number with 10 or 11 digits; else hide all."""
     digits = _ascii_digits(text)
-    n_digits = F.length(digits)
-    stars = F.when(n_digits == 11, ") ****-").otherwise(") ***-")
+    stars = F.when(F.length(digits) == 11, ") ****-").when(F.length(digits) == 10, ") ***-")
     masked = F.concat(F.lit("("), F.substring(digits, 1, 2), stars, F.substring(digits, -4, 4))
-    return F.when(n_digits.isin(10, 11), masked).otherwise(hide_digits(text))
+    return F.coalesce(masked, hide_digits(text))
 
 
 def digest(text: Column, salt: Column | None = None) -> Column:
@@ -76,7 +78,5 @@ def parse_amount(text: Column) -> Column:
 def amount_band(text: Column) -> Column:
     """Replace an amount by the name of its band; null if it is no number."""
     amount = parse_amount(text)
-    band = F.when(amount > AMOUNT_BANDS[-1][0], TOP_BAND)
-    for bound, name in AMOUNT_BANDS:
-        band = band.when(amount <= bound, name)
-    return band
+    n_exceeded = sum((amount > bound).cast("int") for bound, _ in AMOUNT_BANDS)
+    return F.get(F.lit([*(name for _, name in AMOUNT_BANDS), TOP_BAND]), n_exceeded)

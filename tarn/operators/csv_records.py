@@ -23,6 +23,9 @@ BAD_QUOTING = "bad_quoting"
 AFTER_BAD_QUOTING = "after_bad_quoting"
 WRONG_FIELD_COUNT = "wrong_field_count"
 
+# Spark's CSV parser fails the whole job on a line with more fields than this.
+MAX_REPAIRED_FIELDS = 20_480
+
 
 class CsvMode(Enum):
     """How lines are read as records."""
@@ -144,8 +147,10 @@ def accepted_fields(records: DataFrame, columns: Sequence[str] = REVIEW_CSV_COLU
 
 
 def _is_repairable() -> Column:
-    """Spark's own reader takes every line that isn't blank, if the file's header fits."""
-    return ~F.col("reason").eqNullSafe(BAD_HEADER) & F.col("raw_text").rlike(r"[^\x00- ]")
+    """Whether Spark's own reader takes the line: it isn't blank or too wide and its header fits."""
+    text, reason = F.col("raw_text"), F.col("reason")
+    is_narrow = F.regexp_count(text, F.lit(",")) < MAX_REPAIRED_FIELDS
+    return reason.isNull() | ((reason != BAD_HEADER) & text.rlike(r"[^\x00- ]") & is_narrow)
 
 
 def repaired_fields(records: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """What crawlers find out: the columns of CSV files and JSON feeds, and a layer's partitions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarn.functions import csv_text, json_text, object_keys
@@ -70,20 +70,19 @@ def csv_schemas(lines: DataFrame) -> DataFrame:
 def feed_schemas(records: DataFrame) -> DataFrame:
     """Each feed's top-level fields as (feed, column_name, data_type), from all valid payloads.
 
-    Integers mixed with other numbers are double; any other mix, or only nulls, is string. Payloads
-    are first reduced, map-side, to their distinct shapes: the names of their fields with types.
+    Integers mixed with other numbers are double; any other mix, or only nulls, is string. If a name
+    repeats in a payload, its last value counts. Payloads are first reduced, map-side, to their
+    distinct shapes: the names and types of their fields.
     """
-    shape = F.col("shape")
-    shape_of_payload = F.transform(
-        json_text.object_fields(F.col("payload")),
-        lambda field: field.withField("value", json_text.value_type(field["value"])),
-    )
-    typed_fields = F.transform(
-        F.array_distinct(shape["name"]),
-        lambda name: F.struct(
-            name.alias("column_name"), json_text.field_value(shape, name).alias("value_type")
-        ),
-    )
+
+    def typed(field: Column, place: Column) -> Column:
+        value_type = json_text.value_type(field["value"]).alias("value_type")
+        return F.struct(field["name"].alias("column_name"), place.alias("place"), value_type)
+
+    def is_last_of_name(field: Column, at: Column) -> Column:
+        return ~field["column_name"].eqNullSafe(F.get("shape", at + 1)["column_name"])
+
+    shape = F.sort_array(F.transform(json_text.object_fields(F.col("payload")), typed))
     types = F.col("types")
     data_type = (
         F.when(F.size(types) == 1, F.get(types, 0))
@@ -91,9 +90,9 @@ def feed_schemas(records: DataFrame) -> DataFrame:
         .otherwise("string")
     )
     return (
-        records.select("feed", shape_of_payload.alias("shape"))
+        records.select("feed", shape.alias("shape"))
         .distinct()
-        .select("feed", F.inline(typed_fields))
+        .select("feed", F.inline(F.filter("shape", is_last_of_name)))
         .groupBy("feed", "column_name")
         .agg(F.sort_array(F.collect_set("value_type")).alias("types"))
         .select("feed", "column_name", data_type.alias("data_type"))

@@ -106,7 +106,7 @@ def stream_silence_alarm(spark: SparkSession, folder: str) -> DataFrame:
     """
     lake, run = _new_stream(spark)
     alarm = SilenceAlarm(lake.checkpoint("silence_state"), lake.logs("silence_outbox"))
-    rows = read_table(spark, folder, "reviews")
+    rows = read_table(spark, folder, "reviews").select(alarm.source, alarm.arrival)
     drained = replay(rows, "reviews", lambda stream: alarm.start(stream, run))
     finish(alarm.start(drained, run))
     return spark.read.parquet(alarm.outbox)

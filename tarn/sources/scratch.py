@@ -40,6 +40,13 @@ class ScratchFolder:
         system.mkdirs(location)
         system.deleteOnExit(location)
 
+    def __enter__(self) -> "ScratchFolder":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        """Empty the folder at the end of a ``with`` block, without waiting for the application."""
+        self.remove(set(self.names()))
+
     def names(self) -> list[str]:
         """What this run has written directly into the folder."""
         return files.list_names(self._spark, self.path)

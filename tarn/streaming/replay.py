@@ -19,13 +19,15 @@ def replay(
 
     ``start`` gets the stream of those files and starts a job that stops when it has caught up. It
     is called after every delivery, so the job is restarted from its stored progress in between.
-    Returns the drained stream.
+    The delivered copies are removed at the end. Returns the drained stream.
     """
-    inbox, arrival = ScratchFolder(rows.sparkSession, "inbox").path, ARRIVAL_COLUMNS[table]
-    stream = read_arrivals(rows.sparkSession, inbox, table)
+    arrival = ARRIVAL_COLUMNS[table]
     shares = [delivery / n_deliveries for delivery in range(1, n_deliveries + 1)]
     ends = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
-    for since, until in pairwise([None, *ends[:-1], None]):
-        rows.where(within(F.col(arrival), since, until)).write.mode("append").parquet(inbox)
-        finish(start(stream))
+    with ScratchFolder(rows.sparkSession, "inbox") as inbox:
+        stream = read_arrivals(rows.sparkSession, inbox.path, table)
+        for since, until in pairwise([None, *ends[:-1], None]):
+            delivery = rows.where(within(F.col(arrival), since, until))
+            delivery.write.mode("append").parquet(inbox.path)
+            finish(start(stream))
     return stream

@@ -1,11 +1,13 @@
 """CSV readers and crawls. The damaged lines and messages here are made up for the tests."""
 
 import gzip
+import time
 from collections import Counter, defaultdict
 
 import pytest
 
-from tarn.operators.csv_records import CsvMode
+from tarn.operators.csv_records import MAX_REPAIRED_FIELDS, CsvMode
+from tarn.operators.discovery import feed_schemas
 from tarn.plans.crawls import crawl_feeds
 from tarn.plans.ingest import land_csv_folder, land_csv_lines
 from tarn.queries import ingest
@@ -76,6 +78,15 @@ def test_tolerant_ingest_matches_sparks_own_reader(spark, tables, tmp_path):
     assert sound.count() < tolerant.count()
 
 
+def test_a_line_too_wide_to_repair_is_quarantined(spark, lake, log):
+    texts = ["review,sentiment", *("a," * (MAX_REPAIRED_FIELDS + more) + "a" for more in (-1, 0))]
+    rows = [{"file_id": 1, "line_no": at, "line_text": text} for at, text in enumerate(texts)]
+    lines = raw_frame(spark, "review_lines", rows)
+    landed = land_csv_lines(lines, lake.processed("t"), lake.quarantine("t"), log, CsvMode.TOLERANT)
+    assert_same_rows(landed.select("line_no", "review"), [(1, "a")])
+    assert_same_rows(spark.read.parquet(lake.quarantine("t")).select("line_no"), [(2,)])
+
+
 def test_the_direct_reader_checks_the_header_and_can_span_lines(spark, tmp_path):
     (tmp_path / "a.csv").write_text('review,sentiment\n"two\n""lines""",positive\n')
     records = read_review_csv(spark, str(tmp_path), multiline=True)
@@ -129,6 +140,15 @@ def test_feed_crawl_matches_a_json_parser(spark, tables):
     assert_same_rows(ingest.catalog_crawl_job(spark, tables), expected)
 
 
+def test_a_very_wide_message_is_crawled_in_reasonable_time(spark):
+    fields = [f'"f{number}": {value}' for value in ("true", 1) for number in range(30_000)]
+    payload = "{" + ",".join(fields) + "}"
+    records = raw_frame(spark, "feed_records", [{"feed": "f", "payload": payload}])
+    started = time.monotonic()
+    assert_same_rows(feed_schemas(records).groupBy("data_type").count(), [("bigint", 30_000)])
+    assert time.monotonic() - started < 40
+
+
 def test_a_second_crawl_leaves_the_catalog_and_missing_columns_stay(spark, lake, log):
     records = raw_frame(spark, "feed_records", [{"feed": "f", "payload": '{"a": 1.5, "b": []}'}])
     known = raw_frame(
