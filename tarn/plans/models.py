@@ -1,21 +1,21 @@
 """Training sentiment models and publishing them with their predictions and results."""
 
 from collections.abc import Mapping, Sequence
-from contextlib import ExitStack
 from functools import partial, reduce
-from itertools import product
+from itertools import chain
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.functions.log_text import ACCURACY_MESSAGE, FEATURES_PREFIX
-from tarn.functions.reviews import is_usable
+from tarn.functions.reviews import SENTIMENTS, is_usable
 from tarn.ml.evaluation import overall_scores
-from tarn.ml.examples import TEST, TRAIN, cached_examples, on_side
+from tarn.ml.examples import TEST, TRAIN, cached_examples, side_of
 from tarn.ml.recipe import STANDARD_RECIPE, Recipe
 from tarn.ml.text_model import fit_text_model, score_text
-from tarn.ml.training import TUNED_LOGISTIC, Classifier, predict, tune
+from tarn.ml.training import TUNED_LOGISTIC, Classifier, Tuned, predict, tune
 from tarn.operators.csv_records import CsvMode
 from tarn.plans.features import csv_to_features, write_feature_tables
 from tarn.plans.ingest import RECORD_KEY
@@ -30,6 +30,12 @@ REVIEW_KEY = ("record_id",)
 TEXT_MODEL = "models/text_model"
 
 _MODEL_KEY = ["feature_set", "classifier"]
+_MODEL_FACTS = "feature_set STRING, classifier STRING, n_rows BIGINT, max_iter INT"
+
+
+class _Trained(NamedTuple):
+    test_predictions: DataFrame
+    facts: tuple[str, str, int, int | None]
 
 
 def model_path(folder: str, classifier: Classifier, feature_set: str) -> str:
@@ -37,6 +43,36 @@ def model_path(folder: str, classifier: Classifier, feature_set: str) -> str:
     return f"{folder}/models/{classifier.name}_{feature_set}"
 
 
+def _train_each(
+    classifiers: Sequence[Classifier],
+    table: DataFrame,
+    feature_set: str,
+    key: Sequence[str],
+    target: str,
+) -> list[_Trained]:
+    """Fit and save the classifiers side by side. Only the training rows are cached for that."""
+    spark = table.sparkSession
+    labelled = table.where(F.col("sentiment").isin(*SENTIMENTS))
+    n_rows = labelled.count()
+    with cached_examples(labelled.where(side_of(key) == TRAIN), key) as examples:
+        fitted = concurrently(spark, (partial(tune, each, examples) for each in classifiers))
+
+    def publish(classifier: Classifier, tuned: Tuned) -> _Trained:
+        save_model(spark, tuned.model, model_path(target, classifier, feature_set))
+        tested = predict(tuned.model, labelled.where(side_of(key) == TEST)).select(
+            F.lit(feature_set).alias("feature_set"),
+            F.lit(classifier.name).alias("classifier"),
+            *key,
+            "sentiment",
+            "p_positive",
+            "predicted",
+        )
+        max_iter = tuned.settings.get("maxIter")
+        return _Trained(tested, (feature_set, classifier.name, n_rows, max_iter))
+
+    return [publish(classifier, tuned) for classifier, tuned in zip(classifiers, fitted)]
+
+
 def train_and_publish(
     feature_tables: Mapping[str, DataFrame],
     key: Sequence[str],
@@ -51,34 +87,15 @@ def train_and_publish(
     """
     spark = next(iter(feature_tables.values())).sparkSession
 
-    def train(feature_set: str, classifier: Classifier) -> tuple[DataFrame, tuple]:
-        rows = examples[feature_set]
-        tuned = tune(classifier, on_side(rows, TRAIN))
-        save_model(spark, tuned.model, model_path(target, classifier, feature_set))
-        tested = predict(tuned.model, on_side(rows, TEST)).select(
-            F.lit(feature_set).alias("feature_set"),
-            F.lit(classifier.name).alias("classifier"),
-            *key,
-            "sentiment",
-            "p_positive",
-            "predicted",
-        )
-        return tested, (feature_set, classifier.name, rows.count(), tuned.settings.get("maxIter"))
+    def train(feature_set: str) -> list[_Trained]:
+        return _train_each(classifiers, feature_tables[feature_set], feature_set, key, target)
 
     log.stage("Fitting models")
-    with ExitStack() as caches:
-        examples = {
-            name: caches.enter_context(cached_examples(table, key))
-            for name, table in feature_tables.items()
-        }
-        fits = (partial(train, *pair) for pair in product(feature_tables, classifiers))
-        tested, facts = zip(*concurrently(spark, fits))
-        predictions = reduce(DataFrame.unionByName, tested)
-        predictions = write_table(predictions, f"{target}/test_predictions")
-
-    models = small_frame(
-        spark, facts, "feature_set STRING, classifier STRING, n_rows BIGINT, max_iter INT"
-    )
+    per_set = concurrently(spark, (partial(train, name) for name in feature_tables))
+    tested, facts = zip(*chain.from_iterable(per_set))
+    predictions = write_table(reduce(DataFrame.unionByName, tested), f"{target}/test_predictions")
+
+    models = small_frame(spark, facts, _MODEL_FACTS)
     scores = overall_scores(predictions, _MODEL_KEY).withColumnRenamed("n_rows", "n_test")
     results = write_table(
         models.join(scores, _MODEL_KEY, "left").fillna(0, ["n_test", "n_correct"]),

@@ -21,6 +21,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # Jobs repeat the same plans for each fold, load and batch; the default cache holds only 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression costs a dozen calls to the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
