@@ -4,7 +4,16 @@ from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
-from tarn.cli.command import DATABASE, MASK_OPTIONS, RECIPE_OPTIONS, Command, Job, Option, show
+from tarn.cli.command import (
+    ALARMS,
+    DATABASE,
+    MASK_OPTIONS,
+    RECIPE_OPTIONS,
+    Command,
+    Job,
+    Option,
+    show,
+)
 from tarn.functions.reviews import review_date
 from tarn.operators.alarms import STANDING_ALARMS, Alarm
 from tarn.operators.csv_records import CsvMode
@@ -203,7 +212,7 @@ COMMANDS = (
             Option("--rules", help="JSON file that lists retention rules"),
         ],
     ),
-    Command(alarms, [Option("--alarms", help="JSON file that lists alarm definitions")]),
+    Command(alarms, [ALARMS]),
     Command(logs),
     Command(
         title_view,

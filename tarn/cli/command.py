@@ -39,6 +39,7 @@ RECIPE_OPTIONS = (
     Option("--hold-out-test-text", action="store_true", help="fit features on training rows only"),
     Option("--classifiers", nargs="+", choices=CLASSIFIERS, default=[TUNED_LOGISTIC.name]),
 )
+ALARMS = Option("--alarms", help="JSON file that lists alarm definitions")
 DATABASE = Option("--database", help="catalog database of the lake's tables")
 
 

@@ -1,8 +1,10 @@
 """The commands for streaming jobs. Each follows the files that arrive in a raw table's folder."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
-from tarn.cli.command import MASK_OPTIONS, Command, Job, Option
+from tarn.cli.command import ALARMS, MASK_OPTIONS, Command, Job, Option
+from tarn.operators.alarms import STANDING_ALARMS, Alarm
 from tarn.plans.models import TEXT_MODEL
 from tarn.streaming import feeds, metrics, people, reviews, views
 from tarn.streaming.alarms import LiveAlarm, SilenceAlarm
@@ -71,9 +73,16 @@ def stream_metrics(job: Job) -> None:
 
 
 def stream_alarm(job: Job) -> None:
-    """Run the failed-task alarm live, into logs/live_alarm_outbox."""
-    alarm = LiveAlarm(job.lake.checkpoint("alarm_state"), job.lake.logs("live_alarm_outbox"))
-    finish(alarm.start(_arrivals(job, "metric_points"), _run(job)))
+    """Run alarms over arriving samples, each into its folder of logs/live_alarm_outbox."""
+
+    def start(alarm: Alarm) -> StreamingQuery:
+        run = _run(job).part(alarm.name)
+        outbox = job.lake.logs(f"live_alarm_outbox/{alarm.name}")
+        live = LiveAlarm(run.part("totals").checkpoint, outbox, alarm)
+        return live.start(_arrivals(job, "metric_points"), run)
+
+    definitions = job.definitions(job.arguments.alarms, Alarm, STANDING_ALARMS)
+    finish([start(alarm) for alarm in definitions])
 
 
 def stream_silence(job: Job) -> None:
@@ -91,6 +100,6 @@ COMMANDS = (
     Command(stream_people, [*PACE, *MASK_OPTIONS]),
     Command(stream_feed, PACE),
     Command(stream_metrics, PACE),
-    Command(stream_alarm, PACE),
+    Command(stream_alarm, [*PACE, ALARMS]),
     Command(stream_silence, PACE),
 )

@@ -91,6 +91,15 @@ def test_alarm_definitions_come_from_a_file(spark, tarn, lake):
     assert_same_rows(outbox.select("alarm_name").distinct(), [("heap",)])
 
 
+def test_retention_rules_come_from_a_file(spark, tarn, lake):
+    rules = [{"prefix": "curated/", "min_age_days": 7, "action": "EXPIRE"}]
+    Path(lake.folder("rules.json")).write_text(json.dumps(rules))
+    tarn("lifecycle --as-of 2024-03-04 --rules {lake}/rules.json")
+    manifest = spark.read.parquet(lake.logs("lifecycle_manifest"))
+    actions = manifest.selectExpr("left(object_key, 8)", "action").distinct()
+    assert_same_rows(actions, [("curated/", "EXPIRE")])
+
+
 def test_sql_sees_what_the_workflow_published(spark, tarn, lake):
     tarn("workflow --run-no 1")
     tables = ("raw_reviews", "curated_model_results")

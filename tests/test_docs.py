@@ -6,6 +6,8 @@ from pathlib import Path
 
 from tarn.cli import COMMANDS
 from tarn.queries.directory import QUERIES
+from tests.support import run_sql
+from tests.test_against_sql import TWINS
 
 ROOT = Path(__file__).resolve().parent.parent
 
@@ -15,7 +17,17 @@ def test_the_readme_names_every_command():
     assert [command.name for command in COMMANDS if f"`{command.name}`" not in readme] == []
 
 
-def test_the_query_list_follows_the_docstrings():
+def listed_queries():
     listing = (ROOT / "docs" / "queries.md").read_text(encoding="utf-8")
+    return re.findall(r"^\| `(\w+)` \| (.+) \| (.+) \|$", listing, re.MULTILINE)
+
+
+def test_the_query_list_follows_the_docstrings():
     summaries = {name: inspect.getdoc(query).splitlines()[0] for name, query in QUERIES.items()}
-    assert dict(re.findall(r"^\| `(\w+)` \| (.+) \|$", listing, re.MULTILINE)) == summaries
+    assert {name: summary for name, summary, _ in listed_queries()} == summaries
+
+
+def test_the_listed_columns_are_those_of_the_sql(empty_tables):
+    for name, _, columns in listed_queries():
+        if sql := TWINS.get(QUERIES[name]):
+            assert columns.split(", ") == run_sql(empty_tables, sql)[0]
