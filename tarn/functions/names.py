@@ -1,6 +1,6 @@
 """Referring to columns and tables whose names come from data or settings."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -12,3 +12,11 @@ def quoted(name: str) -> str:
 def column(name: str) -> Column:
     """The top-level column with exactly this name."""
     return F.col(quoted(name))
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """``name`` behind as many underscores as it takes to differ from every column of ``rows``."""
+    taken = {existing.lower() for existing in rows.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

@@ -1,8 +1,10 @@
 """Starting a Spark session, and small helpers for working with one."""
 
+import os
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
@@ -15,6 +17,7 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
 SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -45,6 +48,21 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ready a session for Python tasks that run this package's code.
+
+    Workers also look for the package where this process found it, so that a checkout runs without
+    being installed. Unless a size was set, they get rows in batches of a few megabytes.
+    """
+    environment = spark.sparkContext.environment
+    folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
+    home = str(Path(__file__).resolve().parent.parent)
+    if home not in folders:
+        environment["PYTHONPATH"] = os.pathsep.join([*folders, home])
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, "4m")
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a ``with`` block and restore the earlier ones afterwards."""

@@ -6,14 +6,17 @@ the application ends.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarn.session import is_local
+from tarn.session import is_local, session_settings
 from tarn.sources import files
 from tarn.sources.sinks import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 TINY_TABLE_BYTES = 64 << 10
 
 
@@ -59,15 +62,39 @@ class ScratchFolder:
                 system.delete(location, True)
 
 
+def _store(rows: DataFrame, folder: ScratchFolder) -> DataFrame:
+    path = f"{folder.path}/rows"
+    stored = write_table(rows, path)
+    is_tiny = files.size_in_bytes(rows.sparkSession, path) < TINY_TABLE_BYTES
+    return stored.coalesce(1) if is_tiny else stored
+
+
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a Parquet table and return a reader of that table.
 
     A table that turns out tiny is read as one partition, which spares later steps their shuffles.
     """
-    spark = rows.sparkSession
-    path = f"{ScratchFolder(spark, purpose).path}/rows"
-    stored = write_table(rows, path)
-    return stored.coalesce(1) if files.size_in_bytes(spark, path) < TINY_TABLE_BYTES else stored
+    return _store(rows, ScratchFolder(rows.sparkSession, purpose))
+
+
+def _store_and_release(rows: DataFrame, folder: ScratchFolder) -> DataFrame:
+    with session_settings(rows.sparkSession, {SHUFFLE_CLEANUP_SETTING: "true"}):
+        return _store(rows, folder)
+
+
+def settle(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`stage`, for a step of a long job: its shuffle files are released at once.
+
+    Spark would otherwise keep them until a garbage collection, and the steps would add up on disk.
+    """
+    return _store_and_release(rows, ScratchFolder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def settled(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """:func:`settle` for a table that is needed only inside a ``with`` block."""
+    with ScratchFolder(rows.sparkSession, purpose) as folder:
+        yield _store_and_release(rows, folder)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
