@@ -120,7 +120,7 @@ class SeverityModel:
         max_documents: int = 50_000,
         max_bytes: int = 48 << 20,
         max_terms: int = 4_096,
-        sparsity: float = 1.0,
+        sparsity: float = 0.3,
         n_steps: int = 400,
     ) -> "SeverityModel":
         """Learn from whole documents whose ``label`` is a grade: 0 for harmless, more for worse.
