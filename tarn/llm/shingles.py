@@ -45,17 +45,21 @@ class Similarity:
 
     A pair of similarity ``s`` is found with probability ``1 - (1 - s ** band_size) ** n_bands``.
     The defaults give 0.9993 at the threshold and 0.99999 at 0.85.
+
+    What thousands of near copies share is frequent for that very reason, and full IDF would keep
+    them apart. ``idf_power`` tempers it; 1 is the textbook weight.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     n_bands: int = 24
     band_size: int = 6
+    idf_power: float = 0.5
 
     def weights(self, repeats: np.ndarray, frequencies: np.ndarray, n_texts: int) -> np.ndarray:
         """Sublinear term frequency times smoothed inverse document frequency."""
         idf = 1 + np.log((1 + n_texts) / (1 + frequencies))
-        return ((1 + np.log(repeats)) * idf).astype(np.float32)
+        return ((1 + np.log(repeats)) * idf**self.idf_power).astype(np.float32)
 
 
 def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
