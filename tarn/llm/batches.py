@@ -28,14 +28,20 @@ def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(values)])
 
 
-def mapped(spark: SparkSession, values: Column, function: ArrayFunction, data_type: str) -> Column:
+def mapped(
+    spark: SparkSession,
+    values: Column,
+    function: ArrayFunction,
+    data_type: str,
+    slice_size: int = SLICE_BYTES,
+) -> Column:
     """``function`` applied to slices of a text or list column. Other columns stay in the JVM."""
     prepare_workers(spark)
     result_type = DataType.fromDDL(data_type)
     arrow_type = to_arrow_type(result_type)
 
     def by_slices(batch: pa.Array) -> pa.Array:
-        parts = [function(batch[run]).cast(arrow_type) for run in slices(batch)]
+        parts = [function(batch[run]).cast(arrow_type) for run in slices(batch, slice_size)]
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
     # The mark keeps the optimizer from copying the call into every filter that reads its result.
@@ -69,8 +75,12 @@ def unpacked(
     binaries: pa.Array | pa.ChunkedArray, dtype: np.typing.DTypeLike
 ) -> tuple[np.ndarray, np.ndarray]:
     """The values and bounds from which :func:`packed` would make ``binaries``."""
-    sizes = pc.binary_length(binaries).to_numpy() // np.dtype(dtype).itemsize
-    return np.frombuffer(b"".join(binaries.to_pylist()), dtype), bounds_of(sizes)
+    wide = binaries.cast(pa.large_binary())
+    whole = wide.combine_chunks() if isinstance(wide, pa.ChunkedArray) else wide
+    _, offsets, content = whole.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[whole.offset : whole.offset + len(whole) + 1]
+    values = np.frombuffer(content[bounds[0] : bounds[-1]], dtype)
+    return values, (bounds - bounds[0]) // values.itemsize
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:

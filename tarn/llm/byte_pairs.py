@@ -1,55 +1,32 @@
 """Byte-level BPE encoding and decoding of a text column, with a given vocabulary.
 
 Texts are encoded where they are read, so nothing is shuffled. The vocabulary is broadcast once, and
-each worker remembers the tokens of the words that it has merged.
+the distinct words of a slice of texts are merged side by side.
 """
 
 import hashlib
 import json
 import os
 import re
-import struct
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.functions.names import column
-from tarn.llm.batches import bounds_of, mapped
+from tarn.llm.batches import bounds_of, mapped, packed, unpacked
 from tarn.llm.merges import ID_BITS, MergeTable
+from tarn.llm.word_split import split_words
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-MAX_REMEMBERED_WORDS = 400_000
-MAX_REMEMBERED_LENGTH = 40
-
-# The usual split of byte-level vocabularies, with the classes of letters and numbers left open.
-SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?{L}+| ?{N}+| ?[^\s{L}{N}]+|\s+(?!\S)|\s+"
-# Letters and numbers assigned after Unicode 16.0, which the tokenizers library splits as symbols.
-NEWER_CHARACTERS = """
-    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
-    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
-    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20
-    18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96
-    1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F
-    2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
-"""
-_NEWER = re.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), NEWER_CHARACTERS)
-_MAY_BE_NEWER = re.compile(f"[{_NEWER[0]}-\U0010ffff]")
-_PLAIN_SPLIT = regex.compile(SPLIT.format(L=r"\p{L}", N=r"\p{N}"))
-_CAREFUL_SPLIT = regex.compile(
-    SPLIT.format(L=rf"[\p{{L}}--[{_NEWER}]]", N=rf"[\p{{N}}--[{_NEWER}]]"), regex.VERSION1
-)
-
-
-def split_words(text: str) -> list[str]:
-    """The pieces of a text that are merged apart. Together they are the whole text."""
-    return (_CAREFUL_SPLIT if _MAY_BE_NEWER.search(text) else _PLAIN_SPLIT).findall(text)
+# Each distinct word of this much text is merged once.
+ENCODED_BYTES = 2 << 20
 
 
 def _byte_symbols() -> list[str]:
@@ -77,23 +54,6 @@ def _require_plain_byte_level(definition: dict) -> None:
         raise ValueError("Only byte-level BPE without normalisation or affixes is supported")
 
 
-class _MergedWords(dict):
-    """The packed token ids of each word, merged on first use. When full, it starts afresh."""
-
-    def __init__(self, merges: MergeTable) -> None:
-        super().__init__()
-        self._merges = merges
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self._merges.merge(word.encode())
-        tokens = struct.pack(f"<{len(ids)}i", *ids)
-        if len(self) >= MAX_REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= MAX_REMEMBERED_LENGTH:
-            self[word] = tokens
-        return tokens
-
-
 @dataclass(frozen=True)
 class Vocabulary:
     """The merges, the bytes of every token id, and the added tokens that are matched as written."""
@@ -114,9 +74,9 @@ class Vocabulary:
             for pair in definition["model"]["merges"]
         ]
         merges = MergeTable(
-            byte_ids=[ids[symbol] for symbol in symbols],
-            ranks={ids[a] << ID_BITS | ids[b]: rank for rank, (a, b) in enumerate(pairs)},
-            results=[ids[a + b] for a, b in pairs],
+            byte_ids=np.array([ids[symbol] for symbol in symbols], np.int32),
+            pairs=np.array([ids[a] << ID_BITS | ids[b] for a, b in pairs], np.int64),
+            results=np.array([ids[a + b] for a, b in pairs], np.int32),
         )
         added = {token["content"]: token["id"] for token in definition["added_tokens"]}
         to_byte = {symbol: byte for byte, symbol in enumerate(symbols)}
@@ -126,10 +86,6 @@ class Vocabulary:
         }
         return cls(merges, [spelled.get(number, b"") for number in range(max(spelled) + 1)], added)
 
-    @cached_property
-    def _words(self) -> _MergedWords:
-        return _MergedWords(self.merges)
-
     @cached_property
     def _added_pattern(self) -> re.Pattern:
         longest_first = sorted(self.added, key=len, reverse=True)
@@ -139,19 +95,20 @@ class Vocabulary:
     def _spellings(self) -> pa.Array:
         return pa.array([*self.token_bytes, b""], pa.binary())
 
-    def _packed_ids(self, text: str) -> bytes:
-        return b"".join(
-            struct.pack("<i", self.added[stretch])
-            if place % 2
-            else b"".join(map(self._words.__getitem__, split_words(stretch)))
-            for place, stretch in enumerate(self._added_pattern.split(text))
-        )
+    def _packed_ids(self, words: pa.Array) -> pa.Array:
+        ids = np.array(list(self.added.values()), np.int32)
+        places = pc.index_in(words, pa.array(self.added.keys(), words.type))
+        return pc.coalesce(packed(ids, np.arange(len(ids) + 1)).take(places), self.merges.merge(words))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The token ids of a slice of texts."""
-        encoded = [self._packed_ids(text or "") for text in texts.to_pylist()]
-        offsets = bounds_of([len(ids) // 4 for ids in encoded]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), "<i4"))
+        stretches = [self._added_pattern.split(text or "") for text in texts.to_pylist()]
+        words, bounds = split_words(list(chain.from_iterable(stretches)), self.added)
+        bounds = bounds[bounds_of([len(own) for own in stretches])].astype(np.int32)
+        distinct = words.dictionary_encode()
+        merged = self._packed_ids(distinct.dictionary).take(distinct.indices)
+        ids, offsets = unpacked(pc.binary_join(pa.ListArray.from_arrays(bounds, merged), b""), "i4")
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
 
     def decode(self, lists: pa.Array) -> pa.Array:
         """The texts of a slice of id lists."""
@@ -176,7 +133,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataF
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(vocabulary)
-    ids = mapped(spark, column(text), lambda texts: shared.value.encode(texts), "ARRAY<INT>")
+    ids = mapped(
+        spark, column(text), lambda texts: shared.value.encode(texts), "ARRAY<INT>", ENCODED_BYTES
+    )
     return docs.withColumn("ids", ids).withColumn("n_tokens", F.size("ids").cast("long"))
 
 

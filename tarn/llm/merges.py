@@ -1,57 +1,97 @@
-"""Merging the bytes of one word into tokens, lowest merge rank first and leftmost on ties."""
+"""Merging the bytes of words into tokens, lowest merge rank first and leftmost on ties."""
 
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+
+from tarn.llm.batches import packed, unpacked
 
 # A scan of the rank array is the fastest way up to this length, but quadratic beyond it.
-SHORT_WORD_BYTES = 256
-NO_MERGE = 1 << 62
+SHORT_WORD_BYTES = 128
+NO_MERGE = np.iinfo(np.uint32).max
 ID_BITS = 32
 
 
 @dataclass(frozen=True)
 class MergeTable:
-    """Which neighbouring tokens merge, in what order, and into which token.
+    """The token of each byte and, in the order of their ranks, the ``pairs`` and their ``results``.
 
-    ``ranks`` is keyed by ``left << ID_BITS | right``, ``results`` by rank and ``byte_ids`` by byte.
+    A pair is written as ``left << ID_BITS | right``.
     """
 
-    byte_ids: list[int]
-    ranks: dict[int, int]
-    results: list[int]
+    byte_ids: np.ndarray
+    pairs: np.ndarray
+    results: np.ndarray
+
+    @cached_property
+    def _index(self) -> pd.Index:
+        return pd.Index(self.pairs)
+
+    @cached_property
+    def _rank_by_pair(self) -> dict[int, int]:
+        return {pair: rank for rank, pair in enumerate(self.pairs.tolist())}
 
-    def merge(self, word: bytes) -> list[int]:
-        """The token ids of ``word``."""
-        parts = [self.byte_ids[byte] for byte in word]
-        return self.by_scanning(parts) if len(parts) <= SHORT_WORD_BYTES else self.by_heap(parts)
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        found = self._index.get_indexer((left.astype(np.int64) << ID_BITS | right).ravel())
+        return found.astype(np.uint32).reshape(left.shape)
 
-    def _adjacent_ranks(self, parts: list[int]) -> list[int]:
-        rank_of = self.ranks.get
-        return [rank_of(left << ID_BITS | right, NO_MERGE) for left, right in zip(parts, parts[1:])]
+    def merge(self, words: pa.Array) -> pa.Array:
+        """The token ids of each non-empty word, packed as 32-bit numbers."""
+        octets, bounds = unpacked(words, np.uint8)
+        tokens = self.byte_ids[octets]
+        finished = list(self._by_scanning(tokens, bounds))
+        for word in np.flatnonzero(np.diff(bounds) > SHORT_WORD_BYTES):
+            finished.append(([word], self._by_heap(tokens[bounds[word] : bounds[word + 1]])[None]))
+        merged = pa.concat_arrays([packed(parts, np.arange(len(parts) + 1)) for _, parts in finished])
+        return merged.take(np.argsort(np.concatenate([numbers for numbers, _ in finished])))
 
-    def by_scanning(self, parts: list[int]) -> list[int]:
-        """Merge in place, with one contiguous array that holds the rank of every inner boundary.
+    def _by_scanning(
+        self, tokens: np.ndarray, bounds: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Merge the short words, and give the numbers and parts of those that end equally long.
 
-        The lowest rank is found by a scan, its boundary is deleted, and only the ranks of the two
-        boundaries next to it are looked up again.
+        A word is a row of its parts and a contiguous row of the ranks of the boundaries between
+        them. A step scans for the lowest rank, deletes that boundary and refreshes the two beside
+        it. All words with the same number of parts take that step together, longest first.
         """
-        rank_of = self.ranks.get
-        boundaries = self._adjacent_ranks(parts)
-        while (lowest := min(boundaries, default=NO_MERGE)) != NO_MERGE:
-            place = boundaries.index(lowest)
-            merged = parts[place] = self.results[lowest]
-            del boundaries[place], parts[place + 1]
-            if place > 0:
-                boundaries[place - 1] = rank_of(parts[place - 1] << ID_BITS | merged, NO_MERGE)
-            if place < len(boundaries):
-                boundaries[place] = rank_of(merged << ID_BITS | parts[place + 1], NO_MERGE)
-        return parts
-
-    def by_heap(self, parts: list[int]) -> list[int]:
-        """The same merges in n log n steps, for the rare word of thousands of bytes."""
-        end = len(parts)
+        lengths = np.diff(bounds)
+        longest = lengths.max(initial=1, where=lengths <= SHORT_WORD_BYTES)
+        words, parts = np.zeros(0, np.int64), np.zeros((0, longest), np.int32)
+        ranks = np.zeros((0, longest - 1), np.uint32)
+        for width in range(longest, 0, -1):
+            joining = np.flatnonzero(lengths == width)
+            fresh = tokens[bounds[joining, None] + np.arange(width)]
+            words, parts = np.concatenate([words, joining]), np.concatenate([parts, fresh])
+            if width == 1:
+                yield words, parts
+                return
+            ranks = np.concatenate([ranks, self._ranks(fresh[:, :-1], fresh[:, 1:])])
+
+            places = ranks.argmin(axis=1)
+            lowest = ranks[np.arange(len(words)), places]
+            goes_on = lowest != NO_MERGE
+            yield words[~goes_on], parts[~goes_on]
+
+            stays = (np.arange(width) != places[:, None]) & goes_on[:, None]
+            words, places, merged = words[goes_on], places[goes_on], self.results[lowest[goes_on]]
+            parts = parts[stays].reshape(len(words), width - 1)
+            ranks = ranks[stays[:, :-1]].reshape(len(words), width - 2)
+            parts[np.arange(len(words)), places] = merged
+            for beside in (places - 1, places):
+                rows = np.flatnonzero((beside >= 0) & (beside < width - 2))
+                at = beside[rows]
+                ranks[rows, at] = self._ranks(parts[rows, at], parts[rows, at + 1])
+
+    def _by_heap(self, tokens: np.ndarray) -> np.ndarray:
+        """The same merges in n log n steps, for the rare word of hundreds of bytes or more."""
+        parts, end = tokens.tolist(), len(tokens)
         before, after = list(range(-1, end)), list(range(1, end + 1))
-        boundaries = [*self._adjacent_ranks(parts), NO_MERGE]
+        boundaries = [*self._ranks(tokens[:-1], tokens[1:]).tolist(), NO_MERGE]
         waiting = [(rank, place) for place, rank in enumerate(boundaries) if rank != NO_MERGE]
         heapq.heapify(waiting)
         while waiting:
@@ -59,14 +99,14 @@ class MergeTable:
             if boundaries[place] != rank:
                 continue
             absorbed = after[place]
-            parts[place], parts[absorbed] = self.results[rank], -1
+            parts[place], parts[absorbed] = int(self.results[rank]), -1
             boundaries[place] = boundaries[absorbed] = NO_MERGE
             after[place] = after[absorbed]
             before[after[place]] = place
             for left in (before[place], place):
                 if left >= 0 and after[left] < end:
                     pair = parts[left] << ID_BITS | parts[after[left]]
-                    boundaries[left] = self.ranks.get(pair, NO_MERGE)
+                    boundaries[left] = self._rank_by_pair.get(pair, NO_MERGE)
                     if boundaries[left] != NO_MERGE:
                         heapq.heappush(waiting, (boundaries[left], left))
-        return [part for part in parts if part >= 0]
+        return np.array([part for part in parts if part >= 0], np.int32)
