@@ -48,11 +48,17 @@ def mapped(
     return F.arrow_udf(by_slices, result_type).asNondeterministic()(values)
 
 
-def with_mapped(rows: DataFrame, values: Column, function: ArrayFunction, fields: str) -> DataFrame:
+def with_mapped(
+    rows: DataFrame,
+    values: Column,
+    function: ArrayFunction,
+    fields: str,
+    slice_size: int = SLICE_BYTES,
+) -> DataFrame:
     """Add the ``fields`` of the structs that ``function`` returns, in place of any namesakes."""
     result = unused_name(rows, "_result")
     return (
-        rows.withColumn(result, mapped(rows.sparkSession, values, function, fields))
+        rows.withColumn(result, mapped(rows.sparkSession, values, function, fields, slice_size))
         .withColumns({name: F.col(result)[name] for name in StructType.fromDDL(fields).names})
         .drop(result)
     )

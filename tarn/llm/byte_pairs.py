@@ -20,13 +20,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.functions.names import column
-from tarn.llm.batches import bounds_of, mapped, packed, unpacked
+from tarn.llm.batches import bounds_of, mapped, packed, struct_array, unpacked, with_mapped
 from tarn.llm.merges import ID_BITS, MergeTable
 from tarn.llm.word_split import split_words
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 # Each distinct word of this much text is merged once.
-ENCODED_BYTES = 2 << 20
+ENCODED_BYTES = 1 << 20
 
 
 def _byte_symbols() -> list[str]:
@@ -151,6 +151,18 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "ids") -> DataFra
     return rows.withColumn("decoded", texts)
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """:func:`encode` and then :func:`decode`, with one Python worker for each task instead of two."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = shared.value.encode(texts)
+        return struct_array(ids=ids, n_tokens=ids.value_lengths(), decoded=shared.value.decode(ids))
+
+    fields = "ids ARRAY<INT>, n_tokens LONG, decoded STRING"
+    return with_mapped(docs, column(text), there_and_back, fields, ENCODED_BYTES)
+
+
 def _digests(lists: pa.Array) -> pa.Array:
     ids, offsets = _flat_ids(lists, 0)
     runs = np.split(ids.astype("<u4"), offsets[1:-1])

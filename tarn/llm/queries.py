@@ -57,9 +57,7 @@ def language_mixtures(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's token count, and digests of its tokens and of the text that they spell."""
-    vocabulary = byte_pairs.Vocabulary.load()
-    encoded = byte_pairs.encode(documents(spark, folder), vocabulary)
-    return byte_pairs.decode(encoded, vocabulary).select(
+    return byte_pairs.round_trip(documents(spark, folder), byte_pairs.Vocabulary.load()).select(
         "doc_id",
         "n_tokens",
         byte_pairs.ids_digest(spark, F.col("ids")).alias("ids_sha256"),
