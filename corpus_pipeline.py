@@ -42,9 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ``ids``, and whether decoding them gives its text back. Null is empty."""
-    vocabulary = byte_pairs.Vocabulary.load()
-    decoded = byte_pairs.decode(byte_pairs.encode(docs, vocabulary), vocabulary)
-    return decoded.selectExpr(
+    return byte_pairs.round_trip(docs, byte_pairs.Vocabulary.load()).selectExpr(
         "doc_id", "lang", "source", "n_tokens", "ids", "decoded = coalesce(text, '') AS round_trips"
     )
 
