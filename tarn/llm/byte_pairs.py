@@ -98,7 +98,8 @@ class Vocabulary:
     def _packed_ids(self, words: pa.Array) -> pa.Array:
         ids = np.array(list(self.added.values()), np.int32)
         places = pc.index_in(words, pa.array(self.added.keys(), words.type))
-        return pc.coalesce(packed(ids, np.arange(len(ids) + 1)).take(places), self.merges.merge(words))
+        added = packed(ids, np.arange(len(ids) + 1)).take(places)
+        return pc.coalesce(added, self.merges.merge(words))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The token ids of a slice of texts."""
@@ -152,7 +153,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "ids") -> DataFra
 
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
-    """:func:`encode` and then :func:`decode`, with one Python worker for each task instead of two."""
+    """:func:`encode` and then :func:`decode`, with one Python worker per task instead of two."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def there_and_back(texts: pa.Array) -> pa.Array:
@@ -170,5 +171,5 @@ def _digests(lists: pa.Array) -> pa.Array:
 
 
 def ids_digest(spark: SparkSession, ids: Column) -> Column:
-    """The SHA-256 in hex of ids as little-endian 32-bit numbers, as a token file would hold them."""
+    """The SHA-256 in hex of ids as little-endian 32-bit numbers, as a token file holds them."""
     return mapped(spark, ids, _digests, "STRING")

@@ -39,7 +39,9 @@ def collect_examples(examples: DataFrame, max_bytes: int) -> pa.Table:
 
     Rows that share a lot are one document, and one of them is taken.
     """
-    distinct = examples.groupBy("lot").agg(F.max("label").alias("label"), F.max("features").alias("features"))
+    distinct = examples.groupBy("lot").agg(
+        F.max("label").alias("label"), F.max("features").alias("features")
+    )
     with settled(distinct, "examples") as stored:
         sizes = stored.select("lot", F.length("features").alias("size")).toArrow().sort_by("lot")
         n_fitting = np.searchsorted(np.cumsum(sizes["size"].to_numpy()), max_bytes, "right")

@@ -33,8 +33,8 @@ MULTIPLIER = np.uint32(0x9E3779B1)
 SHARED_MASS = 0.02
 MAX_STEPS = 50
 FIELDS = "lang_pred STRING, score DOUBLE, languages ARRAY<STRUCT<lang: STRING, share: DOUBLE>>"
-_SHARE = pa.struct({"lang": pa.string(), "share": pa.float64()})
-_RESULT = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "languages": pa.list_(_SHARE)})
+_SHARES = pa.list_(pa.struct({"lang": pa.string(), "share": pa.float64()}))
+_RESULT = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "languages": _SHARES})
 
 
 def ngram_buckets(characters: Characters) -> np.ndarray:
@@ -203,6 +203,8 @@ class LanguageProfiles:
         named like the three results are replaced.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
-        return with_mapped(
-            docs, column(text), lambda texts: shared.value.mixtures(texts, penalty_per_letter), FIELDS
-        )
+
+        def infer(texts: pa.Array) -> pa.Array:
+            return shared.value.mixtures(texts, penalty_per_letter)
+
+        return with_mapped(docs, column(text), infer, FIELDS)

@@ -20,13 +20,16 @@ from tarn.llm.license_templates import STANDARD_TEMPLATES, Template
 from tarn.llm.words import Characters, Words, look_up
 
 MAX_TEMPLATE_CHARS = 16 << 20
+# An edit destroys all fingerprints that touch it, so a match may have kept only this share of them.
+SURVIVING_PRINTS = 0.2
 # A band is a quarter of the template's words wide on each side, within these limits.
 BAND_LIMITS = (4, 64)
 MATCHES = """ARRAY<STRUCT<license: STRING, template: STRING, coverage: DOUBLE, start: LONG,
     end: LONG, spans: ARRAY<STRUCT<start: LONG, end: LONG>>>>"""
 _SPAN = {"start": pa.int64(), "end": pa.int64()}
 _NAMES = {"license": pa.string(), "template": pa.string()}
-_MATCH = pa.struct({**_NAMES, "coverage": pa.float64(), **_SPAN, "spans": pa.list_(pa.struct(_SPAN))})
+_SPANS = pa.list_(pa.struct(_SPAN))
+_MATCH = pa.struct({**_NAMES, "coverage": pa.float64(), **_SPAN, "spans": _SPANS})
 
 
 @dataclass(frozen=True)
@@ -117,7 +120,7 @@ class TemplateIndex:
         characters = Characters.of(texts)
         words = Words.of(characters)
         found: dict[int, list[_Match]] = {}
-        for text, template, seeds in self._candidates(words, min_coverage / 5):
+        for text, template, seeds in self._candidates(words, min_coverage * SURVIVING_PRINTS):
             own = words.hashes[words.bounds[text] : words.bounds[text + 1]]
             found.setdefault(text, []).extend(self._occurrences(template, own, seeds, min_coverage))
 
@@ -156,8 +159,11 @@ def scan_licenses(
         raise ValueError("The least coverage must be above 0 and at most 1")
     spark = docs.sparkSession
     index = spark.sparkContext.broadcast(TemplateIndex(templates))
-    matches = mapped(spark, column(text), lambda texts: index.value.scan(texts, min_coverage), MATCHES)
-    return docs.withColumn("matches", matches).withColumns(
+
+    def scan(texts: pa.Array) -> pa.Array:
+        return index.value.scan(texts, min_coverage)
+
+    return docs.withColumn("matches", mapped(spark, column(text), scan, MATCHES)).withColumns(
         {
             "licenses": F.sort_array(F.array_distinct("matches.license")),
             "coverage": F.coalesce(F.array_max("matches.coverage"), F.lit(0.0)),

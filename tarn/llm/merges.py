@@ -47,7 +47,7 @@ class MergeTable:
         finished = list(self._by_scanning(tokens, bounds))
         for word in np.flatnonzero(np.diff(bounds) > SHORT_WORD_BYTES):
             finished.append(([word], self._by_heap(tokens[bounds[word] : bounds[word + 1]])[None]))
-        merged = pa.concat_arrays([packed(parts, np.arange(len(parts) + 1)) for _, parts in finished])
+        merged = pa.concat_arrays([packed(ids, np.arange(len(ids) + 1)) for _, ids in finished])
         return merged.take(np.argsort(np.concatenate([numbers for numbers, _ in finished])))
 
     def _by_scanning(

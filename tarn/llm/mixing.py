@@ -32,7 +32,7 @@ def count_tokens(text: Column) -> Column:
 
 
 def capped_targets(
-    sizes: Mapping[Source, int], weights: Mapping[Source, float], tokens: Fraction, max_epochs: float
+    sizes: Mapping[Source, int], weights: Mapping[Source, float], tokens: Fraction, max_epochs: int
 ) -> dict[Source, Fraction]:
     """Share ``tokens`` by weight. No source gets over ``max_epochs`` times its size.
 
@@ -43,7 +43,7 @@ def capped_targets(
     targets = dict.fromkeys(sizes, Fraction(0))
     for name in sorted(weighing, key=lambda name: sizes[name] / weighing[name]):
         share = tokens * weighing[name] / open_weight
-        targets[name] = min(share, Fraction(max_epochs) * sizes[name])
+        targets[name] = min(share, Fraction(max_epochs * sizes[name]))
         tokens, open_weight = tokens - targets[name], open_weight - weighing[name]
     return targets
 
@@ -164,7 +164,7 @@ def plan_quotas(
             rounds_up = found.is_single and found.left > found.tokens / 2
             quotas[found.number] = replace(
                 quotas[found.number],
-                threshold=found.bucket + rounds_up << shift,
+                threshold=(found.bucket + rounds_up) << shift,
                 missing=found.left - rounds_up * found.tokens,
             )
             if not found.is_single:

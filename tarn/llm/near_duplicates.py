@@ -93,11 +93,8 @@ def _stray_seats(members: DataFrame, pivot_links: DataFrame) -> DataFrame:
     A text's group is the most central pivot that it is linked to, or else itself. Buckets with the
     same members get the same tiles, and are compared once.
     """
-    best_pivots = pivot_links.groupBy(F.col("right").alias("id")).agg(
-        F.min(F.struct(F.col("left_own_share").alias("own_share"), F.col("left").alias("id"))).alias(
-            "linked"
-        )
-    )
+    pivot = F.struct(F.col("left_own_share").alias("own_share"), F.col("left").alias("id"))
+    best_pivots = pivot_links.groupBy(F.col("right").alias("id")).agg(F.min(pivot).alias("linked"))
     grouped = members.join(best_pivots, "id", "left").select(
         "bucket", "id", F.coalesce("linked", F.struct("own_share", "id")).alias("group")
     )
@@ -105,7 +102,8 @@ def _stray_seats(members: DataFrame, pivot_links: DataFrame) -> DataFrame:
     divided = (
         with_group_totals(grouped, ["bucket"], "id", first=(F.min, group), last=(F.max, group))
         .where(F.col("first.id") != F.col("last.id"))
-        .select("bucket", "id", group.id.alias("group"), (group.id != F.col("first.id")).alias("strays"))
+        .withColumn("strays", group.id != F.col("first.id"))
+        .select("bucket", "id", group.id.alias("group"), "strays")
     )
     counted = with_group_totals(
         settle(divided, "divided-buckets"),
@@ -134,7 +132,7 @@ def _stray_seats(members: DataFrame, pivot_links: DataFrame) -> DataFrame:
 
 
 def near_links(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Verified links ``left``, ``right`` that connect the classes of distinct ``id`` and ``text``."""
+    """Verified links ``left``, ``right`` that span the classes of distinct ``id``, ``text``."""
     sketched = sketches(texts, similarity)
     members = _bucket_members(sketched)
     by_pivots = _verified_links(_pivot_seats(members), sketched, similarity.threshold)

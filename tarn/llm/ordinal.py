@@ -74,7 +74,8 @@ class OrdinalRegression:
             by_score, by_threshold = slopes(thresholds(), features.times(weights), levels)
             by_step = np.cumsum(by_threshold[::-1])[::-1]
             by_log_gap = by_step[1:] * np.diff(thresholds()) * GAP_SCALE
-            optimiser.step([features.transposed_times(by_score) + sparsity, by_step[:1], by_log_gap])
+            by_weight = features.transposed_times(by_score) + sparsity
+            optimiser.step([by_weight, by_step[:1], by_log_gap])
             np.maximum(weights, 0, out=weights)
         return cls(weights, thresholds())
 

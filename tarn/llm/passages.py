@@ -70,7 +70,8 @@ class Passages:
         highs = np.roll(lows, -1)
         lows[bounds[:-1][has_words]] = characters.bounds[:-1][has_words]
         highs[bounds[1:][has_words] - 1] = characters.bounds[1:][has_words]
-        classes = _classes().take(characters.codes[np.repeat(has_words, np.diff(characters.bounds))])
+        in_passage = np.repeat(has_words, np.diff(characters.bounds))
+        classes = _classes().take(characters.codes[in_passage])
         class_pairs = classes * N_CLASSES + np.roll(classes, -1)
 
         lengths = np.minimum((words.ends - words.starts - 1) // 2, N_LENGTHS - 1)

@@ -67,7 +67,8 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def license_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The licences named or quoted in every document, with their coverage and spans."""
-    return scan_licenses(documents(spark, folder)).select("doc_id", "licenses", "coverage", "matches")
+    scanned = scan_licenses(documents(spark, folder))
+    return scanned.select("doc_id", "licenses", "coverage", "matches")
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:

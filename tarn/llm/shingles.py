@@ -184,4 +184,5 @@ def sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
         with settled(repeated, "repeated-shingles") as answered:
             together = blocks.groupBy("block").cogroup(answered.groupBy("block"))
-            return settle(together.applyInArrow(sketch_block, from_arrow_schema(SKETCH)), "sketches")
+            sketched = together.applyInArrow(sketch_block, from_arrow_schema(SKETCH))
+            return settle(sketched, "sketches")

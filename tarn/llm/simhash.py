@@ -5,7 +5,6 @@ Only built-in Spark functions are used.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +23,7 @@ MAX_TERM_WEIGHT = 24
 TILE_ROWS = 256
 
 
-def _weighted_terms(words: Column, term_words: int) -> Column:
+def _terms(words: Column, term_words: int) -> Column:
     """Every run of ``term_words`` words, as the fields of a struct. Fewer words make one term."""
     n_terms = F.greatest(F.size(words) - term_words + 1, F.lit(1))
     runs = [F.slice(words, first + 1, n_terms).alias(f"word{first}") for first in range(term_words)]
@@ -53,7 +52,7 @@ def fingerprints(
     ).select(
         *(F.col("keys")[key].alias(f"key{place}") for place, key in enumerate(keys)),
         "text_hash",
-        F.inline_outer(_weighted_terms(F.col("words"), term_words)),
+        F.inline_outer(_terms(F.col("words"), term_words)),
     )
     owner = terms.columns[: len(keys) + 1]
     term = terms.columns[len(owner) :]
@@ -74,11 +73,11 @@ def fingerprints(
     )
     in_favour = [F.col(lane).bitwiseAND((1 << LANE_BITS) - 1) for lane in lanes]
     in_favour += [F.shiftright(lane, LANE_BITS) for lane in lanes]
-    fingerprint = F.aggregate(
-        F.array(*reversed(in_favour)),
-        F.lit(0).cast("long"),
-        lambda bits, votes: F.shiftleft(bits, 1).bitwiseOR((2 * votes > F.col("total")).cast("long")),
-    )
+
+    def with_bit(bits: Column, ayes: Column) -> Column:
+        return F.shiftleft(bits, 1).bitwiseOR((2 * ayes > F.col("total")).cast("long"))
+
+    fingerprint = F.aggregate(F.array(*reversed(in_favour)), F.lit(0).cast("long"), with_bit)
     return tallies.select(
         *(F.col(f"key{place}").alias(key) for place, key in enumerate(keys)),
         fingerprint.alias("fingerprint"),
@@ -111,11 +110,11 @@ def table_masks(radius: int, n_blocks: int) -> list[int]:
     edges = [BITS * block // n_blocks for block in range(n_blocks + 1)]
     blocks = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:])]
     masks = map(sum, combinations(blocks, n_blocks - radius))
-    return [mask - (mask >> BITS - 1 << BITS) for mask in masks]
+    return [mask - (1 << BITS) if mask.bit_length() == BITS else mask for mask in masks]
 
 
 def near_pairs(prints: DataFrame, radius: int = 3, n_blocks: int = 6) -> DataFrame:
-    """Every two different values of ``fingerprint`` within ``radius``: ``low``, ``high``, ``distance``.
+    """Every two values of ``fingerprint`` within ``radius``, as ``low``, ``high``, ``distance``.
 
     Equal fingerprints count once, null ones not at all. A pair is reported by the first table in
     which it meets, so none has to be removed afterwards. More blocks mean more tables with longer
@@ -141,13 +140,13 @@ def near_pairs(prints: DataFrame, radius: int = 3, n_blocks: int = 6) -> DataFra
 
     own_tile = slot(F.col("n_tiles"), value)
     any_tile = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_tiles") - 1))
-    lows = members.select(*bucket, value.alias("low"), own_tile.alias("row"), any_tile.alias("col"))
-    highs = members.select(*bucket, value.alias("high"), any_tile.alias("row"), own_tile.alias("col"))
+    lows = members.select(*bucket, value.alias("low"), own_tile.alias("x"), any_tile.alias("y"))
+    highs = members.select(*bucket, value.alias("high"), any_tile.alias("x"), own_tile.alias("y"))
     low, high = F.col("low"), F.col("high")
     agreements = [low.bitwiseXOR(high).bitwiseAND(mask) == 0 for mask in masks]
     first_table = F.array_position(F.array(*agreements), True) - 1
     return (
-        lows.join(highs, [*bucket, "row", "col"])
+        lows.join(highs, [*bucket, "x", "y"])
         .where((low < high) & (distance(low, high) <= radius) & (first_table == F.col("table")))
         .select(low, high, distance(low, high).alias("distance"))
     )
@@ -167,15 +166,9 @@ def with_neighbours(
     )
     classes = settle(classes, "fingerprints")
     pairs = settle(near_pairs(classes, radius, n_blocks), "near-pairs")
-    both_ways = reduce(
-        DataFrame.unionByName,
-        (
-            pairs.select(F.col(own).alias("centre"), F.col(other).alias("fingerprint"))
-            for own, other in (("low", "high"), ("high", "low"))
-        ),
-    )
+    both_ways = pairs.select("low", "high").union(pairs.select("high", "low"))
     around = (
-        salted_join(both_ways, classes, ["fingerprint"], "centre")
+        salted_join(both_ways.toDF("centre", "fingerprint"), classes, ["fingerprint"], "centre")
         .select(F.col("centre").alias("fingerprint"), "n_near", "first_near")
         .unionByName(classes)
         .groupBy("fingerprint")

@@ -14,7 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarn.functions.names import column
-from tarn.llm.batches import bounds_of, mapped, owners_of, packed, struct_array, unpacked, with_mapped
+from tarn.llm.batches import (
+    bounds_of,
+    mapped,
+    owners_of,
+    packed,
+    struct_array,
+    unpacked,
+    with_mapped,
+)
 from tarn.llm.fitting import collect_examples, labelled_sample
 from tarn.llm.ordinal import OrdinalRegression, SparseRows
 from tarn.llm.words import Characters, Words, look_up
@@ -50,7 +58,8 @@ def _term_counts(texts: pa.Array, vocabulary: np.ndarray) -> SparseRows:
     terms, bounds = _terms(texts)
     found, columns = look_up(vocabulary, terms)
     width = max(len(vocabulary), 1)
-    cells, counts = np.unique_counts((np.searchsorted(bounds, found, "right") - 1) * width + columns)
+    rows = np.searchsorted(bounds, found, "right") - 1
+    cells, counts = np.unique_counts(rows * width + columns)
     shape = len(texts), len(vocabulary)
     return SparseRows(cells // width, cells % width, np.minimum(counts, MAX_COUNT), shape)
 
@@ -89,7 +98,7 @@ def _examples(
     examples = collect_examples(sample.withColumn("features", features), max_bytes)
     cells, bounds = unpacked(examples["features"], CELL)
     shape = len(examples), len(vocabulary)
-    counts = SparseRows(owners_of(bounds), cells["column"].astype(int), cells["value"].copy(), shape)
+    counts = SparseRows(owners_of(bounds), cells["column"].astype(int), cells["value"], shape)
     return counts, examples["label"].to_numpy()
 
 
@@ -170,7 +179,7 @@ class SeverityModel:
         return with_mapped(docs, column(text), self._judge, fields)
 
     def keep_harmless(self, docs: DataFrame, text: str = "text", max_grade: int = 0) -> DataFrame:
-        """The rows that :meth:`score` grades at most ``max_grade``, with their columns unchanged."""
+        """The rows that :meth:`score` grades at most ``max_grade``, with unchanged columns."""
 
         def grade(texts: pa.Array) -> pa.Array:
             return self._judge(texts).field("grade")

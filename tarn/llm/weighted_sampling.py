@@ -57,7 +57,9 @@ def samples(elements: np.ndarray, weights: np.ndarray, n_samples: int) -> np.nda
     return scrambled(drawn + every.astype(np.uint64))
 
 
-def band_keys(elements: np.ndarray, weights: np.ndarray, n_bands: int, band_size: int) -> np.ndarray:
+def band_keys(
+    elements: np.ndarray, weights: np.ndarray, n_bands: int, band_size: int
+) -> np.ndarray:
     """One key per band of samples. Two sets share a key if they agree on that whole band."""
     drawn = samples(elements, weights, n_bands * band_size)
     return drawn.reshape(n_bands, band_size).sum(axis=1).view(np.int64)

@@ -23,7 +23,8 @@ from tests.support import table_rows
 FOLDER = os.environ["TOKENIZER_DIR"]
 LIBRARY = Tokenizer.from_file(f"{FOLDER}/{byte_pairs.DEFAULT_VOCABULARY}")
 VOCABULARY = byte_pairs.Vocabulary.load()
-TRICKY = ["'s", "'LL", " ", "  ", "\n", "\r\n", "\x1c", "\x85", "\xa0", "<|endoftext|>", "<|", "aa", "1"]
+TRICKY = ["'s", "'LL", " ", "  ", "\n", "\r\n", "\x1c", "\x85", "\xa0", "aa", "1"]
+TRICKY += ["<|endoftext|>", "<|"]
 
 
 def library_ids(text):
@@ -68,6 +69,7 @@ def test_odd_long_and_repeated_rows_with_clashing_columns(spark):
     assert [row.ids for row in rows] == [library_ids(text) for text in texts]
     assert [row.decoded for row in rows] == [text or "" for text in texts]
     assert all(row.n_tokens == len(row.ids) for row in rows)
+    assert in_order(byte_pairs.round_trip(docs, VOCABULARY)) == rows
 
 
 def test_any_ids_decode_alike(spark):
@@ -93,5 +95,6 @@ def test_digests_of_the_sample(spark, sample_tables):
     for row in table_rows(sample_tables, "documents"):
         ids = library_ids(row["text"])
         contents = struct.pack(f"<{len(ids)}I", *ids), row["text"].encode()
-        expected.append((row["doc_id"], len(ids), *(hashlib.sha256(c).hexdigest() for c in contents)))
+        digests = (hashlib.sha256(content).hexdigest() for content in contents)
+        expected.append((row["doc_id"], len(ids), *digests))
     assert in_order(token_round_trip(spark, sample_tables)) == sorted(expected)

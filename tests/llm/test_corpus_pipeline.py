@@ -12,7 +12,7 @@ from tarn.sources.scratch import stage
 from tests.llm.corpora import label_frame, prose, words
 
 DOCUMENTS = "doc_id LONG, text STRING, lang STRING, source STRING, kind STRING"
-CLASHING = dict.fromkeys(["score", "grade", "id", "size", "ids", "label", "toxic"], "mine")
+CLASHING = ["score", "grade", "id", "size", "ids", "label", "toxic"]
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +33,7 @@ def folder(spark, tmp_path_factory):
     ]
     rows += [rows[30], (None, prose(rng, 100), None, None, "clean")]
     path = tmp_path_factory.mktemp("corpus")
-    docs = small_frame(spark, rows, DOCUMENTS).withColumns({k: F.lit(v) for k, v in CLASHING.items()})
+    docs = small_frame(spark, rows, DOCUMENTS).withColumns(dict.fromkeys(CLASHING, F.lit("mine")))
     docs.write.parquet(f"{path}/documents.parquet")
     quality = label_frame(spark, [int(kind != "junk") for _, kind in texts], "quality")
     toxic = label_frame(spark, [int(kind == "toxic") for _, kind in texts], "toxic")
@@ -64,7 +64,8 @@ def test_all_but_the_last_stage_keep_rows_as_they_were(results):
 
 
 def test_the_mix_follows_the_weights(results):
-    before, after = (Counter(row.source for row in results[name]) for name in ("near_dedup", "mixing"))
+    before = Counter(row.source for row in results["near_dedup"])
+    after = Counter(row.source for row in results["mixing"])
     assert after["a"] < before["a"] and after[None] > before[None]
     assert max(Counter(results["mixing"]).values()) <= 3
 

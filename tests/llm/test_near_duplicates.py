@@ -39,7 +39,9 @@ def brute_force(texts):
         bags[key] = Counter(tuple(tokens[start : start + 5]) for start in starts)
     spread = Counter(shingle for bag in bags.values() for shingle in bag)
     idf = {s: math.sqrt(1 + math.log((1 + len(bags)) / (1 + n))) for s, n in spread.items()}
-    weights = {k: {s: (1 + math.log(n)) * idf[s] for s, n in bag.items()} for k, bag in bags.items()}
+    weights = {
+        key: {s: (1 + math.log(n)) * idf[s] for s, n in bag.items()} for key, bag in bags.items()
+    }
     totals = {key: sum(own.values()) for key, own in weights.items()}
 
     links = [(key, firsts[text or ""]) for key, text in texts.items()]
@@ -89,7 +91,8 @@ def test_classes_with_hot_groups_chains_and_odd_texts(spark, monkeypatch):
     texts += [" ".join(long), " ".join(edited(rng, long, 99)), " ".join(long[:25_000])]
     rng.shuffle(texts)
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
-        expected = assert_classes(duplicate_classes(text_frame(spark, texts)), dict(enumerate(texts)))
+        found = duplicate_classes(text_frame(spark, texts))
+    expected = assert_classes(found, dict(enumerate(texts)))
     assert sorted(Counter(expected.values()).values())[-2] > 40
 
 

@@ -20,7 +20,7 @@ PASSAGE_WORDS = 16
 
 
 def bags(seed, count):
-    """Texts of eight passages. Every second has one deliberately corrupted, whose place is given."""
+    """Texts of eight passages. Every second has one deliberately corrupted, at the given place."""
     rng = random.Random(seed)
     for number in range(count):
         passages = [prose(rng, PASSAGE_WORDS) for _ in range(8)]

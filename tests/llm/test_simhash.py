@@ -31,7 +31,7 @@ def fingerprint(text):
         for token in term:
             hashed = xxhash.xxh64_intdigest(token, hashed)
         weight = min(sum(map(len, term)), simhash.MAX_TERM_WEIGHT)
-        votes = [vote + (weight if hashed >> bit & 1 else -weight) for bit, vote in enumerate(votes)]
+        votes = [votes[bit] + (weight if hashed >> bit & 1 else -weight) for bit in range(64)]
     return signed(sum(1 << bit for bit, vote in enumerate(votes) if vote > 0))
 
 
@@ -56,7 +56,8 @@ def test_a_small_edit_moves_few_bits(spark):
     rng = random.Random(10)
     original = words(rng, 2_000)
     texts = [" ".join(original), " ".join([*original[:-3], "edit"]), prose(rng, 2_000)]
-    own, edited, other = (r.fingerprint for r in in_order(simhash.fingerprints(text_frame(spark, texts))))
+    prints = simhash.fingerprints(text_frame(spark, texts))
+    own, edited, other = (row.fingerprint for row in in_order(prints))
     assert hamming(own, edited) <= 3 and hamming(own, other) > 16
 
 

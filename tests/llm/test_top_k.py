@@ -38,13 +38,15 @@ def brute_force(rows, k):
 def test_sliced_sums_and_top_rows(seed):
     rng = np.random.default_rng(seed)
     n_rows, width, reach, k = rng.integers(1, [300, 12, 40, 30])
-    values, weights = rng.integers(0, reach, (width, n_rows)), rng.integers(-reach, reach, (5, width))
+    values = rng.integers(0, reach, (width, n_rows))
+    weights = rng.integers(-reach, reach, (5, width))
     eligible = rng.random((5, n_rows)) < 0.9
     sums, shifts = bit_slices.weighted_sums(bit_slices.sliced(values), weights)
     queries, rows = bit_slices.top_rows(sums, bit_slices.to_bitmap(eligible), k)
 
     scores = weights @ values
-    assert (bit_slices.values_at(sums, queries, rows) + shifts[queries] == scores[queries, rows]).all()
+    read_back = bit_slices.values_at(sums, queries, rows) + shifts[queries]
+    assert (read_back == scores[queries, rows]).all()
     for query in range(5):
         ranked = [row for row in np.argsort(-scores[query], kind="stable") if eligible[query, row]]
         assert rows[queries == query].tolist() == sorted(ranked[:k])

@@ -77,7 +77,8 @@ def test_flags_are_graded_by_their_abusive_words_in_any_inflection(spark):
     rng = random.Random(27)
 
     def text(n_insults):
-        return " ".join([prose(rng, 30), *(f"gruz{rng.randrange(10**6)}" for _ in range(n_insults))])
+        insults = (f"gruz{rng.randrange(10**6)}" for _ in range(n_insults))
+        return " ".join([prose(rng, 30), *insults])
 
     counts = [rng.choice([0, rng.randint(1, 14)]) for _ in range(600)]
     labels = label_frame(spark, [min(count, 1) for count in counts], "toxic")
