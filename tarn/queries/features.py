@@ -80,15 +80,14 @@ def _stored_terms(spark: SparkSession, folder: str) -> DataFrame:
 def word_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """A saved 250-dimensional vector for every term that occurs at least five times."""
     target = Lake.temporary(spark).curated("models/word_vectors")
-    return WordVectors.learn(_stored_terms(spark, folder), target).table.drop("trained")
+    return WordVectors.learn(_stored_terms(spark, folder), target).table
 
 
 def scaled_review_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Each review as the mean of its word vectors, scaled to [0, 1] in every dimension."""
     reviews, lake = _stored_terms(spark, folder), Lake.temporary(spark)
     vectors = WordVectors.learn(reviews, lake.curated("models/word_vectors"))
-    counted = vectors.with_known_counts(reviews, REVIEW_KEY)
-    scaled = with_scaled_vectors(counted, REVIEW_KEY, vectors, lake.curated("models/vector_ranges"))
+    scaled = with_scaled_vectors(reviews, vectors, lake.curated("models/vector_ranges"))
     return scaled.select(
         "record_id",
         F.size("terms").alias("n_terms"),

@@ -9,13 +9,13 @@ import pytest
 from pyspark.ml.feature import IDFModel, MinMaxScalerModel
 from pyspark.sql import functions as F
 
-from tarn.ml import word_vectors
+from tarn.ml import skip_gram, word_vectors
 from tarn.ml.examples import with_split
 from tarn.ml.recipe import Recipe
 from tarn.ml.word_vectors import WordVectors, with_scaled_vectors
 from tarn.plans.features import feature_path, read_features, write_feature_tables
 from tarn.queries import features, ingest_sql
-from tarn.session import small_frame
+from tarn.session import SHUFFLE_WIDTH, session_settings, small_frame
 from tests import brute_force
 from tests.brute_force import bucket_of
 from tests.support import assert_same_rows, run_sql
@@ -155,11 +155,36 @@ def test_word_vectors_of_awkward_texts(spark, awkward_tables):
 
 
 @pytest.mark.parametrize(
-    ("n_occurrences", "n_tasks"),
-    [(5, 1), (10**6, 8), (10**8, 50), (10**10, 4_000), (10**13, 10**5)],
+    ("n_occurrences", "n_rounds", "widest"),
+    [(0, 1, 1), (5, 1, 1), (10**6, 3, 10), (10**8, 10, 344)],
 )
-def test_only_a_large_corpus_is_trained_by_a_whole_cluster(n_occurrences, n_tasks):
-    assert word_vectors.training_tasks(n_occurrences, cores=4_000) == n_tasks
+def test_only_a_large_corpus_is_trained_by_a_whole_cluster(n_occurrences, n_rounds, widest):
+    plan = list(word_vectors.rounds(n_occurrences))
+    assert (len(plan), max(this.n_blocks for this in plan)) == (n_rounds, widest)
+
+
+def test_blocks_stay_bounded_on_a_huge_corpus():
+    plan = list(word_vectors.rounds(10**13))
+    for this, end in zip(plan, [*(later.start for later in plan[1:]), 1]):
+        assert this.n_blocks <= word_vectors.MAX_BLOCKS_PER_ROUND
+        block = (end - this.start) * 10**13 / this.n_blocks
+        assert round(block) <= word_vectors.MAX_BLOCK_OCCURRENCES
+
+
+def test_one_seed_gives_the_same_vectors_on_any_layout(spark, sentences, lake, monkeypatch):
+    monkeypatch.setattr(word_vectors, "FIRST_ROUND_OCCURRENCES", 8)
+
+    def learned(width, seed):
+        with session_settings(spark, {SHUFFLE_WIDTH: str(width)}):
+            rows = sentences.repartition(width)
+            return sorted(WordVectors.learn(rows, lake.curated("v"), seed=seed).table.collect())
+
+    assert learned(1, seed=1) == learned(3, seed=1) != learned(1, seed=2)
+
+
+def test_a_text_of_one_repeated_term_keeps_its_vectors_small():
+    start, terms = skip_gram.initial_vectors(1, 250)[None], np.zeros(100_000, int)
+    assert np.linalg.norm(skip_gram.train(start, terms, terms, rate=0.05, seed=1)) < 10
 
 
 def test_scaled_review_vectors(spark, awkward_tables):
@@ -175,23 +200,23 @@ def test_scaled_review_vectors(spark, awkward_tables):
     assert np.allclose(matrix.max(axis=0), 1, rtol=1e-12)
 
 
-@pytest.mark.parametrize(("limit", "n_trained"), [(100, 5), (2, 2), (0, 0)])
-def test_document_vectors_are_scaled_means_however_many_terms_are_trained(
-    spark, sentences, lake, monkeypatch, limit, n_trained
+@pytest.mark.parametrize("block", [1_000, 12])
+def test_document_vectors_are_scaled_means_in_blocks_of_any_size(
+    spark, sentences, lake, monkeypatch, block
 ):
-    monkeypatch.setattr(word_vectors, "MAX_TRAINED_TERMS", limit)
+    monkeypatch.setattr(word_vectors, "FIRST_ROUND_OCCURRENCES", block)
+    monkeypatch.setattr(word_vectors, "DOCUMENTS_PER_BLOCK", block)
     WordVectors.learn(sentences, lake.curated("vectors"))
     vectors = WordVectors.load(spark, lake.curated("vectors"))
     table = {row.term: np.array(row.embedding) for row in vectors.table.collect()}
     assert set(table) == {"good", "film", "plot", "rare", "bad"}
     assert all(vector.any() for vector in table.values())
-    assert vectors.table.where("trained").count() == n_trained
 
     zero = np.zeros(250)
     raw = np.array(
         [sum((table.get(t, zero) for t in terms), zero) / max(len(terms), 1) for terms in SENTENCES]
     )
-    scaled = with_scaled_vectors(sentences, ["id"], vectors, lake.curated("ranges"))
+    scaled = with_scaled_vectors(sentences, vectors, lake.curated("ranges"))
     result = np.array([row.features.toArray() for row in scaled.orderBy("id").collect()])
     assert np.allclose(result, (raw - raw.min(axis=0)) / np.ptp(raw, axis=0))
     assert (result[2] == result[-3]).all()
@@ -201,5 +226,5 @@ def test_document_vectors_are_scaled_means_however_many_terms_are_trained(
 def test_without_frequent_terms_there_are_no_vectors(sentences, lake):
     vectors = WordVectors.learn(sentences, lake.curated("vectors"), min_count=1_000)
     assert vectors.table.count() == 0
-    scaled = with_scaled_vectors(sentences, ["id"], vectors, lake.curated("ranges")).collect()
+    scaled = with_scaled_vectors(sentences, vectors, lake.curated("ranges")).collect()
     assert {tuple(row.features.toArray()) for row in scaled} == {(0.5,) * 250}
