@@ -27,6 +27,12 @@ def is_well_formed(text: Column, width: int | None = None, strict: bool = False)
     return text.rlike(rf"\A(?:{field})(?:,(?:{field})){further}+\z")
 
 
+def count_fields(text: Column) -> Column:
+    """The fields of a line, well-formed or not. A quote that is never closed runs to its end."""
+    unquoted = F.regexp_replace(text, rf"(?<![^,]){_QUOTED}?", "")
+    return F.regexp_count(unquoted, F.lit(",")) + 1
+
+
 def split_fields(text: Column) -> Column:
     """The unquoted, untrimmed fields of a well-formed record."""
     fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)

@@ -7,16 +7,23 @@ A file's lowest-numbered line is its header. The readers return every record, ac
 from collections.abc import Sequence
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarn.functions.csv_text import has_odd_quotes, is_header, is_well_formed, split_fields
+from tarn.functions.csv_text import (
+    count_fields,
+    has_odd_quotes,
+    is_header,
+    is_well_formed,
+    split_fields,
+)
 from tarn.functions.lines import joined_lines, of_first_line
 from tarn.functions.reviews import SENTIMENTS
-from tarn.operators.lookup import join_lookup
+from tarn.operators.lookup import ROOM_FOR_TEXT, join_lookup
 from tarn.operators.ordered import with_earlier
 from tarn.sources.schemas import REVIEW_CSV_COLUMNS, REVIEW_CSV_OPTIONS, REVIEW_CSV_SCHEMA
 from tarn.sources.scratch import stage
+from tarn.sources.text_files import number_lines, scan_lines
 
 BAD_HEADER = "bad_header"
 BAD_QUOTING = "bad_quoting"
@@ -35,38 +42,58 @@ class CsvMode(Enum):
     TOLERANT = "tolerant"
 
 
-def _with_file_facts(lines: DataFrame, columns: Sequence[str], *more_facts: Column) -> DataFrame:
+def _with_file_facts(lines: DataFrame, fits_header: Column, *more_facts: Column) -> DataFrame:
     """Add to each line where its file's header is and whether that header fits."""
     facts = lines.groupBy("file_id").agg(
         F.count("*").alias("file_lines"),
         F.min("line_no").alias("header_no"),
-        of_first_line(is_header(F.col("line_text"), columns)).alias("header_ok"),
+        of_first_line(fits_header).alias("header_ok"),
         *more_facts,
     )
-    return join_lookup(lines, stage(facts, "csv-files"), "file_id", weight="file_lines")
+    stored = stage(facts, "csv-files")
+    return join_lookup(lines, stored, "file_id", weight="file_lines", room=ROOM_FOR_TEXT)
 
 
-def single_line_records(lines: DataFrame, columns: Sequence[str] = REVIEW_CSV_COLUMNS) -> DataFrame:
-    """Read each non-empty line as one record, so that a bad line never harms another."""
+def _judged_once(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Store lines in one folder per ``fault``, so that the sound and the faulty are read apart."""
     text = F.col("line_text")
-    reason = (
-        F.when(~F.col("header_ok"), BAD_HEADER)
-        .when(is_well_formed(text, len(columns)), None)
+    fault = (
+        F.when(is_well_formed(text, len(columns)), None)
         .when(is_well_formed(text), WRONG_FIELD_COUNT)
         .otherwise(BAD_QUOTING)
     )
-    is_record = (F.col("line_no") > F.col("header_no")) & (text != "")
-    return (
-        _with_file_facts(lines, columns)
-        .where(is_record | ~F.col("header_ok"))
-        .select(
+    judged = lines.withColumns({"is_header": is_header(text, columns), "fault": fault})
+    return stage(judged, "csv-lines", ["fault"])
+
+
+def read_csv_lines(
+    spark: SparkSession, folder: str, columns: Sequence[str] = REVIEW_CSV_COLUMNS
+) -> DataFrame:
+    """The numbered lines of the files below ``folder``, judged in the one pass that reads them."""
+    judged = _judged_once(scan_lines(spark, folder), columns)
+    return number_lines(judged, header_ok="is_header").withColumn("header_no", F.lit(1))
+
+
+def single_line_records(lines: DataFrame, columns: Sequence[str] = REVIEW_CSV_COLUMNS) -> DataFrame:
+    """Read each non-empty line as one record, so that a bad line never harms another.
+
+    Lines that :func:`read_csv_lines` has judged are not judged again.
+    """
+    if "fault" not in lines.columns:
+        lines = _with_file_facts(_judged_once(lines, columns), F.col("is_header"))
+    text, fault, header_ok = F.col("line_text"), F.col("fault"), F.col("header_ok")
+
+    def records(chosen: Column, reason: Column) -> DataFrame:
+        return lines.where(chosen).select(
             "file_id",
             "line_no",
             F.lit(1).alias("n_lines"),
             text.alias("raw_text"),
             reason.alias("reason"),
         )
-    )
+
+    is_record = header_ok & (F.col("line_no") > F.col("header_no")) & (text != "")
+    return records(is_record, fault).union(records(~header_ok, F.lit(BAD_HEADER)))
 
 
 def _with_record_starts(lines: DataFrame) -> DataFrame:
@@ -115,7 +142,7 @@ def multi_line_records(lines: DataFrame, columns: Sequence[str] = REVIEW_CSV_COL
         .when(start_no > F.col("first_error"), AFTER_BAD_QUOTING)
     )
     scanned = stage(_with_record_starts(lines), "csv-lines")
-    judged = _with_file_facts(scanned, columns, first_error.alias("first_error"))
+    judged = _with_file_facts(scanned, is_header(text, columns), first_error.alias("first_error"))
     judged = judged.withColumn("reason", reason)
 
     is_sound = F.col("reason").isNull()
@@ -149,7 +176,7 @@ def accepted_fields(records: DataFrame, columns: Sequence[str] = REVIEW_CSV_COLU
 def _is_repairable() -> Column:
     """Whether Spark's own reader takes the line: it isn't blank or too wide and its header fits."""
     text, reason = F.col("raw_text"), F.col("reason")
-    is_narrow = F.regexp_count(text, F.lit(",")) < MAX_REPAIRED_FIELDS
+    is_narrow = count_fields(text) <= MAX_REPAIRED_FIELDS
     return reason.isNull() | ((reason != BAD_HEADER) & text.rlike(r"[^\x00- ]") & is_narrow)
 
 

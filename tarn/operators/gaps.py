@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A hole is filled in pieces, so that one stray date never builds a huge array.
+from tarn.session import SHUFFLE_WIDTH
+
+# A hole is filled in pieces and by many tasks, because one stray date can make it decades long.
 PIECE_STEPS = 4_096
 
 
@@ -24,6 +26,7 @@ def fill_gaps(
     return (
         series.withColumn("_n_empty", n_empty)
         .withColumn("_piece", F.explode(F.sequence(F.lit(0), "_n_empty", F.lit(PIECE_STEPS))))
+        .repartition(int(series.sparkSession.conf.get(SHUFFLE_WIDTH)), *keys, "_piece")
         .withColumn("steps_since", F.explode(F.sequence("_piece", piece_end)))
         .drop("_n_empty", "_piece")
     )

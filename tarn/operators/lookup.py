@@ -7,12 +7,14 @@ BROADCAST_BYTES = 64 << 20
 # Allowance for a lookup row's fixed-width values and its slot in the hash table.
 ROW_BYTES = 128
 HOT_KEY_BYTES = 1_024
+# Sparing whole texts a shuffle is worth a broadcast of so many times the usual size.
+ROOM_FOR_TEXT = 8
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str, weight: str, how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, key: str, weight: str, how: str = "inner", room: int = 1
 ) -> DataFrame:
-    """Inner or left join that never broadcasts more than ``BROADCAST_BYTES``.
+    """Inner or left join that never broadcasts more than ``room`` times ``BROADCAST_BYTES``.
 
     ``lookup`` is a stored table whose other columns have fixed widths; ``weight`` tells roughly
     how many of ``rows`` each key has. A lookup that fits is broadcast whole. Of a larger one only
@@ -21,7 +23,7 @@ def join_lookup(
     """
     key_bytes = F.octet_length(F.col(key).cast("string"))
     n_bytes, total_weight = lookup.agg(F.sum(key_bytes + ROW_BYTES), F.sum(weight)).first()
-    if (n_bytes or 0) <= BROADCAST_BYTES:
+    if (n_bytes or 0) <= room * BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), key, how)
 
     max_hot_keys = BROADCAST_BYTES / (HOT_KEY_BYTES + ROW_BYTES)

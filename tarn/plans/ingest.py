@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarn.operators.csv_records import CsvMode, review_records
+from tarn.operators.csv_records import CsvMode, read_csv_lines, review_records
 from tarn.session import concurrently
 from tarn.sources.run_log import RunLog
 from tarn.sources.sinks import write_table
-from tarn.sources.text_files import read_lines
 
 RECORD_KEY = ("file_id", "line_no")
 
@@ -34,4 +33,4 @@ def land_csv_folder(
     mode: CsvMode = CsvMode.SINGLE_LINE,
 ) -> DataFrame:
     """:func:`land_csv_lines` for all files below the folder ``source``."""
-    return land_csv_lines(read_lines(spark, source), target, quarantine, log, mode)
+    return land_csv_lines(read_csv_lines(spark, source), target, quarantine, log, mode)

@@ -6,7 +6,7 @@ the application ends.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,19 +62,19 @@ class ScratchFolder:
                 system.delete(location, True)
 
 
-def _store(rows: DataFrame, folder: ScratchFolder) -> DataFrame:
+def _store(rows: DataFrame, folder: ScratchFolder, partition_by: Sequence[str] = ()) -> DataFrame:
     path = f"{folder.path}/rows"
-    stored = write_table(rows, path)
+    stored = write_table(rows, path, partition_by)
     is_tiny = files.size_in_bytes(rows.sparkSession, path) < TINY_TABLE_BYTES
     return stored.coalesce(1) if is_tiny else stored
 
 
-def stage(rows: DataFrame, purpose: str) -> DataFrame:
+def stage(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a Parquet table and return a reader of that table.
 
     A table that turns out tiny is read as one partition, which spares later steps their shuffles.
     """
-    return _store(rows, ScratchFolder(rows.sparkSession, purpose))
+    return _store(rows, ScratchFolder(rows.sparkSession, purpose), partition_by)
 
 
 def _store_and_release(rows: DataFrame, folder: ScratchFolder) -> DataFrame:
@@ -100,4 +100,8 @@ def settled(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like :func:`stage`, for rows whose partitions and order must be kept as they are."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    written = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    system, location = files.locate(rows.sparkSession, written)
+    system.deleteOnExit(location)
+    return stored

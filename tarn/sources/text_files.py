@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tarn.operators.lookup import ROOM_FOR_TEXT, join_lookup
 from tarn.sources import files
 from tarn.sources.schemas import REVIEW_CSV_OPTIONS, REVIEW_CSV_SCHEMA
 from tarn.sources.scratch import stage
@@ -18,39 +19,59 @@ def read_review_csv(spark: SparkSession, path: str, multiline: bool = False) ->
     return reader.csv(path, header=True, enforceSchema=False, multiLine=multiline)
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every file below ``folder`` as (file_id, line_no, line_text).
+def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of every file below ``folder``, as :func:`number_lines` needs them stored.
 
     ``file_id`` is the file's URL-encoded path within the folder, so it outlasts a move of the lake.
-    ``line_no`` counts from 1.
-
-    A large file is read in many splits at once. Row ids rise by one within a split, so a line's
-    number follows from its id and from the line counts of the file's earlier splits; no file is
-    ever sorted. The lines are stored first, because a second scan would split the files
-    differently, and so give other ids, if executors had come or gone in between.
+    A second scan would split the files differently, and so give other row ids, if executors had
+    come or gone in between.
     """
     folder_url = rf"\A[^:]+:(?://[^/]*)?+(?:/[^/]+){{{files.depth(spark, folder)}}}/"
     scanned = spark.read.option("recursiveFileLookup", True).text(folder)
-    lines = stage(
-        scanned.select(
-            F.regexp_replace("_metadata.file_path", folder_url, "").alias("file_id"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("row_id"),
-            F.col("value").alias("line_text"),
-        ),
-        "text-lines",
+    return scanned.select(
+        F.regexp_replace("_metadata.file_path", folder_url, "").alias("file_id"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("row_id"),
+        F.col("value").alias("line_text"),
     )
-    lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_id").orderBy("split_start"))
+
+
+def number_lines(stored: DataFrame, **of_first_line: str) -> DataFrame:
+    """Give stored lines their ``line_no`` from 1, and some flags of their file's first line.
+
+    A large file is read in many splits at once. Row ids rise by one within a split, so a line's
+    number follows from its id and from the line counts of the file's earlier splits. Those make a
+    lookup of a few numbers per split, and no text is sorted or shuffled.
+    """
+    lines = stored.withColumn("split", F.xxhash64("file_id", "split_start"))
+    so_far = Window.partitionBy("file_id").orderBy("split_start")
     splits = (
-        lines.groupBy("file_id", "split_start")
-        .agg(F.count("*").alias("n_lines"), F.max("row_id").alias("last_id"))
-        .select("file_id", "split_start", (lines_so_far - F.col("last_id")).alias("shift"))
+        lines.groupBy("file_id", "split_start", "split")
+        .agg(
+            F.count("*").alias("split_lines"),
+            F.max("row_id").alias("last_id"),
+            *(F.min_by(flag, "row_id").alias(name) for name, flag in of_first_line.items()),
+        )
+        .select(
+            "split",
+            "split_lines",
+            (F.sum("split_lines").over(so_far) - F.col("last_id")).alias("shift"),
+            *(F.first(name).over(so_far).alias(name) for name in of_first_line),
+        )
     )
-    return lines.join(stage(splits, "text-splits"), ["file_id", "split_start"]).select(
-        "file_id", (F.col("row_id") + F.col("shift")).alias("line_no"), "line_text"
+    return (
+        join_lookup(lines, stage(splits, "text-splits"), "split", "split_lines", room=ROOM_FOR_TEXT)
+        .withColumn("line_no", F.col("row_id") + F.col("shift"))
+        .drop("split", "split_start", "split_lines", "row_id", "shift")
     )
 
 
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of every file below ``folder`` as (file_id, line_no, line_text)."""
+    numbered = number_lines(stage(scan_lines(spark, folder), "text-lines"))
+    return numbered.select("file_id", "line_no", "line_text")
+
+
 def write_lines(lines: DataFrame, folder: str) -> None:
     """Write (file_name, out_line_no, line_text) as UTF-8 text, replacing files of the same name.
 

@@ -1,22 +1,24 @@
 """CSV readers and crawls. The damaged lines and messages here are made up for the tests."""
 
 import gzip
+import re
 import time
 from collections import Counter, defaultdict
 
 import pytest
 
-from tarn.operators.csv_records import MAX_REPAIRED_FIELDS, CsvMode
+from tarn.operators.csv_records import MAX_REPAIRED_FIELDS, CsvMode, read_csv_lines, review_records
 from tarn.operators.discovery import feed_schemas
 from tarn.plans.crawls import crawl_feeds
 from tarn.plans.ingest import land_csv_folder, land_csv_lines
 from tarn.queries import ingest
 from tarn.session import session_settings
+from tarn.sources import scratch
 from tarn.sources.keyed_table import KeyedTable
 from tarn.sources.tables import read_table
 from tarn.sources.text_files import read_lines, read_review_csv
 from tests import brute_force
-from tests.support import assert_same_rows, logged_messages, raw_frame, table_rows
+from tests.support import assert_same_rows, logged_messages, physical_plan, raw_frame, table_rows
 
 
 def test_multi_line_reader_matches_a_character_level_parser(spark, tables):
@@ -87,6 +89,25 @@ def test_a_line_too_wide_to_repair_is_quarantined(spark, lake, log):
     assert_same_rows(spark.read.parquet(lake.quarantine("t")).select("line_no"), [(2,)])
 
 
+def test_quoted_commas_do_not_make_a_line_too_wide(spark, lake, log):
+    review = "a," * (2 * MAX_REPAIRED_FIELDS)
+    texts = ["review,sentiment", f'"{review}",positive,extra', f'"{review}']
+    rows = [{"file_id": 1, "line_no": at, "line_text": text} for at, text in enumerate(texts)]
+    lines = raw_frame(spark, "review_lines", rows)
+    landed = land_csv_lines(lines, lake.processed("t"), lake.quarantine("t"), log, CsvMode.TOLERANT)
+    assert_same_rows(landed.select("review", "sentiment"), [(review, "positive"), (review, None)])
+
+
+def test_files_are_judged_once_and_their_text_is_never_shuffled(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "TINY_TABLE_BYTES", 0)
+    for number in range(3):
+        (tmp_path / f"{number}.csv").write_text("review,sentiment\n" + "fine,positive\nbad\n" * 99)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for output in review_records(read_csv_lines(spark, str(tmp_path)), CsvMode.SINGLE_LINE):
+            assert not re.search(r"\bExchange|RLIKE|FileScan text", physical_plan(output))
+            assert output.count() == 3 * 99
+
+
 def test_the_direct_reader_checks_the_header_and_can_span_lines(spark, tmp_path):
     (tmp_path / "a.csv").write_text('review,sentiment\n"two\n""lines""",positive\n')
     records = read_review_csv(spark, str(tmp_path), multiline=True)

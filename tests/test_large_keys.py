@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tarn.operators import gaps, labels, lookup, ordered
+from tarn.operators import csv_records, gaps, labels, lookup, ordered, salting
 from tarn.queries import ingest, ingest_sql, layers, layers_sql, text, text_sql
 from tarn.session import session_settings, small_frame
 from tarn.sources import scratch
@@ -53,6 +53,19 @@ def test_row_numbers_run_on_across_sort_tasks(spark, numbered, day):
     assert_same_rows(result, numbered.withColumn("number", plain))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_equals_a_plain_one(spark, numbered, how):
+    table = small_frame(spark, [("hot", 1), ("hot", 2), ("absent", 3)], "key STRING, extra INT")
+    salted = salting.salted_join(numbered, table, ["key"], "place", how)
+    assert_same_rows(salted, numbered.join(table, "key", how))
+
+
+def test_salted_group_totals_equal_a_plain_window(numbered):
+    totals = salting.with_group_totals(numbered, ["key"], "place", total=(F.sum, F.col("value")))
+    plain = F.sum("value").over(Window.partitionBy("key"))
+    assert_same_rows(totals, numbered.dropna(subset="key").withColumn("total", plain))
+
+
 def test_gaps_are_filled_across_pieces(spark, monkeypatch):
     monkeypatch.setattr(gaps, "PIECE_STEPS", 3)
     series = small_frame(spark, [("a", 0), ("a", 1), ("a", 8), ("b", 11)], "key STRING, step INT")
@@ -86,6 +99,7 @@ def test_results_hold_beyond_the_broadcast_limit(
     spark, awkward_tables, monkeypatch, query, sql, budget
 ):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", budget)
+    monkeypatch.setattr(csv_records, "ROOM_FOR_TEXT", 1)
     monkeypatch.setattr(labels, "MAX_CLASSES_PER_TASK", 2)
     monkeypatch.setattr(scratch, "TINY_TABLE_BYTES", 0)
     assert_matches_sql(query(spark, awkward_tables), awkward_tables, sql)

@@ -116,6 +116,13 @@ def test_scratch_space_follows_the_session_setting(spark, tmp_path):
     assert staged.count() == 3 and data_files(tmp_path)
 
 
+def test_a_checkpoint_ends_with_the_application(spark):
+    stored = scratch.checkpoint(spark.range(3))
+    written = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    system, location = files.locate(spark, written)
+    assert system.cancelDeleteOnExit(location) and system.deleteOnExit(location)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
