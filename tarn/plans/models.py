@@ -1,8 +1,10 @@
 """Training sentiment models and publishing them with their predictions and results."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial, reduce
 from itertools import chain
+from threading import BoundedSemaphore
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
@@ -15,19 +17,19 @@ from tarn.ml.evaluation import overall_scores
 from tarn.ml.examples import TEST, TRAIN, cached_examples, side_of
 from tarn.ml.recipe import STANDARD_RECIPE, Recipe
 from tarn.ml.text_model import fit_text_model, score_text
-from tarn.ml.training import TUNED_LOGISTIC, Classifier, Tuned, predict, tune
-from tarn.operators.csv_records import CsvMode
+from tarn.ml.training import PARALLEL_FITS, TUNED_LOGISTIC, Classifier, Tuned, predict, tune
+from tarn.operators.csv_records import CsvMode, read_csv_lines
 from tarn.plans.features import csv_to_features, write_feature_tables
 from tarn.plans.ingest import RECORD_KEY
 from tarn.session import concurrently, small_frame
 from tarn.sources.lake import Lake
 from tarn.sources.run_log import RunLog
 from tarn.sources.sinks import save_model, write_table
-from tarn.sources.text_files import read_lines
 
 REVIEW_KEY = ("record_id",)
 # Where the curated layer keeps the model for raw text.
 TEXT_MODEL = "models/text_model"
+RESULT_TABLES = ("model_results", "test_predictions")
 
 _MODEL_KEY = ["feature_set", "classifier"]
 _MODEL_FACTS = "feature_set STRING, classifier STRING, n_rows BIGINT, max_iter INT"
@@ -49,6 +51,7 @@ def _train_each(
     feature_set: str,
     key: Sequence[str],
     target: str,
+    log: RunLog,
 ) -> list[_Trained]:
     """Fit and save the classifiers side by side. Only the training rows are cached for that."""
     spark = table.sparkSession
@@ -58,6 +61,8 @@ def _train_each(
         fitted = concurrently(spark, (partial(tune, each, examples) for each in classifiers))
 
     def publish(classifier: Classifier, tuned: Tuned) -> _Trained:
+        if len(classifier.grid) > 1 and not tuned.trials:
+            log.note(f"A fold is empty, so {classifier.name} on {feature_set} was not tuned")
         save_model(spark, tuned.model, model_path(target, classifier, feature_set))
         tested = predict(tuned.model, labelled.where(side_of(key) == TEST)).select(
             F.lit(feature_set).alias("feature_set"),
@@ -79,6 +84,7 @@ def train_and_publish(
     target: str,
     log: RunLog,
     classifiers: Sequence[Classifier] = (TUNED_LOGISTIC,),
+    parallel_fits: int = PARALLEL_FITS,
 ) -> DataFrame:
     """Fit every classifier on the training side of every feature table and test it on the rest.
 
@@ -86,9 +92,11 @@ def train_and_publish(
     earlier ones, and returns the results. The split goes by ``key``, so it is the same for all.
     """
     spark = next(iter(feature_tables.values())).sparkSession
+    turn = BoundedSemaphore(parallel_fits)
+    classifiers = [replace(classifier, turn=turn) for classifier in classifiers]
 
     def train(feature_set: str) -> list[_Trained]:
-        return _train_each(classifiers, feature_tables[feature_set], feature_set, key, target)
+        return _train_each(classifiers, feature_tables[feature_set], feature_set, key, target, log)
 
     log.stage("Fitting models")
     per_set = concurrently(spark, (partial(train, name) for name in feature_tables))
@@ -119,7 +127,9 @@ def processed_to_curated(
     log.stage("Building features")
     reviews = spark.read.parquet(source).where(is_usable())
     feature_tables = write_feature_tables(reviews, REVIEW_KEY, stop_words, target, recipe)
-    return train_and_publish(feature_tables, REVIEW_KEY, target, log, recipe.classifiers)
+    return train_and_publish(
+        feature_tables, REVIEW_KEY, target, log, recipe.classifiers, recipe.parallel_fits
+    )
 
 
 def lines_to_models(
@@ -132,7 +142,9 @@ def lines_to_models(
 ) -> DataFrame:
     """From the lines of review CSV files to stored features, models and results."""
     tables = csv_to_features(lines, stop_words, lake, log, mode, recipe)
-    return train_and_publish(tables, RECORD_KEY, lake.folder("curated"), log, recipe.classifiers)
+    return train_and_publish(
+        tables, RECORD_KEY, lake.folder("curated"), log, recipe.classifiers, recipe.parallel_fits
+    )
 
 
 def csv_to_models(
@@ -148,7 +160,7 @@ def csv_to_models(
     """
     lake = Lake(base)
     with RunLog(spark, lake.run_log, "sentiment") as log:
-        lines = read_lines(spark, lake.raw("review_csv"))
+        lines = read_csv_lines(spark, lake.raw("review_csv"))
         return lines_to_models(lines, stop_words, lake, log, mode, recipe)
 
 
