@@ -10,14 +10,14 @@ from tarn.streaming import feeds, metrics, people, reviews, views
 from tarn.streaming.alarms import LiveAlarm, SilenceAlarm
 from tarn.streaming.runs import StreamRun, finish, read_arrivals
 
-PACE = (
-    Option("--interval", help="keep running, as in '1 minute'; default: catch up and stop"),
-    Option("--files-per-batch", type=int, help="take at most this many files at a time"),
-)
+INTERVAL = Option("--interval", help="keep running, as in '1 minute'; default: catch up and stop")
+# Alarms judge by what has not arrived. They take every file that is there, and have no such limit.
+PACE = (INTERVAL, Option("--files-per-batch", type=int, help="take at most so many at a time"))
 
 
 def _arrivals(job: Job, table: str) -> DataFrame:
-    return read_arrivals(job.spark, job.lake.raw(table), table, job.arguments.files_per_batch)
+    files_per_batch = getattr(job.arguments, "files_per_batch", None)
+    return read_arrivals(job.spark, job.lake.raw(table), table, files_per_batch)
 
 
 def _run(job: Job) -> StreamRun:
@@ -44,8 +44,8 @@ def stream_score(job: Job) -> None:
 
 def stream_titles(job: Job) -> None:
     """Keep hourly sentiment counts per film in curated/live_title_counts."""
-    target = job.lake.curated("live_title_counts")
-    finish(views.start_live_view(_arrivals(job, "reviews"), target, _run(job)))
+    target, nightly = job.lake.curated("live_title_counts"), job.lake.curated("title_counts")
+    finish(views.start_live_view(_arrivals(job, "reviews"), target, _run(job), nightly))
 
 
 def stream_mask(job: Job) -> None:
@@ -78,7 +78,8 @@ def stream_alarm(job: Job) -> None:
     def start(alarm: Alarm) -> StreamingQuery:
         run = _run(job).part(alarm.name)
         outbox = job.lake.logs(f"live_alarm_outbox/{alarm.name}")
-        live = LiveAlarm(run.part("totals").checkpoint, outbox, alarm)
+        missed = job.lake.quarantine(f"missed_points/{alarm.name}")
+        live = LiveAlarm(run.part("totals").checkpoint, outbox, missed, alarm)
         return live.start(_arrivals(job, "metric_points"), run)
 
     definitions = job.definitions(job.arguments.alarms, Alarm, STANDING_ALARMS)
@@ -100,6 +101,6 @@ COMMANDS = (
     Command(stream_people, [*PACE, *MASK_OPTIONS]),
     Command(stream_feed, PACE),
     Command(stream_metrics, PACE),
-    Command(stream_alarm, [*PACE, ALARMS]),
-    Command(stream_silence, PACE),
+    Command(stream_alarm, [INTERVAL, ALARMS]),
+    Command(stream_silence, [INTERVAL]),
 )

@@ -10,7 +10,13 @@ from tarn.plans.models import TEXT_MODEL, publish_text_model
 from tarn.queries.inputs import review_texts, stop_words
 from tarn.queries.layers import PROCESSED_REVIEW
 from tarn.queries.privacy import MASKED_PERSON
-from tarn.queries.schedule import LIVE_VIEW_START, NIGHTLY_CUT_OFFS, TRAINING_CUT_OFF, landed
+from tarn.queries.schedule import (
+    LIVE_VIEW_START,
+    NIGHTLY_CUT_OFFS,
+    REPORT_TIME,
+    TRAINING_CUT_OFF,
+    landed,
+)
 from tarn.sources.keyed_table import KeyedTable
 from tarn.sources.lake import Lake
 from tarn.sources.tables import read_table
@@ -89,7 +95,8 @@ def stream_metric_windows(spark: SparkSession, folder: str) -> DataFrame:
 def stream_alarm_state(spark: SparkSession, folder: str) -> DataFrame:
     """The live failed-task alarm's outbox: once when a job starts failing, once on recovery."""
     lake, run = _new_stream(spark)
-    alarm = LiveAlarm(lake.checkpoint("alarm_state"), lake.logs("live_alarm_outbox"))
+    outbox, missed = lake.logs("live_alarm_outbox"), lake.quarantine("missed_points")
+    alarm = LiveAlarm(lake.checkpoint("alarm_state"), outbox, missed)
     points = read_table(spark, folder, "metric_points")
     replay(points, "metric_points", lambda stream: alarm.start(stream, run))
     alarm.close(spark)
@@ -101,11 +108,12 @@ def stream_alarm_state(spark: SparkSession, folder: str) -> DataFrame:
 def stream_silence_alarm(spark: SparkSession, folder: str) -> DataFrame:
     """When each origin had been silent for 24 hours, and when it resumed.
 
-    After the replay one more batch runs with nothing arriving. It judges by the present time, and
-    so also raises the alarm for origins that have fallen silent for good.
+    After the replay one more batch runs with nothing arriving. Its clock shows ``REPORT_TIME``, so
+    it also raises the alarm for the origins that have fallen silent by then.
     """
     lake, run = _new_stream(spark)
-    alarm = SilenceAlarm(lake.checkpoint("silence_state"), lake.logs("silence_outbox"))
+    state, outbox = lake.checkpoint("silence_state"), lake.logs("silence_outbox")
+    alarm = SilenceAlarm(state, outbox, clock=lambda: REPORT_TIME)
     rows = read_table(spark, folder, "reviews").select(alarm.source, alarm.arrival)
     drained = replay(rows, "reviews", lambda stream: alarm.start(stream, run))
     finish(alarm.start(drained, run))
@@ -131,11 +139,12 @@ def batch_and_stream_view(spark: SparkSession, folder: str) -> DataFrame:
     """Per-film sentiment counts from the nightly view and a live view that overlaps it."""
     lake, run = _new_stream(spark)
     rows, live = read_table(spark, folder, "reviews"), lake.curated("live_title_counts")
-    batch_view = KeyedTable(spark, lake.curated("title_counts"))
+    nightly = lake.curated("title_counts")
+    batch_view = KeyedTable(spark, nightly)
     views.store_batch_view(rows, batch_view, NIGHTLY_CUT_OFFS[-1])
     replay(
         landed(rows, since=LIVE_VIEW_START),
         "reviews",
-        lambda stream: views.start_live_view(stream, live, run),
+        lambda stream: views.start_live_view(stream, live, run, nightly),
     )
     return views.served_view(batch_view, KeyedTable(spark, live))

@@ -52,7 +52,8 @@ SILENCE_CHANGES = """
         FROM reviews
     )
     SELECT origin, landed_at AS silent_since, 'ALARM' AS new_state, due AS changed_at
-    FROM gaps WHERE resumed > due OR resumed IS NULL
+    FROM gaps
+    WHERE due < coalesce(resumed, (SELECT greatest(max(landed_at), '2024-03-04') FROM reviews))
     UNION ALL SELECT origin, landed_at, 'OK', resumed FROM gaps WHERE resumed > due
 """
 

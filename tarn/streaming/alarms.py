@@ -19,6 +19,7 @@ from tarn.operators.alarms import (
     state_changes,
 )
 from tarn.operators.freshness import silences
+from tarn.operators.metrics import counted_points
 from tarn.session import cached
 from tarn.sources.keyed_table import KeyedTable
 from tarn.sources.run_log import utc_now
@@ -26,6 +27,7 @@ from tarn.sources.sinks import append_new
 from tarn.streaming.metrics import LATENESS_SECONDS, is_late
 from tarn.streaming.runs import StreamRun, write_batch
 
+PERIOD_SETTLED = "period_settled"
 _PERIOD_KEY = (*ALARM_SERIES, "period")
 _BEFORE_ALL_PERIODS = -(2**62)
 
@@ -38,10 +40,14 @@ class LiveAlarm:
     can still fall into it. Only then are its notifications written. As periods go by one clock and
     settling by another, no watermark can do this, and the alarm keeps its own small ``state``
     table: the totals of the open periods and of each resource's last settled one.
+
+    A batch must therefore hold whole deliveries. What was sent cannot be taken back, so a punctual
+    sample that is still read after its period was settled goes to the table ``missed``.
     """
 
     state: str
     outbox: str
+    missed: str
     alarm: Alarm = FAILED_TASKS
     lateness_seconds: int = LATENESS_SECONDS
 
@@ -65,11 +71,17 @@ class LiveAlarm:
             return
         earliest_punctual = F.max("received_at") - seconds(self.lateness_seconds)
         first_open = points.agg(period_number(earliest_punctual, self.alarm.period_seconds)).first()
-        totals = period_totals(points.where(~is_late(self.lateness_seconds)), [self.alarm])
+        watched = counted_points(points).where(F.col("metric_name") == self.alarm.metric)
+        punctual = watched.where(~is_late(self.lateness_seconds))
+        was_open = state.progress().get("first_open", _BEFORE_ALL_PERIODS)
+        is_open = period_number(F.col("ts"), self.alarm.period_seconds) >= was_open
+        missed = punctual.where(~is_open).withColumn("reason", F.lit(PERIOD_SETTLED))
+        write_batch(missed, self.missed, batch_no)
+
+        totals = period_totals(punctual.where(is_open), [self.alarm])
         if state.n_loads():
             totals = (
-                totals.where(F.col("period") >= state.progress()["first_open"])
-                .unionByName(state.read())
+                totals.unionByName(state.read())
                 .groupBy(*_PERIOD_KEY)
                 .agg(F.sum("n_points").alias("n_points"), F.sum("total").alias("total"))
             )

@@ -1,15 +1,17 @@
-"""Live windows over monitoring samples that arrive in order of ``received_at``."""
+"""Live windows over monitoring samples, whose files may arrive in any order."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tarn.functions.clock import HOUR_SECONDS, epoch_seconds, period_number, period_start, seconds
+from tarn.functions.clock import HOUR_SECONDS, period_number, period_start, seconds
 from tarn.operators.metrics import DASHBOARD_SECONDS, SERIES, counted_points
 from tarn.sources.keyed_table import KeyedTable
-from tarn.streaming.runs import StreamRun
+from tarn.streaming.runs import StreamRun, add_batch_totals
 
 LATENESS_SECONDS = HOUR_SECONDS
+RECEIVED_LATE = "received_late"
+_WINDOW = (*SERIES, "window_start")
 
 
 def is_late(lateness_seconds: int) -> Column:
@@ -25,29 +27,25 @@ def start_metric_windows(
     window_seconds: int = DASHBOARD_SECONDS,
     lateness_seconds: int = LATENESS_SECONDS,
 ) -> list[StreamingQuery]:
-    """Upsert every series' windows into a keyed table as they change, and set late samples aside.
+    """Add every batch's share of each window to a keyed table, and set late samples aside.
 
-    The watermark drops the state of windows that no punctual sample can reach. It follows the
-    earlier of ``ts`` and ``received_at``, because one sender whose clock runs ahead would otherwise
-    push it past everyone's samples. Such a sender's window is stored in several ``slot`` rows,
-    which :func:`read_windows` adds up; any other window has exactly one.
+    A watermark would discard the punctual samples of a file that is read after a newer one. Shares
+    need no state at all, and :func:`read_windows` adds them up whenever they came.
     """
     late = is_late(lateness_seconds)
     start = period_start(period_number(F.col("ts"), window_seconds), window_seconds)
-    windows = (
-        counted_points(points.where(~late))
-        .withColumn("seen_at", F.timestamp_seconds(epoch_seconds(F.least("ts", "received_at"))))
-        .withWatermark("seen_at", f"{lateness_seconds} seconds")
-        .groupBy(
-            *SERIES, start.alias("window_start"), F.window("seen_at", f"{window_seconds} seconds")
+
+    def store(batch: DataFrame, batch_no: int) -> None:
+        shares = batch.groupBy(*_WINDOW).agg(
+            F.count("*").alias("n_points"), F.sum("metric_value").alias("value_sum")
         )
-        .agg(F.count("*").alias("n_points"), F.sum("metric_value").alias("value_sum"))
-        .withColumn("slot", F.unix_seconds("window.start"))
-        .drop("window")
-    )
+        add_batch_totals(shares, KeyedTable(batch.sparkSession, target), _WINDOW, batch_no)
+
+    punctual = counted_points(points.where(~late)).withColumn("window_start", start)
+    set_aside = points.where(late).withColumn("reason", F.lit(RECEIVED_LATE))
     return [
-        run.part("windows").upsert_into(windows, target, [*SERIES, "window_start", "slot"]),
-        run.part("late").append_to(points.where(late), late_target),
+        run.part("windows").for_each_batch(punctual, store),
+        run.part("late").append_to(set_aside, late_target),
     ]
 
 
@@ -55,7 +53,7 @@ def read_windows(table: KeyedTable) -> DataFrame:
     """All windows so far, the open ones included, with their number of points, sum and mean."""
     return (
         table.read()
-        .groupBy(*SERIES, "window_start")
+        .groupBy(*_WINDOW)
         .agg(F.sum("n_points").alias("n_points"), F.sum("value_sum").alias("value_sum"))
         .withColumn("value_mean", F.col("value_sum") / F.col("n_points"))
     )

@@ -26,15 +26,6 @@ def start_masking(
     return run.append_to(mask_columns(people, policy, options), target)
 
 
-def _current_persons(rows: DataFrame) -> DataFrame:
-    record = F.struct(*rows.drop("n_revisions").columns)
-    return (
-        rows.groupBy("person_id")
-        .agg(F.max_by(record, "revision").alias("row"), F.sum("n_revisions").alias("n_revisions"))
-        .select("row.*", "n_revisions")
-    )
-
-
 def start_current_persons(
     people: DataFrame,
     target: str,
@@ -42,7 +33,14 @@ def start_current_persons(
     policy: Policy = PERSONAL_DATA_POLICY,
     options: MaskOptions = STANDARD_MASKS,
 ) -> StreamingQuery:
-    """Keep a keyed table of each person's highest revision and number of distinct revisions."""
+    """Keep a keyed table of each person's highest revision and number of distinct revisions.
+
+    Both are kept in the stream's state, so a batch writes its own persons and reads no others.
+    """
     revisions = first_deliveries(mask_columns(people, policy, options), ["person_id", "revision"])
-    counted = revisions.withColumn("n_revisions", F.lit(1))
-    return run.upsert_into(counted, target, ["person_id"], _current_persons)
+    current = (
+        revisions.groupBy("person_id")
+        .agg(F.max_by(F.struct("*"), "revision").alias("row"), F.count("*").alias("n_revisions"))
+        .select("row.*", "n_revisions")
+    )
+    return run.upsert_into(current, target, ["person_id"])

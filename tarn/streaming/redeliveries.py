@@ -1,25 +1,24 @@
 """Dropping the repeats from a stream that is delivered at least once."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tarn.functions.names import unused_name
 
 
 def first_deliveries(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per key, across batches and restarts.
+    """One row per key, across batches and restarts. Rows never leave the JVM.
 
     A repeat may come at any time, so the state keeps every key, and nothing else, for good. On a
     stream ``dropDuplicates`` has no map-side step and would send all copies of a row to one task.
-    They are therefore thinned where they are read, to one per Arrow batch.
+    They are therefore first thinned to one for each task that read any.
     """
-    names = list(key)
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            places = pa.table(batch.select(names)).append_column("_at", [np.arange(len(batch))])
-            firsts = places.group_by(names, use_threads=False).aggregate([("_at", "min")])
-            yield batch.take(firsts["_at_min"].combine_chunks())
-
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(names)
+    reader = unused_name(stream, "_reader")
+    return (
+        stream.withColumn(reader, F.spark_partition_id())
+        .dropDuplicates([*key, reader])
+        .drop(reader)
+        .dropDuplicates(list(key))
+    )

@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tarn.session import session_settings
@@ -47,6 +48,14 @@ def read_batches(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).drop(BATCH_COLUMN)
 
 
+def add_batch_totals(
+    totals: DataFrame, table: KeyedTable, key: Sequence[str], batch: int
+) -> None:
+    """Store a batch's own totals beside earlier ones, for readers to add up. None is looked up."""
+    numbered = totals.withColumn(BATCH_COLUMN, F.lit(batch).cast("long"))
+    table.upsert(batch, numbered, [*key, BATCH_COLUMN], table.progress())
+
+
 @dataclass(frozen=True)
 class StreamRun:
     """Where a stream stores its progress and how often it looks for input.
@@ -76,24 +85,16 @@ class StreamRun:
         writer = rows.writeStream.outputMode(mode).foreachBatch(handle)
         return self._start(rows.sparkSession, writer)
 
-    def upsert_into(
-        self,
-        rows: DataFrame,
-        path: str,
-        key: Sequence[str],
-        combine: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> StreamingQuery:
-        """Upsert each batch's rows into a keyed table, or merge them into it by ``combine``."""
+    def upsert_into(self, rows: DataFrame, path: str, key: Sequence[str]) -> StreamingQuery:
+        """Upsert the rows that each batch changes in an aggregation into a keyed table."""
 
         def store(batch: DataFrame, batch_no: int) -> None:
             table = KeyedTable(batch.sparkSession, path)
             if table.has_load(batch_no):
                 # The stream's own state advances only if the replayed batch is consumed.
                 batch.write.format("noop").mode("append").save()
-            elif combine is None:
-                table.upsert(batch_no, batch, key)
             else:
-                table.merge(batch_no, combine(batch), key, combine)
+                table.upsert(batch_no, batch, key)
 
         return self.for_each_batch(rows, store, mode="update")
 

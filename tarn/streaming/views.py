@@ -2,14 +2,14 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarn.functions.clock import HOUR_SECONDS, moment, period_number, period_start
 from tarn.functions.reviews import is_complete, is_negative, is_positive
 from tarn.sources.keyed_table import KeyedTable
-from tarn.streaming.runs import StreamRun
+from tarn.streaming.runs import BATCH_COLUMN, StreamRun, add_batch_totals
 
 _COUNTS = ("n_rows", "n_positive", "n_negative")
 _LIVE_KEY = ("title_id", "landed_hour")
@@ -34,27 +34,44 @@ def store_batch_view(reviews: DataFrame, view: KeyedTable, cut_off: datetime) ->
     """Count the reviews landed before ``cut_off``, a full hour, and store both together."""
     if cut_off != cut_off.replace(minute=0, second=0, microsecond=0):
         raise ValueError("The live view counts by the hour, so the cut-off must be a full hour")
+    if cut_off.isoformat() < view.progress().get("cut_off", ""):
+        raise ValueError("The live view drops covered hours, so the cut-off cannot move back")
     counts = _summed(_countable(reviews.where(F.col("landed_at") < moment(cut_off))), "title_id")
     view.replace(view.n_loads() + 1, counts, ["title_id"], {"cut_off": cut_off.isoformat()})
 
 
-def start_live_view(reviews: DataFrame, target: str, run: StreamRun) -> StreamingQuery:
-    """Keep a keyed table of counts per film and hour of landing.
+def _is_uncovered(cut_off: str) -> Column:
+    return F.col("landed_hour") >= moment(datetime.fromisoformat(cut_off))
 
-    Because of the hours, the stream need not know where the batch view ends or when it moves on.
+
+def start_live_view(
+    reviews: DataFrame, target: str, run: StreamRun, batch_view: str | None = None
+) -> StreamingQuery:
+    """Keep a keyed table of counts per film, hour of landing and batch.
+
+    Because of the hours, the stream needs no restart when the batch view moves on. If it is told
+    where that ``batch_view`` lies, its next batch then drops the hours that are covered.
     """
-    return run.upsert_into(
-        _countable(reviews), target, _LIVE_KEY, lambda rows: _summed(rows, *_LIVE_KEY)
-    )
+
+    def store(batch: DataFrame, batch_no: int) -> None:
+        live = KeyedTable(batch.sparkSession, target)
+        add_batch_totals(_summed(batch, *_LIVE_KEY), live, _LIVE_KEY, batch_no)
+        covered = KeyedTable(batch.sparkSession, batch_view).progress() if batch_view else {}
+        if covered.get("cut_off", "") > live.progress().get("cut_off", ""):
+            kept = live.read().where(_is_uncovered(covered["cut_off"]))
+            # No batch has a negative number.
+            live.replace(-live.n_loads(), kept, [*_LIVE_KEY, BATCH_COLUMN], covered)
+
+    return run.for_each_batch(_countable(reviews), store)
 
 
 def served_view(batch_view: KeyedTable, live_view: KeyedTable) -> DataFrame:
     """The batch view plus the live view's hours from the cut-off on, so overlap counts once."""
-    cut_off = moment(datetime.fromisoformat(batch_view.progress()["cut_off"]))
     batch = batch_view.read().withColumnRenamed("n_rows", "n_batch")
     live = live_view.read().withColumnRenamed("n_rows", "n_live")
+    is_uncovered = _is_uncovered(batch_view.progress()["cut_off"])
     return (
-        batch.unionByName(live.where(F.col("landed_hour") >= cut_off), allowMissingColumns=True)
+        batch.unionByName(live.where(is_uncovered), allowMissingColumns=True)
         .groupBy("title_id")
         .agg(
             *(

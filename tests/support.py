@@ -83,6 +83,12 @@ def data_files(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
 
 
+def spoil(paths):
+    """Deliberately corrupt files of a test's own lake, so that any job that opens one fails."""
+    for path in paths:
+        path.write_bytes(b"x" * path.stat().st_size)
+
+
 def physical_plan(rows):
     """The plan that Spark would run, as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
