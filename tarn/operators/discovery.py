@@ -99,8 +99,8 @@ def feed_schemas(records: DataFrame) -> DataFrame:
     )
 
 
-def schema_changes(known: DataFrame, discovered: DataFrame) -> DataFrame:
-    """Compare two tables of (feed, column_name, data_type). A missing column keeps its type."""
+def schema_changes(known: DataFrame, discovered: DataFrame, owner: str = "feed") -> DataFrame:
+    """Compare two tables of (owner, column_name, data_type). A missing column keeps its type."""
     old, new = F.col("old_type"), F.col("found_type")
     change = (
         F.when(old.isNull(), "added")
@@ -108,7 +108,7 @@ def schema_changes(known: DataFrame, discovered: DataFrame) -> DataFrame:
         .when(old != new, "changed")
         .otherwise("unchanged")
     )
-    key = ["feed", "column_name"]
+    key = [owner, "column_name"]
     return (
         known.withColumnRenamed("data_type", "old_type")
         .join(discovered.withColumnRenamed("data_type", "found_type"), key, "full")

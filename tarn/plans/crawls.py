@@ -1,16 +1,29 @@
-"""Crawls that keep the lake's catalog tables in line with what the raw layer holds."""
+"""Crawls that keep the lake's catalog tables in line with what its layers hold."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Mapping
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
+from tarn.functions.names import column
 from tarn.operators import discovery
 from tarn.session import small_frame
+from tarn.sources import files
+from tarn.sources.catalog import Catalog
+from tarn.sources.drift import Layout, common_type
 from tarn.sources.keyed_table import KeyedTable
 from tarn.sources.lake import Lake
 from tarn.sources.run_log import RunLog
 from tarn.sources.schemas import RAW_SCHEMAS
+from tarn.sources.scratch import stage
 from tarn.sources.sinks import write_table
 
+_COLUMN_KEY = ["table_name", "column_name"]
+_COLUMNS = "table_name STRING, column_name STRING, data_type STRING"
+_FILL_COUNTS = "table_name STRING, column_name STRING, n_filled BIGINT"
+
 
 def crawl_feeds(
     records: DataFrame, lake: Lake, log: RunLog, known: DataFrame | None = None
@@ -48,3 +61,62 @@ def crawl_csv_files(lines: DataFrame, lake: Lake) -> DataFrame:
 def crawl_partitions(objects: DataFrame, lake: Lake) -> DataFrame:
     """Store the datasets and date partitions of a storage listing as a catalog table."""
     return write_table(discovery.date_partitions(objects), lake.catalog("partitions"))
+
+
+def crawl_table(
+    layout: Layout, catalog: Catalog, name: str, log: RunLog, known: Iterable[StructField] = ()
+) -> DataFrame:
+    """Register files as one table under the types that hold all their values, logging each mix."""
+    for column_name, types in layout.stored_types().items():
+        if len(types) > 1:
+            stored = " and ".join(data_type.simpleString() for data_type in types)
+            common = common_type(types).simpleString()
+            log.note(f"Column {column_name} of {name} is stored as {stored}, and read as {common}")
+    return catalog.register_layout(name, layout, known)
+
+
+class LayerCrawl(NamedTuple):
+    """What a crawl found changed in each column of a layer, and the tables that it registered."""
+
+    changes: DataFrame
+    tables: Mapping[str, DataFrame]
+
+    def with_fill_counts(self) -> DataFrame:
+        """The changes with each column's non-null values as ``n_filled``, which takes a scan."""
+        filled = small_frame(self.changes.sparkSession, [], _FILL_COUNTS)
+        for table, rows in self.tables.items():
+            counts = F.array(*(F.count(column(name)) for name in rows.columns))
+            by_name = F.explode(F.map_from_arrays(F.lit(rows.columns), "counts"))
+            filled = filled.union(rows.agg(counts.alias("counts")).select(F.lit(table), by_name))
+        counted = self.changes.join(stage(filled, "fill-counts"), _COLUMN_KEY, "left")
+        return counted.select(*self.changes.columns, F.zeroifnull("n_filled").alias("n_filled"))
+
+
+def crawl_layer(spark: SparkSession, catalog: Catalog, layer: str, log: RunLog) -> LayerCrawl:
+    """Find the Parquet tables in a layer's folder, update its stored catalog and register them.
+
+    New columns and types are applied. A column that no file has any more is logged, stays in the
+    catalog and reads as null. Only the files' footers are read, and none is changed.
+    """
+    stored = catalog.crawled_columns(layer)
+    found, tables = [], {}
+    for table, path in catalog.tables(layer).items():
+        if files.holds_parquet(spark, path):
+            layout = Layout.discover(spark, path)
+            found += [(table, own.name, own.dataType.simpleString()) for own in layout.schema()]
+            kept = catalog.known_columns(layer, table)
+            tables[table] = crawl_table(layout, catalog, f"{layer}_{table}", log, kept)
+
+    known = stored.read() if stored.n_loads() else small_frame(spark, [], _COLUMNS)
+    compared = discovery.schema_changes(known, small_frame(spark, found, _COLUMNS), "table_name")
+    crawl_no = stored.n_loads() + 1
+    changes = write_table(compared, f"{catalog.changes(layer)}/crawl_no={crawl_no}")
+    columns = changes.select(*_COLUMN_KEY, F.col("new_type").alias("data_type"))
+    stored.replace(crawl_no, columns, _COLUMN_KEY)
+    message = F.format_string(
+        f"Column %s of {layer}_%s is %s: %s", "column_name", "table_name", "change_kind", "new_type"
+    )
+    news = changes.where(F.col("change_kind") != "unchanged")
+    log.append_notes(news.select(message.alias("message")))
+    origin = F.lit(crawl_no).alias("crawl_no"), F.lit(layer).alias("layer")
+    return LayerCrawl(changes.select(*origin, "*"), tables)

@@ -1,9 +1,11 @@
 """Small control files and folder listings, on any file system that Spark can reach."""
 
 import json
+import re
 import uuid
 from collections.abc import Sequence
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +22,11 @@ def absolute(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def literal_path(url: str) -> str:
+    """The URL of a file, as Spark reports it, in the form in which its readers take just that."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(url))
+
+
 def depth(spark: SparkSession, path: str) -> int:
     """How many levels below the root of its file system ``path`` lies."""
     system, location = locate(spark, path)
@@ -54,6 +61,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def holds_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a Parquet file, or has one directly or in its partition folders."""
+    return any(
+        holds_parquet(spark, f"{path}/{entry}") if "=" in entry else entry.endswith(".parquet")
+        for entry in list_names(spark, path)
+    )
+
+
 def require_replaceable(spark: SparkSession, path: str, expected: Sequence[str]) -> None:
     """Refuse ``path`` as a target unless all it holds has a name that earlier output would have.
 
