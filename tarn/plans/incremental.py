@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarn.functions.clock import within
+from tarn.functions.clock import moment, within
 from tarn.functions.reviews import is_complete
 from tarn.functions.text import clean_text
 from tarn.operators.masking import (
@@ -18,11 +18,16 @@ from tarn.operators.masking import (
 )
 from tarn.operators.quality import has_null, null_columns
 from tarn.operators.terms import inverse_document_frequency, vocabulary, with_terms
-from tarn.session import cached
+from tarn.session import cached, small_frame
 from tarn.sources.keyed_table import KeyedTable
 from tarn.sources.run_log import RunLog
+from tarn.sources.scratch import settled, stage
 from tarn.sources.sinks import write_table
+from tarn.sources.tables import read_landed
 
+# How long after later rows a delivery may still become visible in the raw layer.
+OVERLAP = timedelta(days=2)
+_TAKEN = "record_id BIGINT, landed_at TIMESTAMP_NTZ"
 _REQUIRED_OF_DELIVERY = ("review_id", "review", "sentiment")
 
 
@@ -35,49 +40,73 @@ def _latest_deliveries(rows: DataFrame) -> DataFrame:
     )
 
 
+def _against_stored(winners: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows to upsert. Stored text is read only if it beats a delivery that showed up late."""
+    rank = F.struct("landed_at", "record_id")
+    ranks = stored.select("review_id", rank.alias("to_beat"), F.col("deliveries").alias("earlier"))
+    compared = stage(
+        winners.join(ranks, "review_id", "left")
+        .withColumn("deliveries", F.col("deliveries") + F.zeroifnull("earlier"))
+        .select(*winners.columns, (rank < F.col("to_beat")).eqNullSafe(True).alias("loses")),
+        "winners",
+    )
+    changes = compared.where(~F.col("loses")).drop("loses")
+    losers = compared.where("loses").select("review_id", "deliveries")
+    if losers.isEmpty():
+        return changes
+    return changes.unionByName(stored.drop("deliveries").join(losers, "review_id"))
+
+
 def merge_review_deliveries(
-    reviews: DataFrame,
-    table: KeyedTable,
+    spark: SparkSession,
+    source: str,
+    target: str,
     quarantine: str,
     log: RunLog,
     until: datetime | None = None,
-) -> None:
-    """Merge the raw reviews that landed since the last run and before ``until``, or up to now.
+    overlap: timedelta = OVERLAP,
+) -> DataFrame:
+    """Merge the raw reviews that no run has taken and that landed before ``until``, or up to now.
 
     Per review id the latest landing wins, then the highest record id, and ``deliveries`` counts
-    all merged rows. The table itself remembers how far the input was taken, so neither a repeated
-    nor a restarted run merges a delivery twice.
-    """
-    taken = table.progress().get("landed_before")
-    since = datetime.fromisoformat(taken) if taken else None
-    if until is None:
-        latest = reviews.agg(F.max("landed_at")).first()[0]
-        until = (latest or datetime.min) + timedelta(microseconds=1)
-    if since is not None and until <= since:
-        log.note(f"Nothing new: the input was already taken up to {since}")
-        return
+    all merged rows. Returns the keyed table at ``target``.
 
-    run_no = table.n_loads() + 1
-    new = reviews.where(within(F.col("landed_at"), since, until))
-    lacking = F.array_join(null_columns(_REQUIRED_OF_DELIVERY), ", ")
-    refused = mask_columns(new.where(has_null(_REQUIRED_OF_DELIVERY))).withColumn(
-        "reason", F.concat(F.lit("null "), lacking)
-    )
-    # Written before the merge and by run number, so that a restarted run replaces it.
-    write_table(refused, f"{quarantine}/run_no={run_no}")
-
-    winners = _latest_deliveries(new.where(~has_null(_REQUIRED_OF_DELIVERY)))
-    if since is not None:
-        # All stored rows landed earlier and lose, so their text is neither read nor shuffled.
-        stored = table.read().select("review_id", F.col("deliveries").alias("earlier"))
-        winners = (
-            winners.join(stored, "review_id", "left")
-            .withColumn("deliveries", F.col("deliveries") + F.zeroifnull("earlier"))
-            .drop("earlier")
-        )
-    cleaned = winners.withColumn("review", clean_text(F.col("review")))
-    table.upsert(run_no, cleaned, ["review_id"], {"landed_before": until.isoformat()})
-    log.note(f"Merged the reviews that landed before {until}")
+    A row can become visible after others that landed with it or later. Each run therefore looks
+    again at the ``overlap`` before the latest merged landing, for which the table lists the records
+    that it has taken. That list moves in step with the rows, so neither a repeated nor a restarted
+    run merges a delivery twice. Of a source in landing-day folders, no earlier day is read.
+    """
+    table = KeyedTable(spark, target)
+    progress, run_no = table.progress(), table.n_loads() + 1
+    since = datetime.fromisoformat(progress["open_from"]) if progress else datetime.min
+    days = since.date(), (until or datetime.max).date()
+    landed_at = F.col("landed_at")
+    new = read_landed(spark, source, "reviews", days).where(within(landed_at, since, until))
+    taken = small_frame(spark, [], _TAKEN)
+    if progress:
+        taken = spark.read.schema(_TAKEN).parquet(f"{target}/_taken/{run_no - 1}")
+        new = new.join(taken, "record_id", "left_anti").select(*new.columns)
+
+    with settled(mask_columns(new), "deliveries") as new:
+        n_new, latest = new.agg(F.count("*"), F.max(landed_at)).first()
+        log.count("deliveries_taken", n_new)
+        if progress and not n_new:
+            return table.read()
+        open_from = since + max((latest or since) - since - overlap, timedelta(0))
+
+        # Written before the merge and by run number, so that a restarted run replaces both.
+        reason = F.concat(F.lit("null "), F.array_join(null_columns(_REQUIRED_OF_DELIVERY), ", "))
+        refused = new.where(has_null(_REQUIRED_OF_DELIVERY)).withColumn("reason", reason)
+        write_table(refused, f"{quarantine}/run_no={run_no}")
+        remembered = taken.union(new.select(*taken.columns))
+        write_table(remembered.where(landed_at >= moment(open_from)), f"{target}/_taken/{run_no}")
+
+        winners = _latest_deliveries(new.where(~has_null(_REQUIRED_OF_DELIVERY)))
+        changes = winners.withColumn("review", clean_text(F.col("review")))
+        if progress:
+            changes = _against_stored(changes, table.read())
+        table.upsert(run_no, changes, ["review_id"], {"open_from": open_from.isoformat()})
+    return table.read()
 
 
 def merge_people(

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.functions.names import column
@@ -16,10 +16,15 @@ from tarn.sources.sinks import write_by_date, write_table
 LOAD_COLUMN = "load_no"
 
 
-def rebuild_days(reviews: DataFrame, target: str, first: date, last: date) -> DataFrame:
-    """Rewrite the review dates ``first`` through ``last`` of a layer, and no other day's files."""
-    chosen = reviews.where(review_date().between(first, last))
-    return write_by_date(chosen, target, review_date(), keep_other_days=True)
+def rebuild_days(
+    reviews: DataFrame, target: str, first: date, last: date, day: Column | None = None
+) -> DataFrame:
+    """Rewrite the days ``first`` through ``last`` of a layer, and no other day's files.
+
+    The layer goes by ``day``, which is the review date unless given.
+    """
+    day = review_date() if day is None else day
+    return write_by_date(reviews.where(day.between(first, last)), target, day, keep_other_days=True)
 
 
 def write_load(rows: DataFrame, dataset: str, load_no: int) -> None:

@@ -15,7 +15,6 @@ from tarn.queries.inputs import review_texts, temporary_run
 from tarn.queries.schedule import BACKFILL_WEEK, FIRST_LOAD_CUT_OFF, NIGHTLY_CUT_OFFS, landed
 from tarn.session import concurrently
 from tarn.sources.catalog import Catalog
-from tarn.sources.keyed_table import KeyedTable
 from tarn.sources.lake import Lake
 from tarn.sources.sinks import write_by_date, write_table
 from tarn.sources.tables import read_table, table_path
@@ -80,16 +79,20 @@ def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile_reviews(read_table(spark, folder, "reviews"), _processed_layer(spark, folder))
 
 
+def stored_layer_faults(spark: SparkSession, folder: str) -> DataFrame:
+    """For each day, the reviews that the stored processed layer lost, doubled or left in clear."""
+    raw, stored = (read_table(spark, folder, name) for name in ("reviews", "processed_reviews"))
+    return reconcile_reviews(raw, stored)
+
+
 def daily_review_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     """The table of current reviews after two nightly merges and one of the rest."""
-    reviews = read_table(spark, folder, "reviews")
+    source = table_path(spark, folder, "reviews")
     with temporary_run(spark, "merge-reviews") as (lake, log):
-        table = KeyedTable(spark, lake.processed("current_reviews"))
+        target, quarantine = lake.processed("current_reviews"), lake.quarantine("deliveries")
         for until in (*NIGHTLY_CUT_OFFS, None):
-            merge_review_deliveries(reviews, table, lake.quarantine("deliveries"), log, until)
-    return table.read().select(
-        "review_id", "record_id", "landed_at", "review", "sentiment", "deliveries"
-    )
+            table = merge_review_deliveries(spark, source, target, quarantine, log, until)
+    return table.select("review_id", "record_id", "landed_at", "review", "sentiment", "deliveries")
 
 
 def date_partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,7 +133,7 @@ def layer_sql_title_report(spark: SparkSession, folder: str) -> DataFrame:
         ],
     )
     catalog = Catalog(spark, lake)
-    catalog.register_layers()
+    catalog.register_layers(TITLE_QUESTION)
     return catalog.sql(TITLE_QUESTION)
 
 
@@ -157,5 +160,5 @@ def adhoc_sql_over_layers(
                 lambda: write_table(daily_quality(reviews), lake.curated("daily_quality")),
             ],
         )
-        catalog.register_layers()
+        catalog.register_layers(question)
         return catalog.sql(question)

@@ -25,6 +25,25 @@ RECONCILED_DAYS = f"""
     FROM reviews GROUP BY landed_on
 """
 
+STORED_LAYER_FAULTS = f"""
+    WITH delivered AS (
+        SELECT record_id, landed_at::DATE AS landed_on, ({COMPLETE})::INT AS due FROM reviews
+    ), stored AS (
+        SELECT record_id, landed_on, count(*) AS copies,
+               count(*) FILTER (NOT regexp_full_match(nome, 'ID_[[:xdigit:]]+')
+                                OR NOT regexp_full_match(email, '[[:xdigit:]]{{64}}')) AS clear
+        FROM processed_reviews GROUP BY record_id, landed_on
+    )
+    SELECT landed_on, count(due) AS n_raw, coalesce(sum(due), 0)::BIGINT AS n_due,
+           coalesce(sum(copies), 0)::BIGINT AS n_stored,
+           coalesce(sum(clear), 0)::BIGINT AS n_unmasked,
+           count(*) FILTER (due = 1 AND copies IS NULL) AS n_missing,
+           n_stored - n_due + n_missing AS n_surplus,
+           n_missing + n_surplus + n_unmasked = 0 AS reconciled
+    FROM delivered FULL JOIN stored USING (record_id, landed_on)
+    GROUP BY landed_on
+"""
+
 CURRENT_REVIEWS = f"""
     SELECT review_id, record_id, landed_at, {CLEANED} AS review, sentiment,
            count(*) OVER (PARTITION BY review_id) AS deliveries

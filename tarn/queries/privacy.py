@@ -11,7 +11,7 @@ from tarn.queries.schedule import monthly_loads
 from tarn.sources.keyed_table import KeyedTable
 from tarn.sources.lake import Lake
 from tarn.sources.sinks import write_table
-from tarn.sources.tables import read_table
+from tarn.sources.tables import read_as_stored, read_table, table_path
 
 MASKED_PERSON = ("person_id", "revision", "nome", "cpf", "cnpj", "email", "telefone", "salario")
 # The columns whose masks leave something readable, and how many persons should share it.
@@ -32,7 +32,8 @@ CUSTOMER_POLICY = {
 def mask_people_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every personal record with its six personal columns masked, as stored for consumers."""
     with temporary_run(spark, "mask") as (lake, log):
-        masked = mask_table(read_table(spark, folder, "people"), lake.processed("people"), log)
+        people = read_as_stored(spark, table_path(spark, folder, "people"))
+        masked = mask_table(people, lake.processed("people"), log)
     return masked.select(*MASKED_PERSON)
 
 

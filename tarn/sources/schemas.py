@@ -33,6 +33,9 @@ RAW_SCHEMAS = {
         operation STRING, object_id BIGINT, error_code STRING, bytes_moved BIGINT
     """,
     "log_lines": "cluster_id BIGINT, log_day DATE, line_no BIGINT, line_text STRING",
+    "processed_reviews": """
+        record_id BIGINT, landed_on DATE, nome STRING, email STRING, written_at TIMESTAMP_NTZ
+    """,
 }
 
 # For the tables that can be streamed, the column that tells when a row reached the lake.

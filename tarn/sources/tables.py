@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.functions.clock import DATE_FOLDERS
+from tarn.functions.reviews import landed_on
 from tarn.sources import files
 from tarn.sources.schemas import RAW_SCHEMAS
 
 MAX_STOP_WORDS = 100_000
 # A Parquet file is read by at most one task per row group, which is taken to be this large.
 ROW_GROUP_BYTES = 32 << 20
+# A file of this name marks a table whose date folders go by another day than that of landing.
+OTHER_DAYS_MARK = "_NOT_BY_LANDING_DAY"
 
 
 def read_raw(spark: SparkSession, path: str, table: str, spread: bool = False) -> DataFrame:
@@ -28,6 +31,40 @@ def read_raw(spark: SparkSession, path: str, table: str, spread: bool = False) -
     return rows
 
 
+def read_landed(
+    spark: SparkSession, path: str, table: str, days: tuple[date, date] | None, spread: bool = False
+) -> DataFrame:
+    """:func:`read_raw` for the rows that landed from the first through the last of ``days``.
+
+    If the table lies in year, month and day folders, only those days' files are read. A row that
+    is filed under another day than its own then fails the read, since some run would miss it.
+    """
+    rows = read_raw(spark, path, table, spread)
+    if days is None:
+        return rows.drop(*DATE_FOLDERS)
+    first, last = (F.lit(day.isoformat()).cast("date") for day in days)
+    if set(DATE_FOLDERS) - set(rows.columns) or files.exists(spark, f"{path}/{OTHER_DAYS_MARK}"):
+        return rows.where(landed_on().between(first, last)).drop(*DATE_FOLDERS)
+    filed_on = F.make_date(*DATE_FOLDERS)
+    misfiled = F.raise_error(
+        f"{path} is not laid out by landing day; put a file {OTHER_DAYS_MARK} there to scan it all"
+    )
+    is_in_place = F.when(landed_on() == filed_on, True).otherwise(misfiled)
+    return rows.where(filed_on.between(first, last) & is_in_place).drop(*DATE_FOLDERS)
+
+
+def read_as_stored(spark: SparkSession, path: str) -> DataFrame:
+    """Read every column that any of the Parquet files at ``path`` has, declared or not."""
+    return spark.read.option("mergeSchema", True).parquet(path)
+
+
+def unread_columns(rows: DataFrame) -> list[str]:
+    """The columns that a declared schema leaves out, going by the first file that has rows."""
+    first = rows.select(F.input_file_name()).first()
+    stored = rows.sparkSession.read.parquet(files.literal_path(first[0])).columns if first else []
+    return [name for name in stored if name.lower() not in map(str.lower, rows.columns)]
+
+
 def table_path(spark: SparkSession, folder: str, table: str) -> str:
     """Where a folder of tables keeps one: as ``<table>.parquet`` or, like a lake, ``<table>``."""
     suffixed = f"{folder}/{table}.parquet"

@@ -291,6 +291,18 @@ def _stop_words(_):
     return [{"word": word} for word in ("the", "do", "don't", "x")]
 
 
+def _processed_reviews(rng):
+    return [
+        {
+            "record_id": review["record_id"],
+            "landed_on": review["landed_at"].date(),
+            "nome": rng.choice(["ID_0123abcd", "ID_Ana", "", None]),
+            "email": rng.choice(["ab" * 32, "ab" * 32 + " ", "ana@example.com", None]),
+        }
+        for review in rng.choices(_reviews(rng), k=600)
+    ]
+
+
 _GENERATORS = {
     "reviews": _reviews,
     "review_lines": _review_lines,
@@ -304,6 +316,7 @@ _GENERATORS = {
     "customer": _customer,
     "embeddings": _embeddings,
     "stop_words": _stop_words,
+    "processed_reviews": _processed_reviews,
 }
 _NARROW_TYPES = {
     "stars": pa.int32(),

@@ -140,7 +140,8 @@ def test_review_merges_survive_other_cuts_repeats_and_a_stop(
     table, quarantine = KeyedTable(spark, lake.processed("t")), lake.quarantine("t")
 
     def merge(until):
-        incremental.merge_review_deliveries(reviews, table, quarantine, log, until)
+        source, target = table_path(spark, awkward_tables, "reviews"), lake.processed("t")
+        incremental.merge_review_deliveries(spark, source, target, quarantine, log, until)
 
     def stop(*_):
         raise InterruptedError
