@@ -13,6 +13,8 @@ from tarn.functions.clock import real_time
 
 _MARK = "s"
 _STRING_LITERAL = r'(?s)"([^"\\]*(?:\\.[^"\\]*)*+"?)'
+# What the parser makes of a number beyond the range of doubles. Unlike a string, it has no mark.
+_OVERFLOW = r'(?<!\\)"(-?)Infinity"'
 _ENVELOPE = "body ARRAY<MAP<STRING, STRING>>, damaged STRING"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -70,3 +72,21 @@ def value_type(value: Column) -> Column:
         .when(as_bigint(value).isNotNull(), "bigint")
         .when(value.isNotNull(), "double")
     )
+
+
+def as_json(value: Column) -> Column:
+    """The JSON text of a value that is no string, without the marks of any strings inside it."""
+    numeric = F.regexp_replace(value, _OVERFLOW, "$11e999")
+    return F.regexp_replace(numeric, _STRING_LITERAL.replace('"(', f'"{_MARK}(', 1), '"$1')
+
+
+def as_type(value: Column, data_type: str) -> Column:
+    """A value as a column of the type that all values of its field share.
+
+    In a string column other values become JSON text. Arrays and structs become variants.
+    """
+    if data_type == "string":
+        return F.coalesce(as_string(value), as_json(value))
+    if data_type in ("array", "struct"):
+        return F.parse_json(as_json(value))
+    return as_json(value).cast(data_type)

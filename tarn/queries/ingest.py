@@ -1,14 +1,24 @@
 """Reading and crawling what is delivered to the raw layer."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarn.operators.csv_records import CsvMode, file_report
 from tarn.operators.feeds import daily_deliveries
 from tarn.plans import crawls
+from tarn.plans.feeds import FeedColumn, FeedTable, feeds_to_processed
 from tarn.plans.ingest import land_csv_lines
 from tarn.queries.inputs import temporary_run
+from tarn.session import small_frame
 from tarn.sources.lake import Lake
-from tarn.sources.tables import read_table
+from tarn.sources.tables import read_table, table_path
+
+_FEED_CELL = """
+    sequence_no BIGINT, column_name STRING, feed STRING, data_type STRING,
+    value_text STRING, value_number DOUBLE
+"""
 
 
 def _landed_records(spark: SparkSession, folder: str, mode: CsvMode) -> DataFrame:
@@ -63,6 +73,31 @@ def catalog_partition_discovery(spark: SparkSession, folder: str) -> DataFrame:
     return crawls.crawl_partitions(read_table(spark, folder, "lake_objects"), Lake.temporary(spark))
 
 
+def _feed_cells(table: FeedTable) -> DataFrame:
+    def cell(column: FeedColumn) -> Column:
+        value, kind = F.col(column.stored_name), column.data_type
+        text = value if kind in ("string", "bigint", "boolean") else F.lit(None)
+        described = F.struct(
+            F.lit(column.column_name).alias("column_name"),
+            F.lit(column.feed).alias("feed"),
+            F.lit(kind).alias("data_type"),
+            text.cast("string").alias("value_text"),
+            (value if kind == "double" else F.lit(None)).cast("double").alias("value_number"),
+        )
+        return F.when(value.isNotNull(), described)
+
+    cells = F.array_compact(F.array(*map(cell, table.columns)))
+    return table.rows.select("sequence_no", F.inline(cells))
+
+
+def feeds_to_processed_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every value of the typed and masked tables in which the JSON feeds were landed."""
+    with temporary_run(spark, "feeds") as (lake, log):
+        tables = feeds_to_processed(spark, table_path(spark, folder, "feed_records"), lake, log)
+    cells = (_feed_cells(table) for table in tables.values() if table.columns)
+    return reduce(DataFrame.union, cells, small_frame(spark, [], _FEED_CELL))
+
+
 def feed_delivery_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Each feed's messages per day, with its redeliveries and unreadable payloads."""
     return daily_deliveries(read_table(spark, folder, "feed_records", spread=True))
