@@ -1,6 +1,6 @@
 """The commands for batch jobs, which fix where in a lake each job reads and writes."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import functions as F
 
@@ -14,22 +14,26 @@ from tarn.cli.command import (
     Option,
     show,
 )
-from tarn.functions.reviews import review_date
+from tarn.functions.clock import DATE_FOLDERS
+from tarn.functions.reviews import landed_on, review_date
 from tarn.operators.alarms import STANDING_ALARMS, Alarm
-from tarn.operators.csv_records import CsvMode
+from tarn.operators.csv_records import CsvMode, read_csv_lines
 from tarn.operators.storage import LAYER_RULES, RetentionRule
 from tarn.plans import crawls, incremental, models, monitoring
 from tarn.plans.features import csv_to_features
+from tarn.plans.feeds import feeds_to_processed
 from tarn.plans.ingest import land_csv_folder
 from tarn.plans.layers import rebuild_days
 from tarn.plans.processed import mask_table, raw_to_processed
 from tarn.plans.retention import apply_lifecycle
 from tarn.plans.workflow import Workflow, review_stages
 from tarn.sources import files
+from tarn.sources.catalog import Catalog
 from tarn.sources.keyed_table import KeyedTable
+from tarn.sources.published import publish
 from tarn.sources.run_log import utc_now
 from tarn.sources.sinks import write_by_date
-from tarn.sources.tables import read_raw
+from tarn.sources.tables import OTHER_DAYS_MARK, read_as_stored, read_raw
 from tarn.sources.text_files import read_lines
 from tarn.streaming.views import store_batch_view
 
@@ -48,39 +52,55 @@ def ingest(job: Job) -> None:
     )
 
 
+def _publish_results(job: Job, folder: str) -> None:
+    for name in models.RESULT_TABLES:
+        publish(job.spark, job.lake, "curated", name, f"{folder}/{name}")
+
+
 def features(job: Job) -> None:
     """Turn the files in raw/review_csv into the three feature tables."""
-    lines, mode = read_lines(job.spark, job.lake.raw("review_csv")), job.arguments.csv_mode
+    lines, mode = read_csv_lines(job.spark, job.lake.raw("review_csv")), job.arguments.csv_mode
     csv_to_features(lines, job.stop_words(), job.lake, job.log, mode, job.recipe())
 
 
 def sentiment(job: Job) -> None:
     """Go from the files in raw/review_csv to feature tables, models and their accuracy."""
-    lines, mode = read_lines(job.spark, job.lake.raw("review_csv")), job.arguments.csv_mode
+    lines, mode = read_csv_lines(job.spark, job.lake.raw("review_csv")), job.arguments.csv_mode
     show(models.lines_to_models(lines, job.stop_words(), job.lake, job.log, mode, job.recipe()))
+    _publish_results(job, job.lake.folder("curated"))
 
 
 def process(job: Job) -> None:
-    """Clean, label and mask raw/reviews, or some of its landing days, into processed/reviews."""
-    source = job.arguments.source or job.lake.raw("reviews")
-    target = job.arguments.target or job.lake.processed("reviews")
-    raw_to_processed(job.spark, source, target, job.log, *job.masking(), job.arguments.days)
+    """Clean, label and mask raw/reviews, or some landing days of it, into the processed layer."""
+    asked = job.arguments
+    source = asked.source or job.lake.raw("reviews")
+    target = asked.target or job.processed_reviews()
+    raw_to_processed(job.spark, source, target, job.log, *job.masking(), asked.days, asked.run_no)
 
 
 def curate(job: Job) -> None:
-    """Train on processed/reviews and publish models, predictions and results to curated."""
-    source = job.arguments.source or job.lake.processed("reviews")
+    """Train on the processed reviews and publish models, predictions and results to curated."""
+    source = job.arguments.source or job.processed_reviews()
     target = job.arguments.target or job.lake.folder("curated")
     stop_words, recipe = job.stop_words(), job.recipe()
     show(models.processed_to_curated(job.spark, source, target, stop_words, job.log, recipe))
+    if not job.arguments.target:
+        _publish_results(job, target)
 
 
 def workflow(job: Job) -> None:
     """Chain process and curate, with one retry each; repeat a run number to resume it."""
-    stages = review_stages(job.spark, job.stop_words(), *job.masking(), job.recipe())
-    chain = Workflow(job.spark, job.lake, job.arguments.database)
-    if not chain.run(job.arguments.run_no, job.lake.raw("reviews"), stages):
-        raise RuntimeError(f"Run {job.arguments.run_no} failed; see {job.lake.logs('workflow')}")
+    asked = job.arguments
+    stages = review_stages(job.spark, job.stop_words(), *job.masking(), job.recipe(), asked.days)
+    chain = Workflow(job.spark, job.lake, asked.database)
+    if not chain.run(asked.run_no, asked.source or job.lake.raw("reviews"), stages):
+        raise RuntimeError(f"Run {asked.run_no} failed; see {job.lake.logs('workflow')}")
+
+
+def feeds(job: Job) -> None:
+    """Land each feed of raw/feed_records as a typed, masked table processed/FEED_feed."""
+    source = job.arguments.source or job.lake.raw("feed_records")
+    feeds_to_processed(job.spark, source, job.lake, job.log, *job.masking(), job.arguments.database)
 
 
 def train(job: Job) -> None:
@@ -99,14 +119,20 @@ def score(job: Job) -> None:
 def mask(job: Job) -> None:
     """Copy a raw table to the processed layer with its personal columns masked."""
     table = job.arguments.table
-    mask_table(job.raw(table), job.lake.processed(table), job.log, *job.masking())
+    rows = read_as_stored(job.spark, job.lake.raw(table))
+    mask_table(rows, job.lake.processed(table), job.log, *job.masking())
 
 
 def merge_reviews(job: Job) -> None:
     """Merge newly landed raw reviews into processed/current_reviews."""
-    table = KeyedTable(job.spark, job.lake.processed("current_reviews"))
     incremental.merge_review_deliveries(
-        job.raw("reviews"), table, job.lake.quarantine("deliveries"), job.log, job.arguments.until
+        job.spark,
+        job.arguments.source or job.lake.raw("reviews"),
+        job.lake.processed("current_reviews"),
+        job.lake.quarantine("deliveries"),
+        job.log,
+        job.arguments.until,
+        timedelta(days=job.arguments.overlap_days),
     )
 
 
@@ -125,16 +151,24 @@ def merge_vocabulary(job: Job) -> None:
 
 
 def partition(job: Job) -> None:
-    """Lay raw/reviews out by review date in raw/reviews_by_date, or rebuild some of its days."""
-    reviews, target = job.raw("reviews"), job.lake.raw("reviews_by_date")
-    if job.arguments.days:
-        rebuild_days(reviews, target, *job.arguments.days)
+    """Lay raw/reviews, or some days of it, out in raw/reviews_by_date or raw/reviews_by_landing."""
+    by, days = job.arguments.by, job.arguments.days
+    reviews, target = job.raw("reviews").drop(*DATE_FOLDERS), job.lake.raw(f"reviews_by_{by}")
+    day = landed_on() if by == "landing" else review_date()
+    if days:
+        rebuild_days(reviews, target, *days, day)
     else:
-        write_by_date(reviews, target, review_date())
+        write_by_date(reviews, target, day)
+    if by != "landing" and not files.exists(job.spark, f"{target}/{OTHER_DAYS_MARK}"):
+        files.write_text(job.spark, f"{target}/{OTHER_DAYS_MARK}", "")
 
 
 def crawl(job: Job) -> None:
-    """Update the catalog from raw/feed_records, raw/review_csv and raw/lake_objects."""
+    """Update the catalog from the raw feeds, CSV files and listing, and from the other layers."""
+    catalog = Catalog(job.spark, job.lake, job.arguments.database)
+    for layer in ("processed", "curated"):
+        changes = crawls.crawl_layer(job.spark, catalog, layer, job.log).changes
+        show(changes.where(F.col("change_kind") != "unchanged"))
     present = files.list_names(job.spark, job.lake.folder("raw"))
     if "feed_records" in present:
         known = job.raw("catalog_columns") if "catalog_columns" in present else None
@@ -185,26 +219,38 @@ _RUN_NO = Option("--run-no", type=int, required=True, help="rises from run to ru
 _DAYS = Option(
     "--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), help="just these days"
 )
-_FOLDERS = (
-    Option("--source", help="read this folder instead"),
-    Option("--target", help="write this folder instead"),
+_SOURCE = Option("--source", help="read this folder instead")
+_FOLDERS = (_SOURCE, Option("--target", help="write this folder instead"))
+_BY = Option("--by", choices=("date", "landing"), default="date", help="review date or landing day")
+_OVERLAP = Option(
+    "--overlap-days",
+    type=int,
+    default=incremental.OVERLAP.days,
+    help="how long after later rows a delivery may become visible; default: %(default)s",
 )
 
 COMMANDS = (
     Command(sentiment, [_CSV_MODE, *RECIPE_OPTIONS]),
     Command(features, [_CSV_MODE, *RECIPE_OPTIONS]),
     Command(ingest, [_CSV_MODE]),
-    Command(process, [*_FOLDERS, _DAYS, *MASK_OPTIONS]),
+    Command(
+        process,
+        [*_FOLDERS, _DAYS, Option("--run-no", type=int, help="stored in each row"), *MASK_OPTIONS],
+    ),
     Command(curate, [*_FOLDERS, *RECIPE_OPTIONS]),
-    Command(workflow, [_RUN_NO, DATABASE, *MASK_OPTIONS, *RECIPE_OPTIONS]),
+    Command(workflow, [_RUN_NO, _SOURCE, _DAYS, DATABASE, *MASK_OPTIONS, *RECIPE_OPTIONS]),
+    Command(feeds, [_SOURCE, DATABASE, *MASK_OPTIONS]),
     Command(train),
     Command(score),
     Command(mask, [Option("--table", default="people", help="default: people"), *MASK_OPTIONS]),
-    Command(merge_reviews, [Option("--until", type=datetime.fromisoformat, help="UTC cut-off")]),
+    Command(
+        merge_reviews,
+        [_SOURCE, Option("--until", type=datetime.fromisoformat, help="UTC cut-off"), _OVERLAP],
+    ),
     Command(merge_people, [*LOAD_OPTIONS, *MASK_OPTIONS]),
     Command(merge_vocabulary, LOAD_OPTIONS),
-    Command(partition, [_DAYS]),
-    Command(crawl),
+    Command(partition, [_BY, _DAYS]),
+    Command(crawl, [DATABASE]),
     Command(
         lifecycle,
         [

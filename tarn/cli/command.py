@@ -13,6 +13,7 @@ from tarn.ml.training import LINEAR_CLASSIFIERS, TUNED_LOGISTIC
 from tarn.operators.masking import PERSONAL_DATA_POLICY, STANDARD_MASKS, MaskOptions, Policy
 from tarn.sources import files
 from tarn.sources.lake import Lake
+from tarn.sources.published import current_path
 from tarn.sources.run_log import RunLog
 from tarn.sources.tables import read_raw, stop_list
 
@@ -38,6 +39,7 @@ RECIPE_OPTIONS = (
     Option("--min-count", type=int, default=STANDARD_RECIPE.min_count, help="for a word vector"),
     Option("--hold-out-test-text", action="store_true", help="fit features on training rows only"),
     Option("--classifiers", nargs="+", choices=CLASSIFIERS, default=[TUNED_LOGISTIC.name]),
+    Option("--parallel-fits", type=int, default=STANDARD_RECIPE.parallel_fits, help="at one time"),
 )
 ALARMS = Option("--alarms", help="JSON file that lists alarm definitions")
 DATABASE = Option("--database", help="catalog database of the lake's tables")
@@ -61,6 +63,10 @@ class Job:
         """A table of the lake's raw layer."""
         return read_raw(self.spark, self.lake.raw(table), table, spread)
 
+    def processed_reviews(self) -> str:
+        """The folder of the current processed reviews, whichever command wrote them."""
+        return current_path(self.spark, self.lake, "processed", "reviews")
+
     def stop_words(self) -> list[str]:
         """The lake's own stop list, or Spark's English one if it has none."""
         if files.exists(self.spark, self.lake.raw("stop_words")):
@@ -81,9 +87,8 @@ class Job:
         """The features and classifiers that ``RECIPE_OPTIONS`` ask for."""
         asked = self.arguments
         classifiers = [CLASSIFIERS[name] for name in asked.classifiers]
-        return Recipe(
-            asked.buckets, asked.vector_size, asked.min_count, asked.hold_out_test_text, classifiers
-        )
+        sizes = asked.buckets, asked.vector_size, asked.min_count
+        return Recipe(*sizes, asked.hold_out_test_text, classifiers, asked.parallel_fits)
 
     def definitions(self, path: str | None, kind: type, default: Sequence) -> Sequence:
         """Instances of ``kind`` from a JSON file that lists their fields, or else the default."""

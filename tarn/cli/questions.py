@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tarn.cli.command import DATABASE, Command, Job, Option, show
 from tarn.operators.reconciliation import reconcile_reviews
-from tarn.plans.workflow import Workflow, review_stages
 from tarn.queries.directory import QUERIES
+from tarn.sources.catalog import Catalog
 from tarn.sources.keyed_table import KeyedTable
 from tarn.sources.run_log import read_run_log, utc_now
 from tarn.sources.sinks import write_table
@@ -25,10 +25,9 @@ def _answer(job: Job, rows: DataFrame) -> None:
 
 def sql(job: Job) -> None:
     """Answer SQL over the tables of the three layers, which are named like processed_reviews."""
-    chain = Workflow(job.spark, job.lake, job.arguments.database)
-    chain.catalog.register_layers()
-    chain.publish(review_stages(job.spark, stop_words=()))
-    _answer(job, chain.catalog.sql(job.arguments.question))
+    catalog = Catalog(job.spark, job.lake, job.arguments.database)
+    catalog.register_layers(job.arguments.question)
+    _answer(job, catalog.sql(job.arguments.question))
 
 
 def report(job: Job) -> None:
@@ -51,8 +50,8 @@ def history(job: Job) -> None:
 
 
 def reconcile(job: Job) -> None:
-    """Check processed/reviews against raw/reviews into curated/reconciliation; fail on a fault."""
-    processed = job.spark.read.parquet(job.arguments.processed or job.lake.processed("reviews"))
+    """Check the processed against the raw reviews into curated/reconciliation; fail on a fault."""
+    processed = job.spark.read.parquet(job.arguments.processed or job.processed_reviews())
     days = reconcile_reviews(job.raw("reviews"), processed)
     faulty = write_table(days, job.lake.curated("reconciliation")).where(~F.col("reconciled"))
     if n_faulty := faulty.count():
