@@ -35,15 +35,23 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_tables():
+def data_folder():
+    """The folder that holds the sample tables in their several sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_tables(data_folder):
     """Realistic tables with about 2,500 reviews."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return f"{data_folder}/sf0.01"
 
 
 @pytest.fixture(scope="session")
-def small_tables():
+def small_tables(data_folder):
     """Realistic tables with about 250 reviews."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return f"{data_folder}/sf0.001"
 
 
 @pytest.fixture(scope="session")
