@@ -20,6 +20,16 @@ def slot(n_slots: Column | int, *values: Column | str) -> Column:
     return F.pmod(F.xxhash64(*values), F.lit(n_slots))
 
 
+def lowest_hashes(rows: DataFrame, hashed: str, count: int) -> DataFrame:
+    """The ``count`` rows with the lowest values of a distinct 64-bit hash: a repeatable sample.
+
+    A plain limit would send that many rows from every task to a single one. Hashes are even, so all
+    but a safe multiple of them can be left out first.
+    """
+    share = min((2 * count + 100) / max(rows.count(), 1), 1)
+    return rows.where(F.col(hashed) <= (share - 0.5) * 2.0**64).orderBy(hashed).limit(count)
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:

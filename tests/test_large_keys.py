@@ -66,6 +66,12 @@ def test_salted_group_totals_equal_a_plain_window(numbered):
     assert_same_rows(totals, numbered.dropna(subset="key").withColumn("total", plain))
 
 
+@pytest.mark.parametrize("count", [1, 50, 9_999])
+def test_the_lowest_hashes_are_those_of_a_plain_limit(spark, count):
+    rows = spark.range(5_000).withColumn("lot", F.xxhash64("id"))
+    assert_same_rows(salting.lowest_hashes(rows, "lot", count), rows.orderBy("lot").limit(count))
+
+
 def test_gaps_are_filled_across_pieces(spark, monkeypatch):
     monkeypatch.setattr(gaps, "PIECE_STEPS", 3)
     series = small_frame(spark, [("a", 0), ("a", 1), ("a", 8), ("b", 11)], "key STRING, step INT")
