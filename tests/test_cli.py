@@ -58,7 +58,7 @@ SCENARIOS = [
     (
         ["train", "score", "stream-score"],
         "curated/live_predictions",
-        "SELECT record_id, sentiment FROM reviews",
+        "SELECT record_id, sentiment FROM reviews WHERE review IS NOT NULL",
     ),
     (
         ["merge-reviews --until 2024-02-01T03:00", "merge-reviews"],
@@ -98,7 +98,11 @@ SCENARIOS = [
         "catalog/processed_columns",
         "SELECT 'people' AS table_name, column_name FROM (DESCRIBE people)",
     ),
-    (["lifecycle --as-of 2024-03-04"], "catalog/listing", storage_sql.LISTING_AFTER_LIFECYCLE),
+    (
+        ["lifecycle --as-of 2024-03-04"],
+        "catalog/listing",
+        f"SELECT * EXCLUDE moved FROM ({storage_sql.LISTING_AFTER_LIFECYCLE})",
+    ),
     (["logs"], "processed/log_entries", logs_sql.ENTRIES),
     (
         ["feeds"],
@@ -261,7 +265,7 @@ def test_all_commands_share_the_layer_that_the_workflow_published(spark, tarn, l
 def test_reconciliation_fails_once_a_file_is_doubled(tarn, lake):
     tarn("process")
     tarn("reconcile")
-    stored = min(data_files(lake.processed("reviews")))
+    stored = min(data_files(lake.processed("reviews/year=2024")))
     shutil.copyfile(stored, stored.with_name("part-copy.parquet"))
     with pytest.raises(RuntimeError, match="disagree on 1 landing"):
         tarn("reconcile")

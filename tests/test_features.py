@@ -155,24 +155,24 @@ def test_word_vectors_of_awkward_texts(spark, awkward_tables):
 
 
 @pytest.mark.parametrize(
-    ("n_occurrences", "n_rounds", "widest"),
+    ("n_occurrences", "n_waves", "widest"),
     [(0, 1, 1), (5, 1, 1), (10**6, 3, 10), (10**8, 10, 344)],
 )
-def test_only_a_large_corpus_is_trained_by_a_whole_cluster(n_occurrences, n_rounds, widest):
-    plan = list(word_vectors.rounds(n_occurrences))
-    assert (len(plan), max(this.n_blocks for this in plan)) == (n_rounds, widest)
+def test_only_a_large_corpus_is_trained_by_a_whole_cluster(n_occurrences, n_waves, widest):
+    plan = list(word_vectors.waves(n_occurrences))
+    assert (len(plan), max(this.n_blocks for this in plan)) == (n_waves, widest)
 
 
 def test_blocks_stay_bounded_on_a_huge_corpus():
-    plan = list(word_vectors.rounds(10**13))
+    plan = list(word_vectors.waves(10**13))
     for this, end in zip(plan, [*(later.start for later in plan[1:]), 1]):
-        assert this.n_blocks <= word_vectors.MAX_BLOCKS_PER_ROUND
+        assert this.n_blocks <= word_vectors.MAX_BLOCKS_PER_WAVE
         block = (end - this.start) * 10**13 / this.n_blocks
         assert round(block) <= word_vectors.MAX_BLOCK_OCCURRENCES
 
 
 def test_one_seed_gives_the_same_vectors_on_any_layout(spark, sentences, lake, monkeypatch):
-    monkeypatch.setattr(word_vectors, "FIRST_ROUND_OCCURRENCES", 8)
+    monkeypatch.setattr(word_vectors, "FIRST_WAVE_OCCURRENCES", 8)
 
     def learned(width, seed):
         with session_settings(spark, {SHUFFLE_WIDTH: str(width)}):
@@ -204,7 +204,7 @@ def test_scaled_review_vectors(spark, awkward_tables):
 def test_document_vectors_are_scaled_means_in_blocks_of_any_size(
     spark, sentences, lake, monkeypatch, block
 ):
-    monkeypatch.setattr(word_vectors, "FIRST_ROUND_OCCURRENCES", block)
+    monkeypatch.setattr(word_vectors, "FIRST_WAVE_OCCURRENCES", block)
     monkeypatch.setattr(word_vectors, "DOCUMENTS_PER_BLOCK", block)
     WordVectors.learn(sentences, lake.curated("vectors"))
     vectors = WordVectors.load(spark, lake.curated("vectors"))
