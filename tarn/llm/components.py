@@ -1,7 +1,7 @@
 """Connected components of a table of links, by alternating star steps.
 
-This is the method of Kiveris, Lattanzi, Mirrokni, Rastogi and Vassilvitskii (SoCC 2014). Its rounds
-grow with the logarithm of a component's size, and the number of links never grows. Both steps are
+This is the method of Kiveris, Lattanzi, Mirrokni, Rastogi and Vassilvitskii (SoCC 2014). Its steps
+grow with the logarithm of a component's size, and the number of links never grows. Both kinds are
 salted, so a node with a third of all links is split over many tasks.
 """
 

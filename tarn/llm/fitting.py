@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarn.functions.names import column
+from tarn.operators.salting import lowest_hashes
 from tarn.sources.scratch import settle, settled
 
 
@@ -21,17 +22,16 @@ def labelled_sample(
     documents, are skipped. Of several labels for a key, the highest counts.
     """
     texts = docs.select(column(key).alias("id"), column(text).alias("text"))
-    drawn = (
+    labelled = (
         labels.select(column(key).alias("id"), column(label).cast("int").alias("label"))
         .dropna()
         .groupBy("id")
         .agg(F.max("label").alias("label"))
         .join(texts.select("id").distinct(), "id", "left_semi")
         .withColumn("lot", F.xxhash64("id"))
-        .orderBy("lot", "id")
-        .limit(max_documents)
     )
-    return texts.join(F.broadcast(settle(drawn, "sample")), "id").drop("id")
+    drawn = settle(lowest_hashes(labelled, "lot", max_documents), "sample")
+    return texts.join(F.broadcast(drawn), "id").drop("id")
 
 
 def collect_examples(examples: DataFrame, max_bytes: int) -> pa.Table:

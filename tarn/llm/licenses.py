@@ -98,10 +98,13 @@ class TemplateIndex:
     def _occurrences(
         self, template: int, text: np.ndarray, seeds: np.ndarray, min_coverage: float
     ) -> Iterator[_Match]:
-        """The good alignments around every seed. Several of them may be the same occurrence."""
+        """The good alignments in every band with enough seeds. Some may be the same occurrence."""
         wording, required = self._words[template], self._required[template]
         band = min(max(len(wording) // 4, BAND_LIMITS[0]), BAND_LIMITS[1])
-        for diagonal in sorted(set(seeds.tolist())):
+        seeds = np.sort(seeds)
+        in_band = np.searchsorted(seeds, seeds + band + 1) - np.searchsorted(seeds, seeds - band)
+        enough = min_coverage * SURVIVING_PRINTS * self._n_prints[template]
+        for diagonal in np.unique(seeds[in_band >= enough]).tolist():
             first = max(diagonal - band, 0)
             nearby = text[first : diagonal + len(wording) + band].copy()
             while required <= set(nearby.tolist()):

@@ -11,11 +11,11 @@ classes are therefore those that verifying every pair of every bucket would give
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tarn.functions.names import column, unused_name
+from tarn.functions.names import column
 from tarn.llm.batches import unpacked
 from tarn.llm.components import connected_components
 from tarn.llm.shingles import ROUNDING, Similarity, sketches
@@ -182,16 +182,15 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each of the :func:`duplicate_classes`, with all its columns.
 
-    The lowest key stays, and of rows that share it the first by text. Rows without a key all stay.
+    The lowest key stays; of rows that share it, a hash of the text picks one. Rows without a key
+    all stay.
     """
-    surplus_id, place = unused_name(docs, "_surplus_id"), unused_name(docs, "_place")
-    surplus = _surplus(docs, key, text, similarity).select(F.col("id").alias(surplus_id))
-    by_text = Window.partitionBy(column(key)).orderBy(column(text).asc_nulls_last())
+    first_row = F.min_by(F.struct("*"), F.xxhash64(column(text)))
     firsts = (
         docs.where(column(key).isNotNull())
-        .join(surplus, column(key) == F.col(surplus_id), "left_anti")
-        .withColumn(place, F.row_number().over(by_text))
-        .where(F.col(place) == 1)
-        .drop(place)
+        .groupBy(column(key).cast("long").alias("id"))
+        .agg(first_row.alias("row"))
+        .join(_surplus(docs, key, text, similarity), "id", "left_anti")
+        .select("row.*")
     )
     return firsts.union(docs.where(column(key).isNull()))

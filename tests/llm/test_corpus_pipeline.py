@@ -4,12 +4,15 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tarn.session import small_frame
 from tarn.sources.scratch import stage
 from tests.llm.corpora import label_frame, prose, words
+from tests.support import assert_same_rows
+from tests.test_lost_executors import lose_executor_data
 
 DOCUMENTS = "doc_id LONG, text STRING, lang STRING, source STRING, kind STRING"
 CLASHING = ["score", "grade", "id", "size", "ids", "label", "toxic"]
@@ -75,6 +78,17 @@ def test_every_mixed_row_is_tokenized(results):
     assert all(row.round_trips and row.n_tokens == len(row.ids) > 0 for row in results["bpe"])
 
 
+def test_a_run_outlives_its_executors(spark, folder, results, monkeypatch):
+    open_writer = DataFrameWriter.__init__
+
+    def after_a_loss(writer, rows):
+        lose_executor_data(spark)
+        open_writer(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", after_a_loss)
+    assert_same_rows(corpus_pipeline.run(spark, folder), results["bpe"])
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     small_frame(spark, [], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     labels = small_frame(spark, [], "doc_id LONG, quality INT, toxic INT")
