@@ -31,8 +31,11 @@ STEM_LETTERS = 4
 # A term's upper half is the hash of its stem. Its lower half is that of the word, or 0 for a stem.
 STEM_BITS = np.int64(-1 << 32)
 MAX_COUNT = 16
-# A term is tried if its documents' grades lie this many standard errors above the mean.
+# A term is tried if its documents' grades lie this many standard errors above the mean, and it is
+# so many times as common in toxic documents as in others. In a large sample, the first alone would
+# admit ordinary words for the slightest difference.
 LEAST_TREND = 3.0
+LEAST_RATIO = 3.0
 # A term is called abusive if this many occurrences alone would pass the first threshold.
 ABUSIVE_OCCURRENCES = 4
 CELL = np.dtype([("column", np.int32), ("value", np.float32)])
@@ -66,18 +69,20 @@ def _term_counts(texts: pa.Array, vocabulary: np.ndarray) -> SparseRows:
 
 def _telling_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
     """The sorted terms with the strongest trend towards higher grades (Cochran-Armitage)."""
-    n_rows, mean, variance = sample.agg(F.count("*"), F.avg("label"), F.var_pop("label")).first()
+    n, n_harmless = F.count("*"), F.count_if(F.col("label") <= 0)
+    totals = sample.agg(n, n_harmless, F.avg("label"), F.var_pop("label"))
+    n_rows, all_harmless, mean, variance = totals.first()
     if not variance:
         return np.zeros(0, np.int64)
     terms = mapped(sample.sparkSession, F.col("text"), _distinct_terms, "ARRAY<LONG>")
-    n = F.count("*")
+    is_apt = (n - n_harmless) * all_harmless >= LEAST_RATIO * n_harmless * (n_rows - all_harmless)
     trend = F.try_divide(F.sum("label") - n * mean, F.sqrt(n * (1 - n / n_rows) * variance))
     strongest = (
         sample.select("label", terms.alias("terms"))
         .select("label", F.explode("terms").alias("term"))
         .groupBy("term")
-        .agg(trend.alias("trend"), n.alias("n"))
-        .where((F.col("trend") >= LEAST_TREND) & (F.col("n") > 1))
+        .agg(trend.alias("trend"), (is_apt & (n > 1)).alias("is_apt"))
+        .where((F.col("trend") >= LEAST_TREND) & F.col("is_apt"))
         .orderBy(F.desc("trend"), "term")
         .limit(max_terms)
     )
