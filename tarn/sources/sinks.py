@@ -4,13 +4,17 @@ A table's sink returns a reader of what it stored, so that later steps start fro
 """
 
 from collections.abc import Sequence
+from typing import TYPE_CHECKING
 
-from pyspark.ml.util import MLWritable
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tarn.functions.clock import DATE_FOLDERS, date_folders
 from tarn.sources import files
 
+# Python workers import this module too, and MLlib takes them seconds to load.
+if TYPE_CHECKING:
+    from pyspark.ml.util import MLWritable
+
 
 def _read_back(rows: DataFrame, path: str) -> DataFrame:
     """Read with the known schema: an empty partitioned table has no file to take it from."""
@@ -72,7 +76,7 @@ def append_new(rows: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
     return _read_back(rows, path)
 
 
-def save_model(spark: SparkSession, model: MLWritable, path: str) -> None:
+def save_model(spark: SparkSession, model: "MLWritable", path: str) -> None:
     """Store a fitted MLlib model in place of an earlier one."""
     files.require_replaceable(spark, path, ["metadata", "data", "stages"])
     model.write().overwrite().save(path)
