@@ -7,7 +7,7 @@ the application ends.
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -77,8 +77,13 @@ def stage(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> Da
     return _store(rows, ScratchFolder(rows.sparkSession, purpose), partition_by)
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside this ``with`` block, each action gives up its shuffle files as soon as it ends."""
+    return session_settings(spark, {SHUFFLE_CLEANUP_SETTING: "true"})
+
+
 def _store_and_release(rows: DataFrame, folder: ScratchFolder) -> DataFrame:
-    with session_settings(rows.sparkSession, {SHUFFLE_CLEANUP_SETTING: "true"}):
+    with releasing_shuffles(rows.sparkSession):
         return _store(rows, folder)
 
 
