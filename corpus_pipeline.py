@@ -4,8 +4,13 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of ta
 all that the stage before it kept. All but the last return the columns that they were given. Nulls,
 empty texts and repeated rows are treated as the stage's operator says, and an empty table passes
 through every stage.
+
+As a script, ``spark-submit corpus_pipeline.py TABLES TARGET`` keeps each stage's result in TARGET.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tarn.llm import byte_pairs
@@ -14,7 +19,10 @@ from tarn.llm.near_duplicates import drop_near_duplicates
 from tarn.llm.quality import QualityModel
 from tarn.llm.queries import SEVERITY_ESCALATIONS, documents, rotating_quotas
 from tarn.llm.toxicity import SeverityModel
-from tarn.sources.scratch import settle
+from tarn.session import start_session
+from tarn.sources import files
+from tarn.sources.scratch import releasing_shuffles, settle
+from tarn.sources.sinks import write_table
 from tarn.sources.tables import read_table
 
 
@@ -62,3 +70,36 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, apply_stage in STAGES:
         docs = settle(apply_stage(spark, docs, sf_dir), name)
     return docs
+
+
+def build(spark: SparkSession, sf_dir: str, target: str) -> dict[str, DataFrame]:
+    """Like :func:`run`, but each stage's table lasts, in the folder of its name in ``target``.
+
+    A build that was stopped goes on with its first unfinished stage and redoes all after it. It
+    doesn't notice that the input changed, so give every version of a corpus its own ``target``.
+    """
+    docs, stored, is_finished = documents(spark, sf_dir), {}, True
+    for name, apply_stage in STAGES:
+        path = f"{target}/{name}"
+        is_finished = is_finished and files.exists(spark, f"{path}/_SUCCESS")
+        if not is_finished:
+            result = apply_stage(spark, docs, sf_dir)
+            with releasing_shuffles(spark):
+                write_table(result, path)
+        docs = stored[name] = spark.read.parquet(path)
+    return stored
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Build or resume a corpus, and print how many rows each stage gave."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder that holds the tables documents and labels")
+    parser.add_argument("target", help="the folder that gets a table for each stage")
+    options = parser.parse_args(arguments)
+    spark = start_session("corpus-pipeline")
+    for name, rows in build(spark, options.tables, options.target).items():
+        print(f"{name}\t{rows.count()}")
+
+
+if __name__ == "__main__":
+    main()

@@ -11,7 +11,7 @@ import corpus_pipeline
 from tarn.session import small_frame
 from tarn.sources.scratch import stage
 from tests.llm.corpora import label_frame, prose, words
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, data_files
 from tests.test_lost_executors import lose_executor_data
 
 DOCUMENTS = "doc_id LONG, text STRING, lang STRING, source STRING, kind STRING"
@@ -89,6 +89,26 @@ def test_a_run_outlives_its_executors(spark, folder, results, monkeypatch):
     assert_same_rows(corpus_pipeline.run(spark, folder), results["bpe"])
 
 
+def test_a_stopped_build_goes_on_where_it_failed(
+    spark, folder, results, tmp_path, monkeypatch, capsys
+):
+    def fail_while_writing(spark, docs, sf_dir):
+        return docs.where(F.assert_true(F.col("doc_id") < 0, "deliberate stop").isNull())
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="deliberate stop"):
+        stages = [*corpus_pipeline.STAGES[:2], ("near_dedup", fail_while_writing)]
+        patch.setattr(corpus_pipeline, "STAGES", stages)
+        corpus_pipeline.build(spark, folder, str(tmp_path))
+    finished = data_files(tmp_path / "toxicity") | data_files(tmp_path / "quality")
+
+    monkeypatch.setattr(corpus_pipeline, "start_session", lambda name: spark)
+    corpus_pipeline.main([folder, str(tmp_path)])
+    assert finished and finished.items() <= data_files(tmp_path).items()
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/bpe"), results["bpe"])
+    counts = [f"{name}\t{len(results[name])}" for name, _ in corpus_pipeline.STAGES]
+    assert capsys.readouterr().out.splitlines() == counts
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     small_frame(spark, [], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     labels = small_frame(spark, [], "doc_id LONG, quality INT, toxic INT")
