@@ -169,17 +169,19 @@ def test_blocks_stay_bounded_on_a_huge_corpus():
         assert this.n_blocks <= word_vectors.MAX_BLOCKS_PER_WAVE
         block = (end - this.start) * 10**13 / this.n_blocks
         assert round(block) <= word_vectors.MAX_BLOCK_OCCURRENCES
+        assert (10**9 + this.n_occurrences) / this.n_shards(10**9) <= word_vectors.ROWS_PER_SHARD
 
 
 def test_one_seed_gives_the_same_vectors_on_any_layout(spark, sentences, lake, monkeypatch):
     monkeypatch.setattr(word_vectors, "FIRST_WAVE_OCCURRENCES", 8)
 
-    def learned(width, seed):
+    def learned(width, seed, shard_rows=1_000):
+        monkeypatch.setattr(word_vectors, "ROWS_PER_SHARD", shard_rows)
         with session_settings(spark, {SHUFFLE_WIDTH: str(width)}):
             rows = sentences.repartition(width)
             return sorted(WordVectors.learn(rows, lake.curated("v"), seed=seed).table.collect())
 
-    assert learned(1, seed=1) == learned(3, seed=1) != learned(1, seed=2)
+    assert learned(1, seed=1) == learned(3, seed=1, shard_rows=1) != learned(1, seed=2)
 
 
 def test_a_text_of_one_repeated_term_keeps_its_vectors_small():
