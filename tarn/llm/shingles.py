@@ -3,7 +3,8 @@
 Nearly every shingle of a corpus is unique, so a row per shingle would be many times the size of the
 text. Texts are therefore stored as word hashes in blocks. Each block counts its own shingles and
 sends them as packed arrays to shards of the hash range, and a shard answers only for those that
-occur more than once. A shingle in a third of all texts costs one entry per block.
+occur more than once. A shingle in a third of all texts costs one entry per block, and where blocks
+are too many for one task, they first pool their counts in lots.
 """
 
 import math
@@ -13,20 +14,22 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tarn.llm.batches import bounds_of, packed, slices, unpacked
 from tarn.llm.weighted_sampling import band_keys
 from tarn.llm.words import Characters, Words, look_up, run_hashes
+from tarn.operators.salting import slot
 from tarn.session import prepare_workers
 from tarn.sources.scratch import settle, settled
 
 SHARD_SHINGLES = 1 << 19
+LOT_BLOCKS = 1 << 17
 # Sums of weights are compared with this much slack, so that rounding loses no pair at the limit.
 ROUNDING = 1e-9
-COUNTS = "block LONG, shingles BINARY, counts BINARY"
+COUNTS = "block LONG, shingles BINARY, counts BINARY, shard LONG"
 SKETCH = pa.schema(
     {
         "id": pa.int64(),
@@ -107,22 +110,66 @@ def _block_counts(texts: pa.RecordBatch, length: int, n_shards: int) -> pa.Recor
     )
 
 
-def _answer_shard(asked: pa.Table) -> pa.Table:
-    """For each block, the total counts of those of its shingles that are in two texts or more."""
+def _answers(asked: pa.Table, places: np.ndarray, totals: np.ndarray) -> pa.Table:
+    """The rows of ``asked`` with only the shingles at ``places``, and ``totals`` as the counts."""
     shingles, bounds = unpacked(asked["shingles"], np.uint64)
-    numbers = np.unique_inverse(shingles).inverse_indices
-    totals = np.bincount(numbers, unpacked(asked["counts"], np.float32)[0])[numbers]
-    repeated = np.flatnonzero(totals > 1)
-    bounds = np.searchsorted(repeated, bounds)
+    bounds = np.searchsorted(places, bounds)
     answers = {
         "block": asked["block"],
-        "shingles": packed(shingles[repeated], bounds),
-        "counts": packed(totals[repeated].astype(np.float32), bounds),
+        "shingles": packed(shingles[places], bounds),
+        "counts": packed(totals, bounds),
+        "shard": asked["shard"],
     }
     return pa.table(answers).filter(np.diff(bounds) > 0)
 
 
-def _repeated_shingles(blocks: DataFrame, length: int, n_words: int) -> DataFrame:
+def _totals(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct shingles, their total counts, and each entry's place among them."""
+    shingles, numbers = np.unique_inverse(unpacked(asked["shingles"], np.uint64)[0])
+    totals = np.bincount(numbers, unpacked(asked["counts"], np.float32)[0])
+    return shingles, totals.astype(np.float32), numbers
+
+
+def _answer_shard(asked: pa.Table) -> pa.Table:
+    """For each block, the total counts of those of its shingles that are in two texts or more."""
+    _, totals, numbers = _totals(asked)
+    repeated = np.flatnonzero(totals[numbers] > 1)
+    return _answers(asked, repeated, totals[numbers[repeated]])
+
+
+def _pool_lot(asked: pa.Table) -> pa.Table:
+    """What a lot of blocks has for one shard, as if it were a single block."""
+    shingles, totals, _ = _totals(asked)
+    return pa.table(
+        {
+            "block": asked["lot"][:1],
+            "shingles": [shingles.tobytes()],
+            "counts": [totals.tobytes()],
+            "shard": asked["shard"][:1],
+        }
+    )
+
+
+def _answer_lot(asked: pa.Table, answer: pa.Table) -> pa.Table:
+    """A shard's answer to a lot, passed on to each of its blocks."""
+    repeated, shingles = (unpacked(rows["shingles"], np.uint64)[0] for rows in (answer, asked))
+    found, places = look_up(repeated, shingles)
+    return _answers(asked, found, unpacked(answer["counts"], np.float32)[0][places])
+
+
+def _answered(asked: DataFrame, n_lots: int = 1) -> DataFrame:
+    """The shards' answers to every block. They are the same for any number of lots."""
+    if n_lots <= 1:
+        return asked.groupBy("shard").applyInArrow(_answer_shard, COUNTS)
+
+    def in_lots() -> GroupedData:
+        return asked.withColumn("lot", slot(n_lots, "block")).groupBy("shard", "lot")
+
+    to_lots = _answered(in_lots().applyInArrow(_pool_lot, COUNTS))
+    return in_lots().cogroup(to_lots.groupBy("shard", "block")).applyInArrow(_answer_lot, COUNTS)
+
+
+def _repeated_shingles(blocks: DataFrame, length: int, n_words: int, n_blocks: int) -> DataFrame:
     n_shards = max(math.ceil(n_words / SHARD_SHINGLES), 1)
 
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,12 +177,8 @@ def _repeated_shingles(blocks: DataFrame, length: int, n_words: int) -> DataFram
             for block in pc.unique(batch["block"]):
                 yield _block_counts(batch.filter(pc.equal(batch["block"], block)), length, n_shards)
 
-    return (
-        blocks.select("block", "words")
-        .mapInArrow(count_blocks, f"{COUNTS}, shard LONG")
-        .groupBy("shard")
-        .applyInArrow(_answer_shard, COUNTS)
-    )
+    asked = blocks.select("block", "words").mapInArrow(count_blocks, COUNTS)
+    return _answered(asked, math.ceil(n_blocks / LOT_BLOCKS)).drop("shard")
 
 
 def _sketch_block(
@@ -175,8 +218,9 @@ def sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     prepare_workers(texts.sparkSession)
     words = texts.mapInArrow(_word_blocks, "id LONG, block LONG, n_words LONG, words BINARY")
     with settled(words, "words") as blocks:
-        n_texts, n_words = blocks.agg(F.count("*"), F.sum("n_words")).first()
-        repeated = _repeated_shingles(blocks, similarity.shingle_words, n_words or 0)
+        sizes = blocks.agg(F.count("*"), F.sum("n_words"), F.approx_count_distinct("block"))
+        n_texts, n_words, n_blocks = sizes.first()
+        repeated = _repeated_shingles(blocks, similarity.shingle_words, n_words or 0, n_blocks)
 
         def sketch_block(block: pa.Table, answers: pa.Table) -> pa.Table:
             rows = _sketch_block(block, answers, n_texts, similarity)

@@ -96,6 +96,24 @@ def test_classes_with_hot_groups_chains_and_odd_texts(spark, monkeypatch):
     assert sorted(Counter(expected.values()).values())[-2] > 40
 
 
+def test_counts_pooled_in_lots_give_the_same_sketches(spark, monkeypatch):
+    monkeypatch.setattr(shingles, "SHARD_SHINGLES", 400)
+    rng = random.Random(20)
+    passage, endings = prose(rng, 80), [prose(rng, 6) for _ in range(40)]
+    texts = [f"{passage} {rng.choice(endings)} {key}" for key in range(60)]
+    texts += [prose(rng, 30) for _ in range(60)] + ODD_TEXTS[1:]
+
+    def sketched(lot_blocks):
+        monkeypatch.setattr(shingles, "LOT_BLOCKS", lot_blocks)
+        with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+            rows = text_frame(spark, texts).toDF("id", "text")
+            return sorted(shingles.sketches(rows, shingles.Similarity()).collect())
+
+    direct = sketched(lot_blocks=1_000)
+    assert len(direct) == 60
+    assert sketched(lot_blocks=3) == direct
+
+
 def test_members_that_miss_their_pivot_still_find_each_other(spark):
     rng = random.Random(17)
     shared = words(rng, 100)
