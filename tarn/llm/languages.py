@@ -13,11 +13,12 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.functions.names import column
 from tarn.llm.batches import slices, with_mapped
+from tarn.llm.saved import load_arrays, save_arrays
 from tarn.llm.words import Characters, character_table
 from tarn.session import prepare_workers
 
@@ -156,6 +157,16 @@ class LanguageProfiles:
             counts[buckets.to_numpy(), place] = totals.to_numpy()
         return cls(tuple(profiles["lang"].to_pylist()), counts)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder, for other jobs to :meth:`load`."""
+        save_arrays(spark, path, "language", languages=self.languages, counts=self.counts)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageProfiles":
+        """The model that :meth:`save` stored."""
+        arrays = load_arrays(spark, path, "language")
+        return cls(tuple(arrays["languages"].tolist()), arrays["counts"])
+
     @cached_property
     def likelihoods(self) -> np.ndarray:
         """Each n-gram's smoothed probability in each language, over its mean in all of them."""

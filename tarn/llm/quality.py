@@ -8,14 +8,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.functions.names import column
-from tarn.llm.attention import AttentionNetwork
+from tarn.llm.attention import AttentionNetwork, Weights
 from tarn.llm.batches import mapped, packed, struct_array, unpacked, with_mapped
 from tarn.llm.fitting import collect_examples, labelled_sample
 from tarn.llm.passages import N_FEATURES, Passages
+from tarn.llm.saved import load_arrays, save_arrays
 
 ACCEPTED_SCORE = 0.5
 
@@ -65,6 +66,20 @@ class QualityModel:
         )
         return cls(network, passage_words)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder, for other jobs to :meth:`load`."""
+        scaling = {"centre": self.network.centre, "spread": self.network.spread}
+        weights = self.network.weights._asdict()
+        save_arrays(spark, path, "quality", passage_words=self.passage_words, **scaling, **weights)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        """The model that :meth:`save` stored."""
+        arrays = load_arrays(spark, path, "quality")
+        weights = Weights(*(arrays[name] for name in Weights._fields))
+        network = AttentionNetwork(arrays["centre"], arrays["spread"], weights)
+        return cls(network, int(arrays["passage_words"]))
+
     def _judge(self, texts: pa.Array) -> pa.Array:
         passages = Passages.of(texts, self.passage_words)
         judged = self.network.run(passages.features, np.unique(passages.bounds))

@@ -6,11 +6,11 @@ no count is divided by the length, so harmless text around an insult cannot hide
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.functions.names import column
@@ -25,6 +25,7 @@ from tarn.llm.batches import (
 )
 from tarn.llm.fitting import collect_examples, labelled_sample
 from tarn.llm.ordinal import OrdinalRegression, SparseRows
+from tarn.llm.saved import load_arrays, save_arrays
 from tarn.llm.words import Characters, Words, look_up
 
 STEM_LETTERS = 4
@@ -162,6 +163,18 @@ class SeverityModel:
         pruned = OrdinalRegression(regression.weights[used], regression.thresholds)
         return cls(vocabulary[used], grades if len(grades) else np.zeros(1, np.int32), pruned)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder, for other jobs to :meth:`load`."""
+        arrays = {"vocabulary": self.vocabulary, "grades": self.grades, **asdict(self.regression)}
+        save_arrays(spark, path, "severity", **arrays)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "SeverityModel":
+        """The model that :meth:`save` stored."""
+        arrays = load_arrays(spark, path, "severity")
+        regression = OrdinalRegression(arrays["weights"], arrays["thresholds"])
+        return cls(arrays["vocabulary"], arrays["grades"], regression)
+
     def _judge(self, texts: pa.Array) -> pa.Array:
         chances = self.regression.probabilities(_term_counts(texts, self.vocabulary))
         grades = self.grades[(np.cumsum(chances, axis=1) >= 0.5).argmax(axis=1)]

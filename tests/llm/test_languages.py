@@ -29,6 +29,13 @@ def test_only_labels_with_letters_are_learned(profiles):
     assert profiles.languages == tuple(SYLLABLES)
 
 
+def test_saved_profiles_identify_alike(spark, profiles, tmp_path):
+    profiles.save(spark, path := str(tmp_path / "model"))
+    docs = text_frame(spark, [*ODD_TEXTS, *(prose(random.Random(4), 30, k) for k in SYLLABLES)])
+    loaded = LanguageProfiles.load(spark, path)
+    assert in_order(loaded.identify(docs)) == in_order(profiles.identify(docs))
+
+
 def test_the_steps_reach_the_best_proportions():
     rng = np.random.default_rng(0)
     likelihoods, counts = rng.random((40, 2)) ** 4 + 1e-3, rng.integers(1, 9, 40).astype(float)

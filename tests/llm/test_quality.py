@@ -38,6 +38,12 @@ def model(spark):
     return QualityModel.fit(docs.union(docs), labels.union(labels), passage_words=PASSAGE_WORDS)
 
 
+def test_a_saved_model_scores_alike(spark, model, tmp_path):
+    model.save(spark, path := str(tmp_path / "model"))
+    docs = text_frame(spark, [*ODD_TEXTS, *(text for text, _ in bags(30, 10))])
+    assert in_order(QualityModel.load(spark, path).score(docs)) == in_order(model.score(docs))
+
+
 def test_gradients_match_finite_differences():
     rng = np.random.default_rng(0)
     weights = Weights(*(rng.normal(0, 0.4, w.shape) for w in Weights.initial(5, rng)))

@@ -4,10 +4,12 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tarn.llm.fitting import sigmoid
 from tarn.llm.ordinal import OrdinalRegression, SparseRows, slopes
+from tarn.llm.quality import QualityModel
 from tarn.llm.queries import SEVERITY_ESCALATIONS, documents, in_fold, toxicity_grades
 from tarn.llm.toxicity import SeverityModel
 from tarn.sources.tables import read_table
@@ -64,6 +66,16 @@ def test_grades_and_expected_severity_of_unseen_texts(spark, model):
     )
 
 
+def test_a_saved_model_grades_alike_and_is_neither_replaced_nor_mistaken(spark, model, tmp_path):
+    model.save(spark, path := str(tmp_path / "model"))
+    docs = text_frame(spark, [*ODD_TEXTS, *graded_texts(28, 40)[0]])
+    assert in_order(SeverityModel.load(spark, path).score(docs)) == in_order(model.score(docs))
+    with pytest.raises(AnalysisException, match="already exists"):
+        model.save(spark, path)
+    with pytest.raises(ValueError, match="no quality model"):
+        QualityModel.load(spark, path)
+
+
 def test_odd_long_and_repeated_rows_with_clashing_columns(spark, model):
     long = prose(random.Random(26), 150_000)
     docs = text_frame(spark, [*ODD_TEXTS, long, f"{long} VEXNOG!"]).withColumn("grade", F.lit("x"))
