@@ -18,7 +18,7 @@ from tarn.operators.masking import (
 )
 from tarn.operators.quality import has_null, null_columns
 from tarn.operators.terms import inverse_document_frequency, vocabulary, with_terms
-from tarn.session import cached, small_frame
+from tarn.session import cached, concurrently, small_frame
 from tarn.sources.keyed_table import KeyedTable
 from tarn.sources.run_log import RunLog
 from tarn.sources.scratch import settled, stage
@@ -94,17 +94,21 @@ def merge_review_deliveries(
             return table.read()
         open_from = since + max((latest or since) - since - overlap, timedelta(0))
 
-        # Written before the merge and by run number, so that a restarted run replaces both.
         reason = F.concat(F.lit("null "), F.array_join(null_columns(_REQUIRED_OF_DELIVERY), ", "))
         refused = new.where(has_null(_REQUIRED_OF_DELIVERY)).withColumn("reason", reason)
-        write_table(refused, f"{quarantine}/run_no={run_no}")
-        remembered = taken.union(new.select(*taken.columns))
-        write_table(remembered.where(landed_at >= moment(open_from)), f"{target}/_taken/{run_no}")
-
+        remembered = taken.union(new.select(*taken.columns)).where(landed_at >= moment(open_from))
         winners = _latest_deliveries(new.where(~has_null(_REQUIRED_OF_DELIVERY)))
-        changes = winners.withColumn("review", clean_text(F.col("review")))
-        if progress:
-            changes = _against_stored(changes, table.read())
+        cleaned = winners.withColumn("review", clean_text(F.col("review")))
+
+        # Written before the merge and by run number, so that a restarted run replaces both.
+        *_, changes = concurrently(
+            spark,
+            [
+                lambda: write_table(refused, f"{quarantine}/run_no={run_no}"),
+                lambda: write_table(remembered, f"{target}/_taken/{run_no}"),
+                lambda: _against_stored(cleaned, table.read()) if progress else cleaned,
+            ],
+        )
         table.upsert(run_no, changes, ["review_id"], {"open_from": open_from.isoformat()})
     return table.read()
 
