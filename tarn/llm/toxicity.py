@@ -27,6 +27,7 @@ from tarn.llm.fitting import collect_examples, labelled_sample
 from tarn.llm.ordinal import OrdinalRegression, SparseRows
 from tarn.llm.saved import load_arrays, save_arrays
 from tarn.llm.words import Characters, Words, look_up
+from tarn.sources.scratch import settled
 
 STEM_LETTERS = 4
 # A term's upper half is the hash of its stem. Its lower half is that of the word, or 0 for a stem.
@@ -148,9 +149,11 @@ class SeverityModel:
         ``max_bytes`` of counts. Null keys and labels teach nothing, and a repeated key has its
         highest label. With a single grade the model always gives that; without labels it gives 0.
         """
-        sample = labelled_sample(docs, labels, label, max_documents, key, text)
-        vocabulary = _telling_terms(sample, max_terms)
-        counts, given = _examples(sample, vocabulary, max_bytes)
+        drawn = labelled_sample(docs, labels, label, max_documents, key, text)
+        # The sample is read twice, which must not cost two scans of the whole corpus.
+        with settled(drawn, "sample-texts") as sample:
+            vocabulary = _telling_terms(sample, max_terms)
+            counts, given = _examples(sample, vocabulary, max_bytes)
         grades, levels = np.unique_inverse(given)
         regression = OrdinalRegression.fit(counts, levels, sparsity, n_steps)
         if escalations and len(grades) > 1:
